@@ -19,19 +19,22 @@ def col(c: str | Column) -> Column:
 
 
 def is_nan(c: str | Column) -> Column:
-    """True for NaN, false otherwise (null stays false)."""
-    return F.coalesce(F.isnan(col(c)), F.lit(False))
+    """True for NaN, false otherwise; Spark's ``isnan`` is false for null."""
+    return F.isnan(col(c))
 
 
 def is_inf(c: str | Column) -> Column:
-    """True for +-infinity, false otherwise (null stays false)."""
-    return F.coalesce(F.abs(col(c)) == F.lit(INF), F.lit(False))
+    """True for +-infinity; NULL for a null input (false inside filters)."""
+    return F.abs(col(c)) == F.lit(INF)
 
 
 def is_finite(c: str | Column) -> Column:
-    """True only for a non-null value that is neither NaN nor infinite."""
+    """True only for a non-null value that is neither NaN nor infinite.
+
+    Never NULL: for a null input the first conjunct is false.
+    """
     x = col(c)
-    return x.isNotNull() & ~is_nan(x) & ~is_inf(x)
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(INF))
 
 
 def zero_nonfinite(c: str | Column) -> Column:

@@ -20,13 +20,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.functions.numeric import rmse, safe_pearson
+from tickforge.functions.vectors import sum_vectors
 
 
 @dataclass
@@ -101,24 +103,60 @@ def predict_prefix(model, features: Sequence[str], df: DataFrame, n: int, output
     return scored.withColumn(output, pred).drop("_features", *[f"_t{i}" for i in range(n)])
 
 
+def _curve_moments_fn(n: int):
+    def run(batches):
+        acc = np.zeros((n, 8))
+        seen = False
+        for pdf in batches:
+            y = pdf["_y"].to_numpy(dtype=np.float64)
+            contrib = np.stack(pdf["_c"].to_numpy()) if len(pdf) else np.zeros((0, n))
+            cum = np.cumsum(contrib, axis=1)                 # prediction after each iteration
+            ok = np.isfinite(cum) & np.isfinite(y)[:, None]
+            yy = np.where(ok, y[:, None], 0.0)
+            pp = np.where(ok, cum, 0.0)
+            err = np.where(np.isnan(cum - y[:, None]), np.nan, (cum - y[:, None]) ** 2)
+            acc[:, 0] += ok.sum(axis=0)
+            acc[:, 1] += yy.sum(axis=0)
+            acc[:, 2] += pp.sum(axis=0)
+            acc[:, 3] += (yy * yy).sum(axis=0)
+            acc[:, 4] += (pp * pp).sum(axis=0)
+            acc[:, 5] += (yy * pp).sum(axis=0)
+            acc[:, 6] += err.sum(axis=0)
+            acc[:, 7] += len(y)
+            seen = True
+        if seen:
+            yield pd.DataFrame({"i": np.arange(n, dtype=np.int64), "v": list(acc)})
+    return run
+
+
 def validation_curve(model, valid: DataFrame, features: Sequence[str], label: str,
                      metric: str) -> list[tuple[int, float | None]]:
-    """Metric of the prediction after each iteration, in one aggregation."""
+    """Metric of the prediction after each iteration.
+
+    Every tree is applied once; per partition NumPy turns the weighted tree
+    outputs into cumulative predictions and accumulates Pearson and squared
+    error moments per iteration, which Spark sums.  Linear in the number of
+    trees per row.
+    """
     n = len(model.trees)
     data = assemble(valid.select(*features, F.col(label).cast("double").alias("_y")), features)
     scored = tree_predictions(model, data, n)
-    cum = []
-    acc = None
-    for i, w in enumerate(model.treeWeights[:n]):
-        term = F.lit(float(w)) * F.col(f"_t{i}")
-        acc = term if acc is None else acc + term
-        cum.append(acc)
-    if metric == "pearson":
-        aggs = [safe_pearson(F.col("_y"), c).alias(f"m{i}") for i, c in enumerate(cum)]
-    else:
-        aggs = [rmse(F.col("_y"), c).alias(f"m{i}") for i, c in enumerate(cum)]
-    row = scored.agg(*aggs).first()
-    return [(i + 1, row[f"m{i}"]) for i in range(n)]
+    contrib = F.array(*[F.lit(float(w)) * F.col(f"_t{i}") for i, w in enumerate(model.treeWeights[:n])])
+    narrow = scored.select("_y", contrib.alias("_c"))
+    parts = narrow.mapInPandas(_curve_moments_fn(n), "i long, v array<double>")
+    sums = sum_vectors(parts, 8)
+    curve = []
+    for i in range(n):
+        cnt, sy, sp, syy, spp, syp, sq, total = sums.get(i, [0.0] * 8)
+        if metric == "pearson":
+            cov = cnt * syp - sy * sp
+            vy = cnt * syy - sy * sy
+            vp = cnt * spp - sp * sp
+            val = cov / math.sqrt(vy * vp) if cnt >= 2 and vy > 0 and vp > 0 else None
+        else:
+            val = math.sqrt(sq / total) if total else None
+        curve.append((i + 1, val))
+    return curve
 
 
 def best_iteration(curve: list[tuple[int, float | None]], metric: str, patience: int) -> int:
@@ -158,10 +196,10 @@ def fit_boosted(train: DataFrame, features: Sequence[str], settings: BoostSettin
 def fit_binary_classifier(train: DataFrame, features: Sequence[str], label: str, weight: str | None,
                           settings: BoostSettings):
     est = GBTClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                        probabilityCol="_prob", rawPredictionCol="_raw", maxIter=max(1, settings.rounds),
-                        stepSize=settings.rate, maxDepth=settings.depth,
+                        maxIter=max(1, settings.rounds), stepSize=settings.rate, maxDepth=settings.depth,
                         minInstancesPerNode=settings.min_leaf_rows, seed=settings.seed,
                         maxBins=settings.max_bins)
+    est = est.setProbabilityCol("_prob").setRawPredictionCol("_raw")
     if weight:
         est = est.setWeightCol(weight)
     cols = [*features, F.col(label).cast("double").alias("_label")] + ([F.col(weight)] if weight else [])

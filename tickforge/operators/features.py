@@ -227,20 +227,27 @@ def rowwise_group_stats(df: DataFrame, negative: Sequence[str], positive: Sequen
 HALF_MAX = 65504.0
 
 
+# Veltkamp splitting constant: multiplying by 2^42 + 1 and cancelling keeps
+# 53 - 42 = 11 significant bits, the precision of half floats.
+_SPLIT = 2.0 ** 42 + 1.0
+# Below the smallest normal half value the spacing is fixed at 2^-24.
+_HALF_MIN_NORMAL = 2.0 ** -14
+_HALF_SUBNORMAL_STEP = 2.0 ** -24
+
+
 def half_round(c: Column) -> Column:
     """Round a double to the nearest half-precision value, ties to even.
 
-    The spacing of half-precision numbers around x is 2^(e-10), e the binary
-    exponent of x (at least -14, below which spacing is fixed).  Zero and
-    non-finite values pass through.
+    Normal range: Veltkamp splitting ``hi = x*C - (x*C - x)`` with
+    ``C = 2^42 + 1`` rounds to 11 significant bits in plain double arithmetic.
+    Subnormal range: a fixed step of 2^-24 with ``rint``.  Zero and non-finite
+    values pass through.  Values must lie inside the half range.
     """
-    ax = F.abs(c)
-    e0 = F.floor(F.log2(ax))
-    # log2 can be off by one next to powers of two; correct with exact powers.
-    e1 = F.when(F.pow(F.lit(2.0), e0) > ax, e0 - 1).otherwise(e0)
-    e2 = F.when(F.pow(F.lit(2.0), e1 + 1) <= ax, e1 + 1).otherwise(e1)
-    q = F.pow(F.lit(2.0), F.greatest(e2, F.lit(-14.0)) - 10)
-    return F.when(is_finite(c) & (c != 0), F.rint(c / q) * q).otherwise(c)
+    x = c.cast("double")
+    scaled = x * F.lit(_SPLIT)
+    hi = scaled - (scaled - x)
+    small = F.rint(x / F.lit(_HALF_SUBNORMAL_STEP)) * F.lit(_HALF_SUBNORMAL_STEP)
+    return F.when(~is_finite(x), x).when(F.abs(x) < F.lit(_HALF_MIN_NORMAL), small).otherwise(hi)
 
 
 def precision_plan(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, str]:
@@ -272,8 +279,7 @@ def precision_downcast(df: DataFrame, plan: dict[str, str] | None = None,
     for c in df.columns:
         if c in plan:
             x = F.col(c).cast("double")
-            v = half_round(x) if plan[c] == "half" else x
-            out.append(v.cast("float").alias(c))
+            out.append((half_round(x) if plan[c] == "half" else x).cast("float").alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.functions.numeric import is_finite, pearson_or_zero
+from tickforge.functions.vectors import sum_vectors
+from tickforge.functions.numeric import is_finite
 from tickforge.operators.features import MARKET_FEATURE_NAMES, market_features
 from tickforge.session import materialize
 from tickforge.sources.tables import MARKET_FIELDS, X_NAME, distinct_bars, x_columns
@@ -36,12 +37,10 @@ def feature_group(c):
 
 def label_correlations(df: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
     """Signed Pearson of each feature with the label over finite pairs; 0 when undefined."""
-    aggs = [pearson_or_zero(F.col(f).cast("double"), F.col(label).cast("double")).alias(f"c{i}")
-            for i, f in enumerate(features)]
-    one = df.agg(*aggs)
-    return one.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f"c{i}").alias("corr"), F.lit(i).alias("_ord"))
-        for i, f in enumerate(features)])).alias("_r")).select("_r.*")
+    feats = list(features)
+    corr = signed_correlations(df, [*feats, label])
+    rows = [(f, float(corr[i, -1]), i) for i, f in enumerate(feats)]
+    return df.sparkSession.createDataFrame(rows, "feature string, corr double, _ord int")
 
 
 def default_features(df: DataFrame) -> list[str]:
@@ -100,8 +99,8 @@ def _pair_moments_fn(features: list[str], shift: np.ndarray):
     return run
 
 
-def correlation_stats(df: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Absolute pairwise-complete Pearson matrix (d x d) of ``features``.
+def signed_correlations(df: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Pairwise-complete Pearson matrix (d x d) of ``features``; 0 where undefined.
 
     Two passes: finite means (to shift values for precision), then
     per-partition NumPy moments summed per feature row by Spark.
@@ -113,19 +112,24 @@ def correlation_stats(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     shift = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(d)])
     narrow = df.select(*[F.col(c).cast("double").alias(c) for c in feats])
     parts = narrow.mapInPandas(_pair_moments_fn(feats, shift), "i long, v array<double>")
-    summed = parts.groupBy("i").agg(F.array(*[F.sum(F.col("v")[k]) for k in range(4 * d)]).alias("v"))
-    rows = {r["i"]: np.array(r["v"]) for r in summed.collect()}
+    summed = sum_vectors(parts, 4 * d)
+    rows = {i: np.array(v) for i, v in summed.items()}
     mat = np.stack([rows[i] for i in range(d)]) if rows else np.zeros((d, 4 * d))
     n, s, q, p = (mat[:, k * d:(k + 1) * d] for k in range(4))
     # Row i, column j: statistics of x_i over rows where x_i and x_j are finite.
-    with np.errstate(invalid="ignore", divide="ignore"):
+    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
         cov = n * p - s * s.T
         var_i = n * q - s * s
         var_j = var_i.T
         corr = cov / np.sqrt(var_i * var_j)
     bad = (n < 2) | ~(var_i > 0) | ~(var_j > 0) | ~np.isfinite(corr)
-    corr = np.where(bad, 0.0, np.abs(corr))
-    corr = np.minimum(corr, 1.0)
+    corr = np.clip(np.where(bad, 0.0, corr), -1.0, 1.0)
+    return corr
+
+
+def correlation_stats(df: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Absolute pairwise-complete Pearson matrix with a unit diagonal."""
+    corr = np.abs(signed_correlations(df, features))
     np.fill_diagonal(corr, 1.0)
     return corr
 
