@@ -153,7 +153,21 @@ def microstructure_feature_columns(eps: float = 1e-10) -> dict[str, Column]:
     }
 
 
-MICROSTRUCTURE_NAMES = list(microstructure_feature_columns().keys())
+# Names of the microstructure features, in the order they are produced.
+MICROSTRUCTURE_NAMES = [
+    "bid_ask_interaction", "bid_buy_interaction", "bid_sell_interaction", "ask_buy_interaction",
+    "ask_sell_interaction", "volume_weighted_sell", "volume_weighted_buy", "buy_sell_ratio", "selling_pressure",
+    "buying_pressure", "liquidity_ratio", "order_flow_imbalance", "net_order_flow", "total_depth",
+    "bid_ask_imbalance", "depth_imbalance", "relative_spread", "log_volume", "log_depth", "log_buy_qty",
+    "log_sell_qty", "log_bid_qty", "log_ask_qty", "effective_spread_proxy", "kyle_lambda",
+    "execution_shortfall_proxy", "realized_spread_proxy", "normalized_net_flow", "net_buying_ratio",
+    "price_impact_proxy", "trade_informativeness", "adverse_selection_proxy", "aggressive_flow_ratio",
+    "execution_rate", "liquidity_consumption", "volume_depth_ratio", "depth_depletion", "market_stress",
+    "flow_toxicity", "activity_intensity", "fill_probability", "market_efficiency", "quote_volatility_proxy",
+    "flow_depth_interaction", "imbalance_volume_interaction", "depth_volume_interaction", "buy_sell_spread",
+    "bid_ask_spread", "sqrt_volume", "sqrt_depth", "volume_squared", "imbalance_squared", "bid_ratio",
+    "ask_ratio", "buy_ratio", "sell_ratio", "directional_volume", "signed_volume",
+]
 
 
 def sanitize_nonfinite(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -309,3 +323,23 @@ def cast_float(df: DataFrame, names: Sequence[str]) -> DataFrame:
     s = set(names)
     return df.select(*[F.col(c).cast(T.FloatType()).alias(c) if c in s else F.col(c) for c in df.columns])
 
+
+
+# DuckDB statement of market_features over distinct bars.
+MARKET_FEATURES_SQL = """
+WITH b AS (SELECT DISTINCT ON (bar_id) bar_id, CAST(bid_qty AS DOUBLE) AS b, CAST(ask_qty AS DOUBLE) AS a,
+             CAST(buy_qty AS DOUBLE) AS u, CAST(sell_qty AS DOUBLE) AS s, CAST(volume AS DOUBLE) AS v FROM bars)
+SELECT bar_id, b + a AS book_total_qty, u + s AS trade_total_qty,
+  (b - a) / (b + a + 1e-6) AS book_imbalance, (u - s) / (u + s + 1e-6) AS trade_imbalance,
+  v / (b + a + 1e-6) AS volume_per_book_qty, v / (u + s + 1e-6) AS volume_per_trade_qty,
+  ln(1 + greatest(v, 0.0)) AS log_volume
+FROM b
+"""
+
+# DuckDB statement of calendar_features (Monday = 0).
+CALENDAR_FEATURES_SQL = """
+SELECT DISTINCT bar_id, CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute,
+  CAST(isodow(ts) - 1 AS INTEGER) AS dayofweek, strftime(ts, '%Y-%m-%d-%H') AS hour_key,
+  strftime(ts, '%Y-%m-%d-%H-%M') AS minute_key
+FROM bars
+"""

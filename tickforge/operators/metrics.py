@@ -221,3 +221,100 @@ def stability_summary(fold_results: DataFrame, keys: Sequence[str] = ("model",))
     return s.select(*keys, "fold_count", "pearson_mean", "pearson_std", "pearson_min", "pearson_max",
                     "rmse_mean", "mae_mean", "stability_score", "best_iteration_median",
                     "best_iteration_mean", F.row_number().over(w).cast("int").alias("rank"))
+
+
+# DuckDB statement of regression_metrics over the model_predictions table.
+REGRESSION_METRICS_SQL = """
+WITH p AS (
+  SELECT model, CAST(y_true AS DOUBLE) AS y, CAST(y_pred AS DOUBLE) AS p,
+         isfinite(CAST(y_true AS DOUBLE)) AND isfinite(CAST(y_pred AS DOUBLE)) AS ok
+  FROM model_predictions)
+SELECT model, CAST(count(*) AS BIGINT) AS row_count,
+  CASE WHEN count(*) FILTER (WHERE ok) >= 2 AND stddev_pop(y) FILTER (WHERE ok) > 0
+            AND stddev_pop(p) FILTER (WHERE ok) > 0
+       THEN covar_pop(y, p) FILTER (WHERE ok) / (stddev_pop(y) FILTER (WHERE ok) * stddev_pop(p) FILTER (WHERE ok))
+  END AS pearson,
+  sqrt(avg((y - p) * (y - p))) AS rmse,
+  avg(abs(y - p)) AS mae
+FROM p GROUP BY model
+"""
+
+# DuckDB statement of prediction_summary (IEEE: one NaN makes mean, std, min, max NaN;
+# DuckDB sorts NaN above every number, so max is NaN exactly when a NaN is present).
+PREDICTION_SUMMARY_SQL = """
+SELECT model, CAST(count(*) AS BIGINT) AS row_count,
+  avg(CAST(y_pred AS DOUBLE)) AS mean,
+  stddev_pop(CAST(y_pred AS DOUBLE)) AS std,
+  CASE WHEN isnan(max(CAST(y_pred AS DOUBLE))) THEN CAST('NaN' AS DOUBLE) ELSE min(CAST(y_pred AS DOUBLE)) END AS min,
+  max(CAST(y_pred AS DOUBLE)) AS max,
+  bool_or(NOT isfinite(y_pred)) AS has_nonfinite
+FROM model_predictions GROUP BY model
+"""
+
+# DuckDB statement of regime_stats: regimes of gbt_main truth cut at q80 / q95 of abs(y_true).
+REGIME_STATS_SQL = """
+WITH b AS (SELECT CAST(y_true AS DOUBLE) AS y, abs(CAST(y_true AS DOUBLE)) AS a
+           FROM model_predictions WHERE model = 'gbt_main'),
+q AS (SELECT quantile_cont(a, 0.8) AS q80, quantile_cont(a, 0.95) AS q95, count(*) AS n FROM b),
+t AS (SELECT b.y, b.a, CASE WHEN b.a <= q.q80 THEN 'normal' WHEN b.a <= q.q95 THEN 'medium' ELSE 'extreme' END AS regime
+      FROM b, q),
+r AS (SELECT * FROM (VALUES ('normal', 'abs(y) <= q80', 1), ('medium', 'q80 < abs(y) <= q95', 2),
+                            ('extreme', 'abs(y) > q95', 3)) v(regime, definition, o))
+SELECT r.regime, r.definition, CAST(count(t.y) AS BIGINT) AS sample_count,
+  count(t.y) / CAST(any_value(q.n) AS DOUBLE) AS sample_ratio,
+  min(t.a) AS abs_label_min, max(t.a) AS abs_label_max, avg(t.y) AS label_mean,
+  stddev_pop(t.y) AS label_std, min(t.y) AS label_min, max(t.y) AS label_max,
+  any_value(q.q80) AS abs_label_q80_threshold, any_value(q.q95) AS abs_label_q95_threshold
+FROM r CROSS JOIN q LEFT JOIN t ON t.regime = r.regime
+GROUP BY r.regime, r.definition, r.o ORDER BY r.o
+"""
+
+_REGIME_BASE_SQL = """
+WITH g AS (SELECT bar_id, abs(CAST(y_true AS DOUBLE)) AS a FROM model_predictions WHERE model = 'gbt_main'),
+q AS (SELECT quantile_cont(a, 0.8) AS q80, quantile_cont(a, 0.95) AS q95 FROM g),
+gr AS (SELECT g.bar_id, CASE WHEN g.a <= q.q80 THEN 'normal' WHEN g.a <= q.q95 THEN 'medium'
+                             WHEN g.a > q.q95 THEN 'extreme' END AS regime FROM g, q),
+p AS (SELECT m.model, gr.regime, CAST(m.y_true AS DOUBLE) AS y, CAST(m.y_pred AS DOUBLE) AS p,
+             CAST(m.y_true AS DOUBLE) - CAST(m.y_pred AS DOUBLE) AS e,
+             isfinite(CAST(m.y_true AS DOUBLE)) AND isfinite(CAST(m.y_pred AS DOUBLE)) AS ok
+      FROM model_predictions m LEFT JOIN gr ON gr.bar_id = m.bar_id)
+"""
+
+# DuckDB statement of regime_error_report.
+REGIME_ERROR_REPORT_SQL = _REGIME_BASE_SQL + """,
+rows_ AS (SELECT model, 'overall' AS regime, y, p, e, ok FROM p
+          UNION ALL SELECT model, regime, y, p, e, ok FROM p WHERE regime IS NOT NULL),
+grid AS (SELECT m.model, r.regime, r.o FROM (SELECT DISTINCT model FROM p) m,
+         (VALUES ('overall', 0), ('normal', 1), ('medium', 2), ('extreme', 3)) r(regime, o)),
+s AS (SELECT model, regime, count(*) AS n,
+        CASE WHEN count(*) FILTER (WHERE ok) >= 2 AND stddev_pop(y) FILTER (WHERE ok) > 0
+                  AND stddev_pop(p) FILTER (WHERE ok) > 0
+             THEN covar_pop(y, p) FILTER (WHERE ok) / (stddev_pop(y) FILTER (WHERE ok) * stddev_pop(p) FILTER (WHERE ok))
+        END AS pearson,
+        sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae, sum(e * e) AS sse, sum(abs(e)) AS sae
+      FROM rows_ GROUP BY model, regime)
+SELECT grid.model, grid.regime, CAST(coalesce(s.n, 0) AS BIGINT) AS row_count,
+  coalesce(s.n, 0) / CAST(o.n AS DOUBLE) AS share, s.pearson, s.rmse, s.mae, s.sse, s.sae,
+  CASE WHEN o.sse <> 0 OR isnan(o.sse) THEN s.sse / o.sse END AS sse_share,
+  CASE WHEN o.sae <> 0 OR isnan(o.sae) THEN s.sae / o.sae END AS sae_share
+FROM grid LEFT JOIN s ON s.model = grid.model AND s.regime = grid.regime
+JOIN s o ON o.model = grid.model AND o.regime = 'overall'
+ORDER BY grid.model, grid.o
+"""
+
+# DuckDB statement of tail_bias.
+TAIL_BIAS_SQL = """
+WITH g AS (SELECT abs(CAST(y_true AS DOUBLE)) AS a FROM model_predictions WHERE model = 'gbt_main'),
+q AS (SELECT quantile_cont(a, 0.95) AS q95 FROM g),
+p AS (SELECT model, CAST(y_true AS DOUBLE) AS y, CAST(y_pred AS DOUBLE) AS p FROM model_predictions),
+t AS (SELECT p.model, 'abs_extreme' AS tail, p.y, p.p FROM p, q WHERE abs(p.y) > q.q95
+      UNION ALL SELECT p.model, 'pos_extreme', p.y, p.p FROM p, q WHERE p.y > q.q95
+      UNION ALL SELECT p.model, 'neg_extreme', p.y, p.p FROM p, q WHERE p.y < -q.q95),
+grid AS (SELECT m.model, r.tail, r.o FROM (SELECT DISTINCT model FROM p) m,
+         (VALUES ('abs_extreme', 0), ('pos_extreme', 1), ('neg_extreme', 2)) r(tail, o))
+SELECT grid.model, grid.tail, CAST(count(t.y) AS BIGINT) AS row_count, avg(t.y) AS mean_true,
+  avg(t.p) AS mean_pred, avg(t.y - t.p) AS mean_residual, avg(abs(t.y - t.p)) AS mae,
+  sqrt(avg((t.y - t.p) * (t.y - t.p))) AS rmse
+FROM grid LEFT JOIN t ON t.model = grid.model AND t.tail = grid.tail
+GROUP BY grid.model, grid.tail, grid.o ORDER BY grid.model, grid.o
+"""

@@ -268,3 +268,34 @@ def top_feature_overlap(imp_vs_corr: DataFrame, target_corr: DataFrame, k: int =
     a = imp_vs_corr.where(F.col("rank") <= k).select("feature", F.col("rank").alias("importance_rank"))
     b = target_corr.where(F.col("rank") <= k).select("feature", F.col("rank").alias("corr_rank"))
     return a.join(b, "feature").orderBy("importance_rank")
+
+
+_TOP_SQL = """
+WITH i AS (SELECT DISTINCT run_id, fold, feature, importance FROM importance_runs),
+top AS (SELECT run_id, fold, feature, importance,
+          CAST(row_number() OVER (PARTITION BY run_id, fold ORDER BY importance DESC, feature) AS INTEGER) AS rank
+        FROM i QUALIFY rank <= 20)
+"""
+
+# DuckDB statement of fold_top_features (k = 20).
+FOLD_TOP_FEATURES_SQL = _TOP_SQL + "SELECT run_id, fold, feature, importance, rank FROM top"
+
+# DuckDB statement of stable_features (top 20 in at least 3 folds).
+STABLE_FEATURES_SQL = _TOP_SQL + """,
+c AS (SELECT run_id, feature, CAST(count(DISTINCT fold) AS INTEGER) AS fold_count FROM top
+      GROUP BY run_id, feature HAVING count(DISTINCT fold) >= 3)
+SELECT run_id, feature, fold_count,
+  CAST(row_number() OVER (PARTITION BY run_id ORDER BY fold_count DESC, feature) AS INTEGER) AS rank
+FROM c
+"""
+
+# DuckDB statement of importance_summary over top-20 appearances.
+IMPORTANCE_SUMMARY_SQL = _TOP_SQL + """,
+c AS (SELECT run_id, feature, CAST(count(DISTINCT fold) AS INTEGER) AS fold_count,
+        avg(importance) AS mean_importance, max(importance) AS max_importance,
+        CAST(min(rank) AS INTEGER) AS best_rank FROM top GROUP BY run_id, feature)
+SELECT run_id, feature, fold_count, mean_importance, max_importance, best_rank,
+  CAST(row_number() OVER (PARTITION BY run_id ORDER BY fold_count DESC, mean_importance DESC, feature) AS INTEGER)
+    AS rank
+FROM c
+"""

@@ -166,3 +166,41 @@ def calendar_tag(df: DataFrame, folds: Sequence[CalendarFold] = tuple(DEFAULT_CA
             if tr["hi"] >= va["lo"]:
                 raise ValueError(f"calendar fold {f.fold}: training time reaches validation time")
     return tagged
+
+
+_SERIES_SQL = """
+WITH b AS (SELECT DISTINCT bar_id, ts FROM bars),
+s AS (SELECT bar_id, ts, row_number() OVER (ORDER BY ts, bar_id) - 1 AS pos, count(*) OVER () AS n FROM b)
+"""
+
+# DuckDB statement of split_holdout (fraction 0.2, gap 0).
+SPLIT_HOLDOUT_SQL = _SERIES_SQL + """,
+v AS (SELECT greatest(1, CAST(round_even(any_value(n) * 0.2, 0) AS BIGINT)) AS v, any_value(n) AS n FROM s)
+SELECT s.bar_id, s.pos, 1 AS fold, CASE WHEN s.pos >= v.n - v.v THEN 'valid' ELSE 'train' END AS role
+FROM s, v
+"""
+
+# DuckDB statement of split_expanding (5 folds, no gap).
+SPLIT_EXPANDING_SQL = _SERIES_SQL + """,
+k AS (SELECT range AS i FROM range(1, 6)),
+bd AS (SELECT k.i AS fold,
+         CAST(floor(k.i * (any_value(s.n) / 6.0)) AS BIGINT) AS lo,
+         CASE WHEN k.i + 1 = 6 THEN any_value(s.n) ELSE CAST(floor((k.i + 1) * (any_value(s.n) / 6.0)) AS BIGINT) END AS hi
+       FROM k, s GROUP BY k.i)
+SELECT CAST(bd.fold AS INTEGER) AS fold, s.bar_id, s.pos, 'train' AS role FROM bd JOIN s ON s.pos < bd.lo
+UNION ALL
+SELECT CAST(bd.fold AS INTEGER), s.bar_id, s.pos, 'valid' FROM bd JOIN s ON s.pos >= bd.lo AND s.pos < bd.hi
+"""
+
+# DuckDB statement of split_purged (6 groups, gap 1).
+SPLIT_PURGED_SQL = _SERIES_SQL + """,
+g AS (SELECT range AS g FROM range(2, 6)),
+bd AS (SELECT g.g - 1 AS fold,
+         CAST(floor((g.g - 1) * (any_value(s.n) / 6.0)) AS BIGINT) AS tr_hi,
+         CAST(floor(g.g * (any_value(s.n) / 6.0)) AS BIGINT) AS lo,
+         CASE WHEN g.g + 1 = 6 THEN any_value(s.n) ELSE CAST(floor((g.g + 1) * (any_value(s.n) / 6.0)) AS BIGINT) END AS hi
+       FROM g, s GROUP BY g.g)
+SELECT CAST(bd.fold AS INTEGER) AS fold, s.bar_id, s.pos, 'train' AS role FROM bd JOIN s ON s.pos < bd.tr_hi
+UNION ALL
+SELECT CAST(bd.fold AS INTEGER), s.bar_id, s.pos, 'valid' FROM bd JOIN s ON s.pos >= bd.lo AND s.pos < bd.hi
+"""

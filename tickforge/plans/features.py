@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.operators import features as feat
-from tickforge.operators import splits, temporal, weights
+from tickforge.operators import distribution, splits, temporal, weights
 from tickforge.operators.allowlist import time_allowlist_filter as _allowlist
 from tickforge.operators.quality import finite_gate
 from tickforge.sources.series import bar_series
@@ -203,3 +203,13 @@ def tail_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def x_names(spark: SparkSession, data_dir: str) -> list[str]:
     return x_columns(_bars(spark, data_dir))
+
+
+def label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label distribution over all bars, the training prefix and the holdout."""
+    return distribution.label_stats(_bars(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of each feature in training bars against scoring rows."""
+    return distribution.feature_drift(_bars(spark, data_dir), read_table(spark, data_dir, "score_bars"))
