@@ -3,7 +3,8 @@
 Spark's ``percentile`` keeps every distinct value of a group in one buffer,
 which does not survive a global quantile over billions of rows.  Here the
 values are range-partitioned and densely numbered (:func:`dense_index`); only
-the two order statistics around each requested level are picked out.  The
+the two order statistics around each requested level are picked out.  Groups
+whose size is checked to be small use Spark's exact ``percentile`` instead.  The
 result equals NumPy's default ``quantile`` and DuckDB's ``quantile_cont``:
 with ``h = (n - 1) * q``, ``v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)])``.
 """
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 
 from tickforge.sources.series import dense_index, join_small
 
+# Largest group whose values one task may buffer for an exact in-memory
+# percentile; larger groups take the distributed sort.
+IN_MEMORY_GROUP_LIMIT = 2_000_000
+
 
 def _level_name(q: float) -> str:
     return "q" + (f"{q:.6f}".rstrip("0").rstrip(".").replace("0.", "", 1) if q < 1 else "100")
@@ -31,6 +36,15 @@ def quantiles(df: DataFrame, value_col: str, levels: Sequence[float],
     """
     names = list(names) if names else [_level_name(q) for q in levels]
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= IN_MEMORY_GROUP_LIMIT:
+        # Every group is small enough for one task: exact in-memory percentile.
+        out = vals.groupBy(*group_cols).agg(*[F.percentile("_v", float(q)).alias(n) for q, n in zip(levels, names)])
+        if not group_cols:
+            one = df.sparkSession.range(1).select(F.lit(0).alias("_g"))
+            out = one.join(out.withColumn("_g", F.lit(0)), "_g", "left").drop("_g")
+        return out
     indexed = dense_index(vals, ["_v"], group_cols=group_cols, index_col="_pos")
     sizes = indexed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     # Positions each level needs: a tiny table of groups x levels.
