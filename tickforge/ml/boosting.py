@@ -27,6 +27,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from tickforge.functions.vectors import sum_vectors
 
@@ -61,9 +62,10 @@ class BoostResult:
     curve: list[tuple[int, float | None]]
     trees_used: int
     settings: BoostSettings
+    arrays: "TreeArrays | None" = None
 
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
-        return predict_prefix(self.model, self.features, df, self.trees_used, output)
+        return predict_prefix(self.model, self.features, df, self.trees_used, output, self.arrays)
 
 
 def assemble(df: DataFrame, features: Sequence[str], output: str = "_features") -> DataFrame:
@@ -82,35 +84,129 @@ def _regressor(s: BoostSettings, weight: str | None) -> GBTRegressor:
     return est
 
 
-def tree_predictions(model, df: DataFrame, n: int, prefix: str = "_t") -> DataFrame:
-    """Apply the first ``n`` trees one after another; adds ``_t0 .. _t{n-1}``."""
-    out = df
-    for i, tree in enumerate(model.trees[:n]):
-        out = tree.copy().setFeaturesCol("_features").setPredictionCol(f"{prefix}{i}").transform(out)
-    return out
+@dataclass
+class TreeArrays:
+    """A fitted tree ensemble as padded NumPy arrays, one row per tree.
 
+    ``feature`` is -1 on leaves; a row goes left when its value is ``<=
+    threshold`` (NaN goes right), as in MLlib.  The arrays are the size of
+    the model (trees x nodes), never of the data.
+    """
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    weights: np.ndarray
+    depth: int
 
-def predict_prefix(model, features: Sequence[str], df: DataFrame, n: int, output: str = "prediction") -> DataFrame:
-    """Prediction of the first ``n`` trees."""
-    data = assemble(df, features)
+    @property
+    def size(self) -> int:
+        return int(self.weights.shape[0])
+
+    def prefix(self, n: int) -> "TreeArrays":
+        return TreeArrays(self.feature[:n], self.threshold[:n], self.left[:n], self.right[:n],
+                          self.value[:n], self.weights[:n], self.depth)
+
+    def evaluator(self, chunk_rows: int = 2048):
+        """A function ``x -> (rows, trees)`` of weighted tree outputs.
+
+        It closes over plain NumPy arrays only, so it ships to Python workers
+        by value.
+        """
+        feature, threshold, left, right = self.feature, self.threshold, self.left, self.right
+        value, weights, depth, size = self.value, self.weights, self.depth, self.size
+
+        def contributions(x: np.ndarray) -> np.ndarray:
+            out = np.empty((x.shape[0], size))
+            trees = np.arange(size)[None, :]
+            for lo in range(0, x.shape[0], chunk_rows):
+                xs = x[lo:lo + chunk_rows]
+                rows = np.arange(xs.shape[0])[:, None]
+                node = np.zeros((xs.shape[0], size), dtype=np.int64)
+                for _ in range(depth):
+                    f = feature[trees, node]
+                    inner = f >= 0
+                    v = xs[rows, np.where(inner, f, 0)]
+                    nxt = np.where(v <= threshold[trees, node], left[trees, node], right[trees, node])
+                    node = np.where(inner, nxt, node)
+                out[lo:lo + chunk_rows] = value[trees, node] * weights[None, :]
+            return out
+        return contributions
+
+    def contributions(self, x: np.ndarray) -> np.ndarray:
+        return self.evaluator()(x)
+
+
+def tree_arrays(model, spark, path: str) -> TreeArrays:
+    """Save ``model`` with Spark ML persistence under ``path`` and read its node
+    table back as :class:`TreeArrays`."""
+    model.write().overwrite().save(path)
+    nodes = (spark.read.parquet(f"{path}/data")
+             .select("treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("value"),
+                     F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
+                     F.col("nodeData.split.featureIndex").alias("feature"),
+                     F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
+                     F.col("nodeData.split.numCategories").alias("categories"))
+             .toPandas())
+    if (nodes["categories"] > 0).any():
+        raise ValueError("categorical splits are not supported")
+    trees = len(model.trees)
+    width = int(nodes["id"].max()) + 1
+    feature = np.full((trees, width), -1, dtype=np.int64)
+    threshold = np.zeros((trees, width))
+    left = np.zeros((trees, width), dtype=np.int64)
+    right = np.zeros((trees, width), dtype=np.int64)
+    value = np.zeros((trees, width))
+    t, i = nodes["treeID"].to_numpy(), nodes["id"].to_numpy()
+    inner = nodes["left"].to_numpy() >= 0
+    feature[t[inner], i[inner]] = nodes["feature"].to_numpy()[inner]
+    threshold[t[inner], i[inner]] = nodes["threshold"].to_numpy()[inner]
+    left[t[inner], i[inner]] = nodes["left"].to_numpy()[inner]
+    right[t[inner], i[inner]] = nodes["right"].to_numpy()[inner]
+    value[t, i] = nodes["value"].to_numpy()
+    depth = max([tr.depth for tr in model.trees] + [0])
+    return TreeArrays(feature, threshold, left, right, value, np.asarray(model.treeWeights, dtype=float), depth)
+
+
+def _model_arrays(model, spark) -> TreeArrays:
+    from tickforge.sources.storage import work_dir
+    return tree_arrays(model, spark, work_dir(spark, None, "trees"))
+
+
+def predict_prefix(model, features: Sequence[str], df: DataFrame, n: int, output: str = "prediction",
+                   arrays: TreeArrays | None = None) -> DataFrame:
+    """Prediction of the first ``n`` trees.
+
+    The whole ensemble is applied by MLlib; a shorter prefix is evaluated per
+    Arrow batch with NumPy from the model's node table.
+    """
     if n >= len(model.trees):
+        data = assemble(df, features)
         return model.copy().setFeaturesCol("_features").setPredictionCol(output).transform(data).drop("_features")
-    scored = tree_predictions(model, data, n)
-    pred = None
-    for i, w in enumerate(model.treeWeights[:n]):
-        term = F.lit(float(w)) * F.col(f"_t{i}")
-        pred = term if pred is None else pred + term
-    return scored.withColumn(output, pred).drop("_features", *[f"_t{i}" for i in range(n)])
+    contributions = (arrays or _model_arrays(model, df.sparkSession)).prefix(n).evaluator()
 
+    @pandas_udf("double")
+    def ensemble_prefix(*cols: pd.Series) -> pd.Series:
+        if not len(cols[0]):
+            return pd.Series(np.zeros(0))
+        x = np.column_stack([c.to_numpy(dtype=np.float64, na_value=np.nan) for c in cols])
+        return pd.Series(contributions(x).sum(axis=1))
+
+    return df.withColumn(output, ensemble_prefix(*[F.col(f).cast("double") for f in features]))
+
+
+def _curve_moments_fn(ta: TreeArrays, features: list[str]):
+    n = ta.size
+    contributions = ta.evaluator()
 
-def _curve_moments_fn(n: int):
     def run(batches):
         acc = np.zeros((n, 8))
         seen = False
         for pdf in batches:
             y = pdf["_y"].to_numpy(dtype=np.float64)
-            contrib = np.stack(pdf["_c"].to_numpy()) if len(pdf) else np.zeros((0, n))
-            cum = np.cumsum(contrib, axis=1)                 # prediction after each iteration
+            x = pdf[features].to_numpy(dtype=np.float64, na_value=np.nan)
+            cum = np.cumsum(contributions(x), axis=1)        # prediction after each iteration
             ok = np.isfinite(cum) & np.isfinite(y)[:, None]
             yy = np.where(ok, y[:, None], 0.0)
             pp = np.where(ok, cum, 0.0)
@@ -130,23 +226,21 @@ def _curve_moments_fn(n: int):
 
 
 def validation_curve(model, valid: DataFrame, features: Sequence[str], label: str,
-                     metric: str) -> list[tuple[int, float | None]]:
+                     metric: str, arrays: TreeArrays | None = None) -> list[tuple[int, float | None]]:
     """Metric of the prediction after each iteration.
 
-    Every tree is applied once; per partition NumPy turns the weighted tree
-    outputs into cumulative predictions and accumulates Pearson and squared
-    error moments per iteration, which Spark sums.  Linear in the number of
-    trees per row.
+    One pass over the validation rows: per Arrow batch NumPy applies every
+    tree, turns the weighted outputs into cumulative predictions and
+    accumulates Pearson and squared-error moments per iteration, which Spark
+    sums across partitions.  The plan does not grow with the number of trees.
     """
-    n = len(model.trees)
-    data = assemble(valid.select(*features, F.col(label).cast("double").alias("_y")), features)
-    scored = tree_predictions(model, data, n)
-    contrib = F.array(*[F.lit(float(w)) * F.col(f"_t{i}") for i, w in enumerate(model.treeWeights[:n])])
-    narrow = scored.select("_y", contrib.alias("_c"))
-    parts = narrow.mapInPandas(_curve_moments_fn(n), "i long, v array<double>")
+    feats = list(features)
+    ta = arrays or _model_arrays(model, valid.sparkSession)
+    narrow = valid.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("double").alias("_y"))
+    parts = narrow.mapInPandas(_curve_moments_fn(ta, feats), "i long, v array<double>")
     sums = sum_vectors(parts, 8)
     curve = []
-    for i in range(n):
+    for i in range(ta.size):
         cnt, sy, sp, syy, spp, syp, sq, total = sums.get(i, [0.0] * 8)
         if metric == "pearson":
             cov = cnt * syp - sy * sp
@@ -187,10 +281,12 @@ def fit_boosted(train: DataFrame, features: Sequence[str], settings: BoostSettin
     n = len(model.trees)
     curve: list = []
     best = n
+    arrays = None
     if valid is not None and s.stop_metric in ("pearson", "rmse"):
-        curve = validation_curve(model, valid, features, label, s.stop_metric)
+        arrays = _model_arrays(model, train.sparkSession)
+        curve = validation_curve(model, valid, features, label, s.stop_metric, arrays)
         best = best_iteration(curve, s.stop_metric, s.patience)
-    return BoostResult(model, list(features), best, curve, best, s)
+    return BoostResult(model, list(features), best, curve, best, s, arrays)
 
 
 def fit_binary_classifier(train: DataFrame, features: Sequence[str], label: str, weight: str | None,
