@@ -22,7 +22,7 @@ def run_duckdb(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "nan"
@@ -41,8 +41,12 @@ def assert_same_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, key: list[
     a = spark_pdf[cols].sort_values(key).reset_index(drop=True)
     b = duck_pdf[cols].sort_values(key).reset_index(drop=True)
     for c in cols:
+        # An integer column with nulls arrives from Spark as float with NaN.
+        integral = str(b[c].dtype).lower().startswith(("int", "uint"))
         for i, (x, y) in enumerate(zip(a[c].tolist(), b[c].tolist())):
             x, y = _norm(x), _norm(y)
+            if integral and x == "nan":
+                x = None
             if isinstance(x, float) and isinstance(y, float):
                 if math.isinf(x) or math.isinf(y):
                     assert x == y, (c, i, x, y)

@@ -155,3 +155,46 @@ def density_curves(preds: DataFrame, base_model: str = "gbt_main", points: int =
 
 def finite_or_nan(c: str) -> Column:
     return F.when(is_finite(c), F.col(c))
+
+
+# DuckDB statement of label_stats (holdout fraction 0.2, sizes rounded half to even).
+LABEL_STATS_SQL = """
+WITH b AS (SELECT DISTINCT bar_id, ts, CAST(label AS DOUBLE) AS y FROM bars),
+s AS (SELECT y, row_number() OVER (ORDER BY ts, bar_id) - 1 AS pos, count(*) OVER () AS n FROM b),
+v AS (SELECT any_value(n) - greatest(1, CAST(round_even(any_value(n) * 0.2, 0) AS BIGINT)) AS cut FROM s),
+t AS (SELECT 'all' AS split, 0 AS o, y FROM s
+      UNION ALL SELECT 'train', 1, s.y FROM s, v WHERE s.pos < v.cut
+      UNION ALL SELECT 'holdout', 2, s.y FROM s, v WHERE s.pos >= v.cut),
+r AS (SELECT split, o, count(*) AS n, avg(y) AS mean, stddev_pop(y) AS std, min(y) AS mn, max(y) AS mx,
+        quantile_cont(y, 0.01) AS q01, quantile_cont(y, 0.5) AS q50, quantile_cont(y, 0.99) AS q99,
+        avg(CASE WHEN abs(y) > 1 THEN 1.0 ELSE 0.0 END) AS gt1, avg(CASE WHEN abs(y) > 3 THEN 1.0 ELSE 0.0 END) AS gt3,
+        stddev_samp(y) AS sstd
+      FROM t GROUP BY split, o)
+SELECT r.split, CAST(r.n AS BIGINT) AS count, r.mean, r.std, r.mn AS min, r.mx AS max, r.q01, r.q50, r.q99,
+  r.gt1 AS share_abs_gt1, r.gt3 AS share_abs_gt3,
+  CASE WHEN r.split = 'holdout' THEN CASE WHEN tr.sstd = 0 THEN 0.0 ELSE r.sstd / tr.sstd END END AS std_ratio
+FROM r, (SELECT sstd FROM r WHERE split = 'train') tr ORDER BY r.o
+"""
+
+# Variables of the histogram and their bin counts, as (name, SQL value, bins).
+_HISTOGRAM_VARIABLES = [("label", "CAST(label AS DOUBLE)", 80), ("abs_label", "abs(CAST(label AS DOUBLE))", 80)] + [
+    (c, f"CAST({c} AS DOUBLE)", 60) for c in ("bid_qty", "ask_qty", "buy_qty", "sell_qty", "volume")]
+
+# DuckDB statement of histogram: equal-width bins of finite values, empty bins included.
+HISTOGRAM_SQL = """
+WITH b AS (SELECT DISTINCT ON (bar_id) * FROM bars),
+v AS (""" + "\n      UNION ALL ".join(
+    f"SELECT '{name}' AS variable, {bins} AS bins, {expr} AS x FROM b" for name, expr, bins in _HISTOGRAM_VARIABLES) + """
+      UNION ALL SELECT 'pred:' || model, 80, CAST(y_pred AS DOUBLE) FROM model_predictions),
+f AS (SELECT * FROM v WHERE isfinite(x)),
+r AS (SELECT variable, any_value(bins) AS bins, min(x) AS lo, max(x) AS hi FROM f GROUP BY variable),
+k AS (SELECT r.variable, g.i, r.lo, (r.hi - r.lo) / r.bins AS w FROM r JOIN range(0, 80) g(i) ON g.i < r.bins),
+c AS (SELECT f.variable,
+        CASE WHEN r.hi = r.lo THEN 0
+             ELSE least(CAST(floor((f.x - r.lo) / ((r.hi - r.lo) / r.bins)) AS BIGINT), r.bins - 1) END AS i,
+        count(*) AS n
+      FROM f JOIN r ON r.variable = f.variable GROUP BY ALL)
+SELECT k.variable, CAST(k.i AS INTEGER) AS bin, k.lo + k.i * k.w AS bin_lo, k.lo + (k.i + 1) * k.w AS bin_hi,
+  CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM k LEFT JOIN c ON c.variable = k.variable AND c.i = k.i
+"""

@@ -261,3 +261,20 @@ def table_diff(actual: DataFrame, expected: DataFrame, key: str = "bar_id", tol:
             f"{key} bigint, column string, kind string, expected string, actual string")
         out = out.unionByName(cols_df)
     return out
+
+
+# DuckDB statement of nonfinite_audit over every numeric column of bars.
+NONFINITE_AUDIT_SQL = """
+WITH l AS (SELECT "column", CAST(v AS DOUBLE) AS v
+           FROM (SELECT * EXCLUDE (instrument, ts) FROM bars)
+           UNPIVOT INCLUDE NULLS (v FOR "column" IN (COLUMNS(*)))),
+c AS (SELECT "column", CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS null_count,
+        CAST(count(*) FILTER (WHERE isnan(v)) AS BIGINT) AS nan_count,
+        CAST(count(*) FILTER (WHERE isinf(v)) AS BIGINT) AS inf_count
+      FROM l GROUP BY "column"),
+t AS (SELECT *, null_count + nan_count + inf_count AS total FROM c),
+r AS (SELECT *, row_number() OVER (ORDER BY total DESC, "column") AS k FROM t)
+SELECT "column", null_count, nan_count, inf_count, total,
+  CASE WHEN k <= 30 AND total > 0 THEN CAST(k AS INTEGER) END AS worst_rank
+FROM r
+"""

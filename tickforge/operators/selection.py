@@ -26,6 +26,9 @@ from tickforge.sources.tables import MARKET_FIELDS, X_NAME, distinct_bars, x_col
 
 MARKET_12 = list(MARKET_FIELDS) + MARKET_FEATURE_NAMES
 
+# Decimals of the absolute correlation that decide its rank.
+RANK_DECIMALS = 12
+
 
 def feature_group(c):
     """'public_market', 'derived_market', 'anonymous_x' or 'other' by name."""
@@ -52,7 +55,9 @@ def feature_target_correlation(bars: DataFrame, features: Sequence[str] | None =
     data = market_features(distinct_bars(bars))
     feats = list(features) if features is not None else default_features(data)
     c = label_correlations(data, feats)
-    w = Window.partitionBy(F.lit(1)).orderBy(F.col("abs_corr").desc_nulls_last(), F.col("feature"))
+    # Correlations that agree to 12 decimals are ties (features sharing one
+    # dominant row differ only by rounding noise); ties go by name.
+    w = Window.partitionBy(F.lit(1)).orderBy(F.round("abs_corr", RANK_DECIMALS).desc_nulls_last(), F.col("feature"))
     return (c.select("feature", feature_group("feature").alias("group"), "corr",
                      F.abs("corr").alias("abs_corr"))
             .withColumn("rank", F.row_number().over(w).cast("int")).orderBy("rank"))
@@ -102,14 +107,18 @@ def _pair_moments_fn(features: list[str], shift: np.ndarray):
 def signed_correlations(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     """Pairwise-complete Pearson matrix (d x d) of ``features``; 0 where undefined.
 
-    Two passes: finite means (to shift values for precision), then
-    per-partition NumPy moments summed per feature row by Spark.
+    Two passes: an approximate median per feature, then per-partition NumPy
+    moments of the values shifted by it, summed per feature row by Spark.
+    The formulas are exact for any shift; the shift only sets precision.  A
+    median stays inside the bulk of the values, so a few huge values on rows
+    that a pair leaves out cannot cancel away that pair's spread (a mean
+    would be dragged towards them).
     """
     feats = list(features)
     d = len(feats)
-    means = df.agg(*[F.avg(F.when(is_finite(c), F.col(c).cast("double"))).alias(f"m{i}")
-                     for i, c in enumerate(feats)]).first()
-    shift = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(d)])
+    centres = df.agg(*[F.percentile_approx(F.when(is_finite(c), F.col(c).cast("double")), 0.5).alias(f"m{i}")
+                       for i, c in enumerate(feats)]).first()
+    shift = np.array([centres[f"m{i}"] if centres[f"m{i}"] is not None else 0.0 for i in range(d)])
     narrow = df.select(*[F.col(c).cast("double").alias(c) for c in feats])
     parts = narrow.mapInPandas(_pair_moments_fn(feats, shift), "i long, v array<double>")
     summed = sum_vectors(parts, 4 * d)
@@ -299,3 +308,82 @@ SELECT run_id, feature, fold_count, mean_importance, max_importance, best_rank,
     AS rank
 FROM c
 """
+
+
+# The 48 anonymous signals, the five raw market fields and the seven derived market features.
+_X48 = [f"X{i}" for i in range(1, 49)]
+_DERIVED_SQL = {
+    "book_total_qty": "b + a", "trade_total_qty": "u + s", "book_imbalance": "(b - a) / (b + a + 1e-6)",
+    "trade_imbalance": "(u - s) / (u + s + 1e-6)", "volume_per_book_qty": "v / (b + a + 1e-6)",
+    "volume_per_trade_qty": "v / (u + s + 1e-6)", "log_volume": "ln(1 + greatest(v, 0.0))",
+}
+
+_LABEL_CORR_SQL = """
+WITH r AS (SELECT DISTINCT ON (bar_id) bar_id, CAST(label AS DOUBLE) AS y,
+             CAST(bid_qty AS DOUBLE) AS b, CAST(ask_qty AS DOUBLE) AS a, CAST(buy_qty AS DOUBLE) AS u,
+             CAST(sell_qty AS DOUBLE) AS s, CAST(volume AS DOUBLE) AS v, """ + ", ".join(
+    f"CAST({x} AS DOUBLE) AS {x}" for x in _X48) + """ FROM bars),
+w AS (SELECT bar_id, y, b AS bid_qty, a AS ask_qty, u AS buy_qty, s AS sell_qty, v AS volume, """ + ", ".join(
+    f"{e} AS {n}" for n, e in _DERIVED_SQL.items()) + ", " + ", ".join(_X48) + """ FROM r),
+l AS (UNPIVOT w ON COLUMNS(* EXCLUDE (bar_id, y)) INTO NAME feature VALUE x),
+k AS (SELECT feature, y, x FROM l WHERE isfinite(x) AND isfinite(y)),
+c AS (SELECT feature, CASE WHEN count(*) >= 2 AND stddev_pop(x) > 0 AND stddev_pop(y) > 0
+                           THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) ELSE 0.0 END AS corr
+      FROM k GROUP BY feature),
+f AS (SELECT DISTINCT feature FROM l),
+ftc AS (SELECT f.feature,
+          CASE WHEN f.feature IN ('bid_qty', 'ask_qty', 'buy_qty', 'sell_qty', 'volume') THEN 'public_market'
+               WHEN f.feature IN (""" + ", ".join(f"'{n}'" for n in _DERIVED_SQL) + """) THEN 'derived_market'
+               WHEN regexp_full_match(f.feature, 'X[0-9]+') THEN 'anonymous_x' ELSE 'other' END AS "group",
+          coalesce(c.corr, 0.0) AS corr, abs(coalesce(c.corr, 0.0)) AS abs_corr,
+          CAST(row_number() OVER (ORDER BY round(abs(coalesce(c.corr, 0.0)), 12) DESC, f.feature) AS INTEGER) AS rank
+        FROM f LEFT JOIN c ON c.feature = f.feature)
+"""
+
+# DuckDB statement of feature_target_correlation.
+FEATURE_TARGET_CORRELATION_SQL = _LABEL_CORR_SQL + 'SELECT feature, "group", corr, abs_corr, rank FROM ftc'
+
+# DuckDB statement of correlation_by_group.
+CORRELATION_BY_GROUP_SQL = _LABEL_CORR_SQL + """
+SELECT "group", CAST(count(*) AS BIGINT) AS feature_count, avg(abs_corr) AS mean_abs_corr,
+  median(abs_corr) AS median_abs_corr, max(abs_corr) AS max_abs_corr,
+  CAST(row_number() OVER (ORDER BY max(abs_corr) DESC, "group") AS INTEGER) AS rank
+FROM ftc GROUP BY "group"
+"""
+
+# DuckDB statement of low_signal_filter (threshold 1e-4).
+LOW_SIGNAL_FILTER_SQL = _LABEL_CORR_SQL + """
+SELECT feature, abs_corr, CASE WHEN corr IS NULL OR isnan(corr) THEN NULL
+                               WHEN abs_corr > 1e-4 THEN 'kept' ELSE 'dropped' END AS status
+FROM ftc
+"""
+
+_IMPORTANCE_CORR_SQL = _LABEL_CORR_SQL + """,
+ivc AS (SELECT i.feature, i.importance, ftc.abs_corr,
+          CAST(row_number() OVER (ORDER BY i.importance DESC, i.feature) AS INTEGER) AS rank
+        FROM (SELECT feature, sum(importance) AS importance FROM importance_runs GROUP BY feature) i
+        LEFT JOIN ftc ON ftc.feature = i.feature)
+"""
+
+# DuckDB statement of importance_vs_correlation.
+IMPORTANCE_VS_CORRELATION_SQL = _IMPORTANCE_CORR_SQL + "SELECT feature, importance, abs_corr, rank FROM ivc"
+
+# DuckDB statement of top_feature_overlap (top 30 on both sides).
+TOP_FEATURE_OVERLAP_SQL = _IMPORTANCE_CORR_SQL + """
+SELECT ivc.feature, ivc.rank AS importance_rank, ftc.rank AS corr_rank
+FROM ivc JOIN ftc ON ftc.feature = ivc.feature WHERE ivc.rank <= 30 AND ftc.rank <= 30
+"""
+
+# DuckDB statement of correlation_matrix over X1..X48 (diagonal 1, undefined pairs 0).
+CORRELATION_MATRIX_SQL = """
+WITH r AS (SELECT DISTINCT ON (bar_id) bar_id, """ + ", ".join(f"CAST({x} AS DOUBLE) AS {x}" for x in _X48) + """
+           FROM bars),
+l AS (SELECT * FROM (UNPIVOT r ON COLUMNS(* EXCLUDE (bar_id)) INTO NAME f VALUE x) WHERE isfinite(x)),
+n AS (SELECT DISTINCT f FROM r UNPIVOT INCLUDE NULLS (x FOR f IN (COLUMNS(* EXCLUDE (bar_id))))),
+p AS (SELECT a.f AS fa, c.f AS fb, a.x AS xa, c.x AS xb FROM l a JOIN l c ON c.bar_id = a.bar_id),
+m AS (SELECT fa, fb, CASE WHEN count(*) >= 2 AND stddev_pop(xa) > 0 AND stddev_pop(xb) > 0
+                          THEN abs(covar_pop(xa, xb) / (stddev_pop(xa) * stddev_pop(xb))) ELSE 0.0 END AS v
+      FROM p GROUP BY fa, fb)
+SELECT na.f AS feature_a, nb.f AS feature_b, CASE WHEN na.f = nb.f THEN 1.0 ELSE coalesce(m.v, 0.0) END AS abs_corr
+FROM n na CROSS JOIN n nb LEFT JOIN m ON m.fa = na.f AND m.fb = nb.f
+"""

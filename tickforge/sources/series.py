@@ -97,3 +97,16 @@ def instrument_series(bars: DataFrame, columns: Sequence[str] | None = None,
 
 def series_size(series: DataFrame) -> int:
     return series.count()
+
+
+# DuckDB statement of scan_ordered's key columns: dense position in (ts, bar_id) order.
+SCAN_ORDERED_SQL = """
+SELECT row_number() OVER (ORDER BY ts, bar_id) - 1 AS pos, bar_id, instrument, label
+FROM (SELECT DISTINCT ON (bar_id) bar_id, ts, instrument, label FROM bars)
+"""
+
+# DuckDB statement of scan_timestamped's key columns.
+SCAN_TIMESTAMPED_SQL = """
+SELECT ts AS "timestamp", bar_id, instrument, label
+FROM (SELECT DISTINCT ON (bar_id) bar_id, ts, instrument, label FROM bars) ORDER BY ts, bar_id
+"""
