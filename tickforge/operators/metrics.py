@@ -101,10 +101,13 @@ def regime_error_report(preds: DataFrame, th: RegimeThresholds | None = None,
     aggs = [F.count(F.lit(1)).alias("row_count"), safe_pearson("y", "p").alias("pearson"),
             rmse("y", "p").alias("rmse"), mae("y", "p").alias("mae"),
             F.sum(F.col("e") * F.col("e")).alias("sse"), F.sum(F.abs("e")).alias("sae")]
-    overall = rows.groupBy("model").agg(*aggs).withColumn("regime", F.lit("overall"))
-    per = rows.where(F.col("regime").isNotNull()).groupBy("model", "regime").agg(*aggs)
-    stats = overall.unionByName(per)
-    wanted = (rows.select("model").distinct()
+    # One aggregation gives both the per-regime rows and each model's overall row
+    # (grouping id 1: regime rolled up), so the rows are joined and shuffled once.
+    agg = rows.rollup("model", "regime").agg(F.grouping_id().alias("_g"), *aggs)
+    stats = (agg.where((F.col("_g") == 1) | ((F.col("_g") == 0) & F.col("regime").isNotNull()))
+             .withColumn("regime", F.when(F.col("_g") == 1, F.lit("overall")).otherwise(F.col("regime")))
+             .drop("_g"))
+    wanted = (stats.where(F.col("regime") == "overall")
               .select("model", F.explode(F.array(*[F.lit(r) for r in regimes])).alias("regime")))
     full = wanted.join(stats, ["model", "regime"], "left")
     tot = Window.partitionBy("model")

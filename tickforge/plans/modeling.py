@@ -75,6 +75,7 @@ def prepared_series(bars: DataFrame, features: Sequence[str], on_bad: str = "fai
         raise ValueError("on_bad must be 'fail' or 'quarantine'")
     if side is not None:
         side["quarantine"] = tagged.where(~F.col("_ok")).select("bar_id", "pos")
+        side["all_bars"] = tagged.drop("_ok")
     return tagged.where("_ok").drop("_ok")
 
 
@@ -124,8 +125,19 @@ def load_linear(spark: SparkSession, path: str) -> LinearModel:
 
 def _boosted_holdout(bars: DataFrame, features: Sequence[str], settings: BoostSettings, model_name: str,
                      on_bad: str, side: dict | None, weight_table: DataFrame | None = None) -> DataFrame:
-    s = materialize(prepared_series(bars, features, on_bad, side))
-    train, valid = holdout(s, _n(bars))
+    """Fit on the training prefix and predict every validation bar.
+
+    Quarantined bars (a non-finite feature or label) are left out of fitting
+    and of the early-stopping curve but are still scored: trees send NaN and
+    infinity down one branch, so their predictions are finite.
+    """
+    found: dict = {}
+    s = materialize(prepared_series(bars, features, on_bad, found))
+    if side is not None and "quarantine" in found:
+        side["quarantine"] = found["quarantine"]
+    n = _n(bars)
+    train, valid = holdout(s, n)
+    scored = holdout(found["all_bars"], n)[1] if "all_bars" in found else valid
     wcol = None
     if weight_table is not None:
         train = train.join(weight_table.select("bar_id", F.col("weight").alias("_w")), "bar_id")
@@ -134,7 +146,7 @@ def _boosted_holdout(bars: DataFrame, features: Sequence[str], settings: BoostSe
     if side is not None:
         side.setdefault("best_iteration", {})[model_name] = res.best_iteration
         side.setdefault("models", {})[model_name] = res
-    return _pred_rows(res.predict(valid, "_p"), "_p", model_name)
+    return _pred_rows(res.predict(scored, "_p"), "_p", model_name)
 
 
 def gbt_regression(spark: SparkSession, data_dir: str, features: Sequence[str] = tuple(FULL_FEATURES),
