@@ -178,3 +178,20 @@ def test_prediction_sample_is_repeatable(spark):
     a = sorted(reports.prediction_sample(preds.repartition(2), 500).collect())
     b = sorted(reports.prediction_sample(preds.repartition(9), 500).collect())
     assert a == b and len(a) == 500
+
+
+def test_least_squares_on_badly_scaled_collinear_design(spark):
+    # Made-up rows: columns 13 orders of magnitude apart, x3 = 2 * x2 exactly, x4 constant.
+    rng = np.random.default_rng(11)
+    n = 400
+    x1 = rng.normal(size=n) * 1e10
+    x2 = rng.normal(size=n) * 1e-3
+    y = 3e-10 * x1 + 500.0 * x2 + 0.5 + rng.normal(scale=1e-3, size=n)
+    pdf = pd.DataFrame({"x1": x1, "x2": x2, "x3": 2.0 * x2, "x4": np.full(n, 7.0), "label": y})
+    model = fit_least_squares(spark.createDataFrame(pdf).repartition(3), ["x1", "x2", "x3", "x4"])
+    w = np.array(model.coef)
+    # Minimum norm splits the collinear pair as (1, 2) / 5 and gives the constant column nothing.
+    assert np.allclose(w, [3e-10, 100.0, 200.0, 0.0], rtol=1e-3, atol=1e-9)
+    fitted = model.intercept + pdf[["x1", "x2", "x3", "x4"]].to_numpy() @ w
+    assert ((y - fitted) ** 2).sum() <= ((y - y.mean()) ** 2).sum()
+    assert np.allclose(fitted, y, atol=1e-2)
