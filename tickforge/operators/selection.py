@@ -112,11 +112,12 @@ def signed_correlations(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     The formulas are exact for any shift; the shift only sets precision.  A
     median stays inside the bulk of the values, so a few huge values on rows
     that a pair leaves out cannot cancel away that pair's spread (a mean
-    would be dragged towards them).
+    would be dragged towards them).  A coarse sketch (accuracy 100) is enough
+    for a centre and keeps this pass cheap.
     """
     feats = list(features)
     d = len(feats)
-    centres = df.agg(*[F.percentile_approx(F.when(is_finite(c), F.col(c).cast("double")), 0.5).alias(f"m{i}")
+    centres = df.agg(*[F.percentile_approx(F.when(is_finite(c), F.col(c).cast("double")), 0.5, 100).alias(f"m{i}")
                        for i, c in enumerate(feats)]).first()
     shift = np.array([centres[f"m{i}"] if centres[f"m{i}"] is not None else 0.0 for i in range(d)])
     narrow = df.select(*[F.col(c).cast("double").alias(c) for c in feats])
