@@ -198,3 +198,51 @@ SELECT k.variable, CAST(k.i AS INTEGER) AS bin, k.lo + k.i * k.w AS bin_lo, k.lo
   CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM k LEFT JOIN c ON c.variable = k.variable AND c.i = k.i
 """
+
+# Market fields and the derived market features as DuckDB expressions over double columns b, a, u, s, v.
+_MARKET_SQL = {
+    "bid_qty": "b", "ask_qty": "a", "buy_qty": "u", "sell_qty": "s", "volume": "v",
+    "book_total_qty": "b + a", "trade_total_qty": "u + s", "book_imbalance": "(b - a) / (b + a + 1e-6)",
+    "trade_imbalance": "(u - s) / (u + s + 1e-6)", "volume_per_book_qty": "v / (b + a + 1e-6)",
+    "volume_per_trade_qty": "v / (u + s + 1e-6)", "log_volume": "ln(1 + greatest(v, 0.0))",
+}
+
+
+def _drift_side_sql(side: str, source: str) -> str:
+    xs = ", ".join(f"CAST(X{i} AS DOUBLE) AS X{i}" for i in range(1, 49))
+    market = ", ".join(f"{e} AS {n}" for n, e in _MARKET_SQL.items())
+    return (f"(SELECT '{side}' AS side, {market}, " + ", ".join(f"X{i}" for i in range(1, 49)) +
+            f" FROM (SELECT CAST(bid_qty AS DOUBLE) AS b, CAST(ask_qty AS DOUBLE) AS a, CAST(buy_qty AS DOUBLE) AS u,"
+            f" CAST(sell_qty AS DOUBLE) AS s, CAST(volume AS DOUBLE) AS v, {xs} FROM {source}))")
+
+
+# DuckDB statement of feature_drift between distinct bars and the scoring rows.
+FEATURE_DRIFT_SQL = """
+WITH w AS (""" + _drift_side_sql("train", "(SELECT DISTINCT ON (bar_id) * FROM bars)") + """
+           UNION ALL """ + _drift_side_sql("test", "score_bars") + """),
+l AS (UNPIVOT w ON COLUMNS(* EXCLUDE (side)) INTO NAME feature VALUE x),
+st AS (SELECT side, feature, avg(x) AS m, stddev_samp(x) AS sd FROM l WHERE NOT isnan(x) GROUP BY side, feature),
+j AS (SELECT t.feature, CASE WHEN regexp_full_match(t.feature, 'X[0-9]+') THEN 'x' ELSE 'market' END AS "group",
+        t.m AS train_mean, e.m AS test_mean, t.sd AS train_std, e.sd AS test_std, e.m - t.m AS mean_diff,
+        CASE WHEN t.sd = 0 THEN NULL ELSE e.sd / t.sd END AS std_ratio
+      FROM st t JOIN st e ON e.feature = t.feature AND e.side = 'test' WHERE t.side = 'train')
+SELECT *, CAST(row_number() OVER (PARTITION BY "group" ORDER BY abs(mean_diff) DESC, feature) AS INTEGER) AS rank
+FROM j
+"""
+
+# DuckDB statement of density_curves (200 points, Scott bandwidth, base model gbt_main for the truth).
+DENSITY_CURVES_SQL = """
+WITH v AS (SELECT 'true' AS curve, CAST(y_true AS DOUBLE) AS v
+           FROM (SELECT DISTINCT ON (bar_id) bar_id, y_true FROM model_predictions WHERE model = 'gbt_main')
+           UNION ALL SELECT model, CAST(y_pred AS DOUBLE) FROM model_predictions),
+f AS (SELECT * FROM v WHERE isfinite(v)),
+s AS (SELECT curve, count(*) AS m, stddev_samp(v) * pow(CAST(count(*) AS DOUBLE), -0.2) AS h, min(v) AS mn, max(v) AS mx
+      FROM f GROUP BY curve),
+g AS (SELECT s.curve, p.i AS point, s.h, s.m,
+        CASE WHEN p.i = 199 THEN s.mx + 3 * s.h
+             ELSE p.i * (((s.mx + 3 * s.h) - (s.mn - 3 * s.h)) / 199.0) + (s.mn - 3 * s.h) END AS x
+      FROM s, range(0, 200) p(i))
+SELECT g.curve, CAST(g.point AS INTEGER) AS point, g.x,
+  sum(exp(-0.5 * ((g.x - f.v) / g.h) * ((g.x - f.v) / g.h))) / (g.m * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN f ON f.curve = g.curve GROUP BY g.curve, g.point, g.x, g.h, g.m
+"""

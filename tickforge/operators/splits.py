@@ -204,3 +204,16 @@ SELECT CAST(bd.fold AS INTEGER) AS fold, s.bar_id, s.pos, 'train' AS role FROM b
 UNION ALL
 SELECT CAST(bd.fold AS INTEGER), s.bar_id, s.pos, 'valid' FROM bd JOIN s ON s.pos >= bd.lo AND s.pos < bd.hi
 """
+
+# DuckDB statement of split_calendar with the default folds (training from 2025-01-06, ten-day validation spans).
+SPLIT_CALENDAR_SQL = """
+WITH b AS (SELECT DISTINCT bar_id, ts FROM bars),
+f AS (SELECT fold, CAST(vs AS TIMESTAMP) AS vs, CAST(ve AS TIMESTAMP) AS ve FROM (VALUES
+        (1, '2025-01-26', '2025-02-05'), (2, '2025-02-05', '2025-02-15'),
+        (3, '2025-02-15', '2025-02-25'), (4, '2025-02-25', '2025-03-07')) t(fold, vs, ve))
+SELECT CAST(f.fold AS INTEGER) AS fold, 'valid_' || strftime(f.vs, '%Y-%m-%d') AS fold_label, b.bar_id, 'train' AS role
+FROM f JOIN b ON b.ts >= TIMESTAMP '2025-01-06' AND b.ts < f.vs
+UNION ALL
+SELECT CAST(f.fold AS INTEGER), 'valid_' || strftime(f.vs, '%Y-%m-%d'), b.bar_id, 'valid'
+FROM f JOIN b ON b.ts >= f.vs AND b.ts < f.ve
+"""
