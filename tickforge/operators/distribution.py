@@ -221,7 +221,7 @@ FEATURE_DRIFT_SQL = """
 WITH w AS (""" + _drift_side_sql("train", "(SELECT DISTINCT ON (bar_id) * FROM bars)") + """
            UNION ALL """ + _drift_side_sql("test", "score_bars") + """),
 l AS (UNPIVOT w ON COLUMNS(* EXCLUDE (side)) INTO NAME feature VALUE x),
-st AS (SELECT side, feature, avg(x) AS m, stddev_samp(x) AS sd FROM l WHERE NOT isnan(x) GROUP BY side, feature),
+st AS (SELECT side, feature, avg(x) AS m, stddev_samp(x) AS sd FROM l WHERE NOT (NOT isfinite(x) AND NOT isinf(x)) GROUP BY side, feature),
 j AS (SELECT t.feature, CASE WHEN regexp_full_match(t.feature, 'X[0-9]+') THEN 'x' ELSE 'market' END AS "group",
         t.m AS train_mean, e.m AS test_mean, t.sd AS train_std, e.sd AS test_std, e.m - t.m AS mean_diff,
         CASE WHEN t.sd = 0 THEN NULL ELSE e.sd / t.sd END AS std_ratio

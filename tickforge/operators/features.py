@@ -343,3 +343,42 @@ SELECT DISTINCT bar_id, CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS IN
   strftime(ts, '%Y-%m-%d-%H-%M') AS minute_key
 FROM bars
 """
+
+
+def _zero_nonfinite_sql(expr: str) -> str:
+    # The statements test NaN through isfinite / isinf: DuckDB can fold isnan on a
+    # Parquet column to false from column statistics, which do not record NaN.
+    return f"CASE WHEN ({expr}) IS NULL OR NOT isfinite({expr}) THEN 0.0 ELSE {expr} END"
+
+
+# Order-book and order-flow features named in the microstructure recipe, as DuckDB expressions (eps 1e-10).
+_MICROSTRUCTURE_SQL = {
+    "buy_sell_ratio": "u / (s + 1e-10)",
+    "liquidity_ratio": "(b + a) / (v + 1e-10)",
+    "relative_spread": "abs(b - a) / (b + a + 1e-10)",
+    "kyle_lambda": "abs(u - s) / (v + 1e-10)",
+    "market_stress": "v / (b + a + 1e-10) * abs((u - s) / (u + s + 1e-10))",
+    "sqrt_volume": "CASE WHEN v >= 0 THEN sqrt(v) ELSE CAST('NaN' AS DOUBLE) END",
+    "signed_volume": "sign(u - s) * v",
+    "log_volume": "CASE WHEN 1 + v > 0 THEN ln(1 + v) WHEN 1 + v = 0 THEN CAST('-Infinity' AS DOUBLE) "
+                  "ELSE CAST('NaN' AS DOUBLE) END",
+    "log_depth": "CASE WHEN 1 + b + a > 0 THEN ln(1 + b + a) WHEN 1 + b + a = 0 THEN CAST('-Infinity' AS DOUBLE) "
+                 "ELSE CAST('NaN' AS DOUBLE) END",
+    "order_flow_imbalance": "(u - s) / (u + s + 1e-10)",
+    "depth_imbalance": "(b - a) / (b + a + 1e-10)",
+}
+
+# DuckDB statement of microstructure_features for the named features, after zeroing non-finite values.
+MICROSTRUCTURE_FEATURES_SQL = """
+WITH r AS (SELECT DISTINCT ON (bar_id) bar_id, CAST(bid_qty AS DOUBLE) AS b, CAST(ask_qty AS DOUBLE) AS a,
+             CAST(buy_qty AS DOUBLE) AS u, CAST(sell_qty AS DOUBLE) AS s, CAST(volume AS DOUBLE) AS v FROM bars)
+SELECT bar_id, """ + ",\n  ".join(f"{_zero_nonfinite_sql(e)} AS {n}" for n, e in _MICROSTRUCTURE_SQL.items()) + """
+FROM r
+"""
+
+# DuckDB statement of sanitize_nonfinite for the columns that carry nulls, NaN or infinity.
+SANITIZE_NONFINITE_SQL = """
+SELECT bar_id, instrument, ts, """ + ", ".join(
+    f"CAST({_zero_nonfinite_sql(c)} AS FLOAT) AS {c}" for c in ("buy_qty", "X10", "X20", "X21", "label")) + """
+FROM bars
+"""

@@ -248,7 +248,7 @@ PREDICTION_SUMMARY_SQL = """
 SELECT model, CAST(count(*) AS BIGINT) AS row_count,
   avg(CAST(y_pred AS DOUBLE)) AS mean,
   stddev_pop(CAST(y_pred AS DOUBLE)) AS std,
-  CASE WHEN isnan(max(CAST(y_pred AS DOUBLE))) THEN CAST('NaN' AS DOUBLE) ELSE min(CAST(y_pred AS DOUBLE)) END AS min,
+  CASE WHEN (NOT isfinite(max(CAST(y_pred AS DOUBLE))) AND NOT isinf(max(CAST(y_pred AS DOUBLE)))) THEN CAST('NaN' AS DOUBLE) ELSE min(CAST(y_pred AS DOUBLE)) END AS min,
   max(CAST(y_pred AS DOUBLE)) AS max,
   bool_or(NOT isfinite(y_pred)) AS has_nonfinite
 FROM model_predictions GROUP BY model
@@ -298,8 +298,8 @@ s AS (SELECT model, regime, count(*) AS n,
       FROM rows_ GROUP BY model, regime)
 SELECT grid.model, grid.regime, CAST(coalesce(s.n, 0) AS BIGINT) AS row_count,
   coalesce(s.n, 0) / CAST(o.n AS DOUBLE) AS share, s.pearson, s.rmse, s.mae, s.sse, s.sae,
-  CASE WHEN o.sse <> 0 OR isnan(o.sse) THEN s.sse / o.sse END AS sse_share,
-  CASE WHEN o.sae <> 0 OR isnan(o.sae) THEN s.sae / o.sae END AS sae_share
+  CASE WHEN o.sse <> 0 OR (NOT isfinite(o.sse) AND NOT isinf(o.sse)) THEN s.sse / o.sse END AS sse_share,
+  CASE WHEN o.sae <> 0 OR (NOT isfinite(o.sae) AND NOT isinf(o.sae)) THEN s.sae / o.sae END AS sae_share
 FROM grid LEFT JOIN s ON s.model = grid.model AND s.regime = grid.regime
 JOIN s o ON o.model = grid.model AND o.regime = 'overall'
 ORDER BY grid.model, grid.o

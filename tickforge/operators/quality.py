@@ -269,7 +269,7 @@ WITH l AS (SELECT "column", CAST(v AS DOUBLE) AS v
            FROM (SELECT * EXCLUDE (instrument, ts) FROM bars)
            UNPIVOT INCLUDE NULLS (v FOR "column" IN (COLUMNS(*)))),
 c AS (SELECT "column", CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS null_count,
-        CAST(count(*) FILTER (WHERE isnan(v)) AS BIGINT) AS nan_count,
+        CAST(count(*) FILTER (WHERE (NOT isfinite(v) AND NOT isinf(v))) AS BIGINT) AS nan_count,
         CAST(count(*) FILTER (WHERE isinf(v)) AS BIGINT) AS inf_count
       FROM l GROUP BY "column"),
 t AS (SELECT *, null_count + nan_count + inf_count AS total FROM c),

@@ -354,7 +354,7 @@ FROM ftc GROUP BY "group"
 
 # DuckDB statement of low_signal_filter (threshold 1e-4).
 LOW_SIGNAL_FILTER_SQL = _LABEL_CORR_SQL + """
-SELECT feature, abs_corr, CASE WHEN corr IS NULL OR isnan(corr) THEN NULL
+SELECT feature, abs_corr, CASE WHEN corr IS NULL OR (NOT isfinite(corr) AND NOT isinf(corr)) THEN NULL
                                WHEN abs_corr > 1e-4 THEN 'kept' ELSE 'dropped' END AS status
 FROM ftc
 """
