@@ -278,3 +278,47 @@ SELECT "column", null_count, nan_count, inf_count, total,
   CASE WHEN k <= 30 AND total > 0 THEN CAST(k AS INTEGER) END AS worst_rank
 FROM r
 """
+
+
+def _column_counts_sql(table: str, numeric: str) -> str:
+    return f"""SELECT '{table}' AS table_name, "column",
+    count(*) FILTER (WHERE v IS NULL) AS null_count,
+    count(*) FILTER (WHERE NOT isfinite(v) AND NOT isinf(v)) AS nan_count,
+    count(*) FILTER (WHERE isinf(v)) AS inf_count
+  FROM (SELECT "column", CAST(v AS DOUBLE) AS v FROM ({numeric}) UNPIVOT INCLUDE NULLS (v FOR "column" IN (COLUMNS(*))))
+  GROUP BY "column\""""
+
+
+# Tables of the data check and their numeric columns (as a DuckDB query each).
+_CHECKED_TABLES = [("bars", "SELECT * EXCLUDE (instrument, ts) FROM bars"),
+                   ("score_bars", "SELECT * EXCLUDE (instrument) FROM score_bars"),
+                   ("submission_template", "SELECT * FROM submission_template")]
+
+# DuckDB statement of data_check_report: per numeric column counts plus one summary row per table.
+DATA_CHECK_REPORT_SQL = """
+WITH c AS (""" + "\n  UNION ALL ".join(_column_counts_sql(t, q) for t, q in _CHECKED_TABLES) + """),
+sch AS (SELECT table_name, CAST(count(*) AS INTEGER) AS column_count, bool_or(column_name = 'label') AS has_label
+        FROM information_schema.columns
+        WHERE table_name IN ('bars', 'score_bars', 'submission_template') GROUP BY table_name),
+mk AS (SELECT t.table_name, coalesce(string_agg(f.name, ',' ORDER BY f.name)
+          FILTER (WHERE NOT EXISTS (SELECT 1 FROM information_schema.columns i
+                                    WHERE i.table_name = t.table_name AND i.column_name = f.name)), '') AS missing_market
+       FROM sch t, (VALUES ('bid_qty'), ('ask_qty'), ('buy_qty'), ('sell_qty'), ('volume')) f(name)
+       GROUP BY t.table_name),
+n AS (""" + "\n  UNION ALL ".join(f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+                                   for t, _ in _CHECKED_TABLES) + """),
+base AS (SELECT sch.table_name, n.row_count, sch.column_count, sch.has_label, mk.missing_market
+         FROM sch JOIN n ON n.table_name = sch.table_name JOIN mk ON mk.table_name = sch.table_name)
+SELECT base.table_name, c."column", base.row_count, base.column_count, base.has_label, base.missing_market,
+  CAST(c.null_count AS BIGINT) AS null_count, CAST(c.nan_count AS BIGINT) AS nan_count,
+  CAST(c.inf_count AS BIGINT) AS inf_count, CAST(c.null_count + c.nan_count + c.inf_count AS BIGINT) AS total,
+  CAST(NULL AS INTEGER) AS affected_columns
+FROM base JOIN c ON c.table_name = base.table_name
+UNION ALL
+SELECT base.table_name, NULL, base.row_count, base.column_count, base.has_label, base.missing_market,
+  CAST(sum(c.null_count) AS BIGINT), CAST(sum(c.nan_count) AS BIGINT), CAST(sum(c.inf_count) AS BIGINT),
+  CAST(sum(c.null_count + c.nan_count + c.inf_count) AS BIGINT),
+  CAST(count(*) FILTER (WHERE c.null_count + c.nan_count + c.inf_count > 0) AS INTEGER)
+FROM base JOIN c ON c.table_name = base.table_name
+GROUP BY base.table_name, base.row_count, base.column_count, base.has_label, base.missing_market
+"""
