@@ -322,3 +322,24 @@ SELECT base.table_name, NULL, base.row_count, base.column_count, base.has_label,
 FROM base JOIN c ON c.table_name = base.table_name
 GROUP BY base.table_name, base.row_count, base.column_count, base.has_label, base.missing_market
 """
+
+# DuckDB statement of table_profile over the three input tables.
+TABLE_PROFILE_SQL = """
+WITH sch AS (SELECT table_name, CAST(count(*) AS INTEGER) AS column_count,
+               string_agg(column_name, ',' ORDER BY ordinal_position) AS columns,
+               bool_or(column_name = 'label') AS has_label
+             FROM information_schema.columns
+             WHERE table_name IN ('bars', 'score_bars', 'submission_template') GROUP BY table_name),
+f AS (SELECT * FROM (VALUES (1, 'bid_qty'), (2, 'ask_qty'), (3, 'buy_qty'), (4, 'sell_qty'), (5, 'volume')) v(o, name)),
+mk AS (SELECT sch.table_name,
+         coalesce(string_agg(f.name, ',' ORDER BY f.o) FILTER (WHERE i.column_name IS NOT NULL), '') AS found_market,
+         coalesce(string_agg(f.name, ',' ORDER BY f.o) FILTER (WHERE i.column_name IS NULL), '') AS missing_market
+       FROM sch CROSS JOIN f
+       LEFT JOIN information_schema.columns i ON i.table_name = sch.table_name AND i.column_name = f.name
+       GROUP BY sch.table_name),
+n AS (SELECT 'bars' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM bars
+      UNION ALL SELECT 'score_bars', CAST(count(*) AS BIGINT) FROM score_bars
+      UNION ALL SELECT 'submission_template', CAST(count(*) AS BIGINT) FROM submission_template)
+SELECT sch.table_name, n.row_count, sch.column_count, sch.columns, sch.has_label, mk.found_market, mk.missing_market
+FROM sch JOIN n ON n.table_name = sch.table_name JOIN mk ON mk.table_name = sch.table_name
+"""
