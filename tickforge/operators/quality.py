@@ -343,3 +343,34 @@ n AS (SELECT 'bars' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ba
 SELECT sch.table_name, n.row_count, sch.column_count, sch.columns, sch.has_label, mk.found_market, mk.missing_market
 FROM sch JOIN n ON n.table_name = sch.table_name JOIN mk ON mk.table_name = sch.table_name
 """
+
+# DuckDB statement of prediction_alignment against the first model in name order, gate table included.
+PREDICTION_ALIGNMENT_SQL = """
+WITH r AS (SELECT min(model) AS ref FROM model_predictions),
+rp AS (SELECT bar_id, CAST(y_true AS DOUBLE) AS ref_y FROM model_predictions, r WHERE model = r.ref),
+o AS (SELECT model, bar_id, CAST(y_true AS DOUBLE) AS mod_y FROM model_predictions, r WHERE model <> r.ref),
+rpm AS (SELECT ms.model, rp.bar_id, rp.ref_y FROM (SELECT DISTINCT model FROM o) ms, rp),
+j AS (SELECT coalesce(rpm.model, o.model) AS model, coalesce(rpm.bar_id, o.bar_id) AS bar_id, rpm.ref_y, o.mod_y
+      FROM rpm FULL OUTER JOIN o ON o.model = rpm.model AND o.bar_id = rpm.bar_id),
+d AS (SELECT model, bar_id,
+        CASE WHEN mod_y IS NULL AND ref_y IS NOT NULL THEN 'missing_in_model'
+             WHEN ref_y IS NULL AND mod_y IS NOT NULL THEN 'extra_in_model'
+             WHEN abs(ref_y - mod_y) > 1e-12 THEN 'y_true_mismatch' END AS kind,
+        ref_y AS reference_value, mod_y AS model_value FROM j),
+c AS (SELECT model, count(*) AS n FROM model_predictions GROUP BY model),
+rc AS (SELECT c.n FROM c, r WHERE c.model = r.ref),
+gn AS (SELECT count(*) AS n FROM gate_scores),
+g AS (SELECT 'gate_scores' AS model, coalesce(rp.bar_id, gs.bar_id) AS bar_id,
+        CASE WHEN gs.bar_id IS NULL THEN 'missing_in_model' WHEN rp.bar_id IS NULL THEN 'extra_in_model' END AS kind,
+        rp.ref_y AS reference_value, CAST(NULL AS DOUBLE) AS model_value
+      FROM rp FULL OUTER JOIN gate_scores gs ON gs.bar_id = rp.bar_id)
+SELECT * FROM d WHERE kind IS NOT NULL
+UNION ALL
+SELECT c.model, CAST(NULL AS BIGINT), 'row_count', CAST(rc.n AS DOUBLE), CAST(c.n AS DOUBLE)
+FROM c, rc, r WHERE c.model <> r.ref AND c.n <> rc.n
+UNION ALL
+SELECT * FROM g WHERE kind IS NOT NULL
+UNION ALL
+SELECT 'gate_scores', CAST(NULL AS BIGINT), 'row_count', CAST(rc.n AS DOUBLE), CAST(gn.n AS DOUBLE)
+FROM rc, gn WHERE rc.n <> gn.n
+"""
