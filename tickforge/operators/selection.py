@@ -388,3 +388,24 @@ m AS (SELECT fa, fb, CASE WHEN count(*) >= 2 AND stddev_pop(xa) > 0 AND stddev_p
 SELECT na.f AS feature_a, nb.f AS feature_b, CASE WHEN na.f = nb.f THEN 1.0 ELSE coalesce(m.v, 0.0) END AS abs_corr
 FROM n na CROSS JOIN n nb LEFT JOIN m ON m.fa = na.f AND m.fb = nb.f
 """
+
+# DuckDB statement of correlation_clusters (threshold 0.6): each feature's cluster is named by the smallest
+# member reachable through edges abs_corr >= 0.6; ids follow those names as text.
+CORRELATION_CLUSTERS_SQL = """
+WITH RECURSIVE cm AS (""" + CORRELATION_MATRIX_SQL + """),
+e AS (SELECT feature_a AS a, feature_b AS b FROM cm WHERE feature_a <> feature_b AND abs_corr >= 0.6),
+nodes AS (SELECT DISTINCT feature_a AS f FROM cm),
+reach(f, r) AS (SELECT f, f FROM nodes UNION SELECT reach.f, e.b FROM reach JOIN e ON e.a = reach.r),
+comp AS (SELECT f, min(r) AS root FROM reach GROUP BY f)
+SELECT f AS feature, CAST(dense_rank() OVER (ORDER BY root) AS INTEGER) AS cluster_id FROM comp
+"""
+
+# DuckDB statement of cluster_size_stats at threshold 0.6.
+CLUSTER_SIZE_STATS_SQL = """
+WITH cl AS (""" + CORRELATION_CLUSTERS_SQL + """),
+sizes AS (SELECT cluster_id, count(*) AS n FROM cl GROUP BY cluster_id)
+SELECT 0.6 AS threshold, CAST(count(*) AS INTEGER) AS cluster_count, CAST(min(n) AS INTEGER) AS min_size,
+  CAST(median(n) AS DOUBLE) AS median_size, avg(n) AS mean_size, CAST(max(n) AS INTEGER) AS max_size,
+  CAST(count(*) FILTER (WHERE n = 1) AS INTEGER) AS singleton_count
+FROM sizes
+"""
