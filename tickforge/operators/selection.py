@@ -409,3 +409,19 @@ SELECT 0.6 AS threshold, CAST(count(*) AS INTEGER) AS cluster_count, CAST(min(n)
   CAST(count(*) FILTER (WHERE n = 1) AS INTEGER) AS singleton_count
 FROM sizes
 """
+
+# DuckDB statement of cluster_medoids: the member with the highest mean abs_corr to its cluster (itself
+# included), ties to the smallest name.
+CLUSTER_MEDOIDS_SQL = """
+WITH cl AS (""" + CORRELATION_CLUSTERS_SQL + """),
+cm AS (""" + CORRELATION_MATRIX_SQL + """),
+sc AS (SELECT a.cluster_id, a.feature, avg(cm.abs_corr) AS score, count(*) AS n
+       FROM cl a JOIN cl b ON b.cluster_id = a.cluster_id
+       JOIN cm ON cm.feature_a = a.feature AND cm.feature_b = b.feature
+       GROUP BY a.cluster_id, a.feature),
+md AS (SELECT cluster_id, feature AS medoid FROM (
+         SELECT cluster_id, feature, row_number() OVER (PARTITION BY cluster_id ORDER BY score DESC, feature) AS k
+         FROM sc) WHERE k = 1)
+SELECT sc.cluster_id, sc.feature, md.medoid, CAST(sc.n AS INTEGER) AS cluster_size, sc.feature = md.medoid AS is_medoid
+FROM sc JOIN md ON md.cluster_id = sc.cluster_id
+"""
