@@ -389,17 +389,22 @@ SELECT na.f AS feature_a, nb.f AS feature_b, CASE WHEN na.f = nb.f THEN 1.0 ELSE
 FROM n na CROSS JOIN n nb LEFT JOIN m ON m.fa = na.f AND m.fb = nb.f
 """
 
-# DuckDB statement of correlation_clusters (threshold 0.6): each feature's cluster is named by the smallest
-# member reachable through edges abs_corr >= 0.6; ids follow those names as text.
-CORRELATION_CLUSTERS_SQL = """
-WITH RECURSIVE cm AS (""" + CORRELATION_MATRIX_SQL + """),
-e AS (SELECT feature_a AS a, feature_b AS b FROM cm WHERE feature_a <> feature_b AND abs_corr >= 0.6),
+def _clusters_sql(threshold: float) -> str:
+    """Each feature's cluster is named by the smallest member reachable through edges
+    abs_corr >= threshold; ids follow those names as text."""
+    return """
+WITH RECURSIVE cm AS (""" + CORRELATION_MATRIX_SQL + f"""),
+e AS (SELECT feature_a AS a, feature_b AS b FROM cm WHERE feature_a <> feature_b AND abs_corr >= {threshold!r}),
 nodes AS (SELECT DISTINCT feature_a AS f FROM cm),
 reach(f, r) AS (SELECT f, f FROM nodes UNION SELECT reach.f, e.b FROM reach JOIN e ON e.a = reach.r),
 comp AS (SELECT f, min(r) AS root FROM reach GROUP BY f)
 SELECT f AS feature, CAST(dense_rank() OVER (ORDER BY root) AS INTEGER) AS cluster_id FROM comp
 """
 
+
+# DuckDB statement of correlation_clusters at threshold 0.6.
+CORRELATION_CLUSTERS_SQL = _clusters_sql(0.6)
+
 # DuckDB statement of cluster_size_stats at threshold 0.6.
 CLUSTER_SIZE_STATS_SQL = """
 WITH cl AS (""" + CORRELATION_CLUSTERS_SQL + """),
@@ -425,3 +430,15 @@ md AS (SELECT cluster_id, feature AS medoid FROM (
 SELECT sc.cluster_id, sc.feature, md.medoid, CAST(sc.n AS INTEGER) AS cluster_size, sc.feature = md.medoid AS is_medoid
 FROM sc JOIN md ON md.cluster_id = sc.cluster_id
 """
+
+# DuckDB statement of medoid_threshold_scan: cluster counts at 0.5, 0.6 and 0.7, target range 40..70; the last
+# threshold in range is chosen, else the one whose count is nearest 55 (first listed on ties).
+MEDOID_THRESHOLD_SCAN_SQL = """
+WITH c AS (""" + "\n  UNION ALL ".join(
+    f"SELECT {i} AS o, {t!r} AS threshold, CAST(max(cluster_id) AS INTEGER) AS cluster_count FROM ({_clusters_sql(t)})"
+    for i, t in enumerate((0.5, 0.6, 0.7))) + """),
+r AS (SELECT *, cluster_count BETWEEN 40 AND 70 AS in_range FROM c),
+pick AS (SELECT coalesce((SELECT max(o) FROM r WHERE in_range),
+                         (SELECT o FROM r ORDER BY abs(cluster_count - 55), o LIMIT 1)) AS o)
+SELECT r.threshold, r.cluster_count, r.in_range, r.o = pick.o AS chosen FROM r, pick
+"""
