@@ -55,11 +55,10 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     named = saved(named.join(keepers, "component").select("key", "keeper"))
     dropped = lines.join(named, "key").where(F.struct("doc_id", "place") != F.col("keeper")).groupBy("doc_id").agg(
         F.collect_list(F.struct("place", "key")).alias("lines"))
-    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text").join(
-        dropped, "doc_id", "left")
-    kept = marked.select("row", "text", "lines").mapInArrow(
-        _rewritten, f"row {docs.select(F.struct(*[F.col(f'`{c}`') for c in docs.columns]).alias('r')).schema[0].dataType.simpleString()}, text string")
-    return kept.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    marked = docs.select(row, "doc_id", "text").join(dropped, "doc_id", "left").select("row", "text", "lines")
+    kept = marked.mapInArrow(_rewritten, f"row {marked.schema['row'].dataType.simpleString()}, text string")
+    return kept.select(*[F.col("text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def character_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import chosen_path, lines, suffixes
+from tickforge.llm import (
+    chosen_path, cover_tree, fingerprints, importance, lines, packing, suffixes, toxicity, unigram, warc)
+from tickforge.llm.store import fresh_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +29,44 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that resemble an earlier line of any document."""
     return lines.without_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited versions, to see how they react to edits."""
+    return fingerprints.fingerprinted(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives on shared storage and list the records found there."""
+    archives = fresh_path(spark, "warc")
+    warc.write_archives(table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, by a model that has not seen the labels of a fifth of them."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    machine = toxicity.fitted(docs, table(spark, folder, "labels").where(~held_out))
+    return toxicity.scored(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with one label and a cosine of 0.93 or more."""
+    return cover_tree.near_vectors(table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that importance resampling towards good texts draws."""
+    return importance.resampled(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences of at most 2048 ids."""
+    return packing.packed(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of all documents, checked by decoding."""
+    return unigram.encoded(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

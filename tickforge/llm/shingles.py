@@ -94,6 +94,19 @@ def words(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]
     return range_hash(prefix_sums(data, lower), start, end), np.searchsorted(start, bounds)
 
 
+def runs(column: pa.Array, kinds: np.ndarray, lower: bool) -> tuple[np.ndarray, ...]:
+    """Runs of bytes of one kind (``kinds`` by byte value, 0 for none): prefix sums, starts, ends and rows' bounds."""
+    data, bounds = text_bytes(column)
+    kind = kinds[data]
+    new = np.ones(len(data), bool)
+    new[1:] = kind[1:] != kind[:-1]
+    new[bounds[:-1][bounds[1:] > bounds[:-1]]] = True
+    start = np.flatnonzero(new)
+    end = np.append(start[1:], len(data)).astype(np.int64)
+    keep = kind[start] > 0
+    return prefix_sums(data, lower), start[keep], end[keep], np.searchsorted(start[keep], bounds)
+
+
 def word_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed ``size``-word shingles of each row, ascending, and each row's bounds in them.
 

@@ -41,8 +41,24 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     changed.  Rows that repeat both id and text are alike and don't remove each
     other.  Other columns are ignored.
     """
-    texts = docs.select("doc_id", "text")
-    known = texts.where("doc_id is not null")
+    return docs.select("doc_id", "text").join(_removed(docs, length), "doc_id", "left").mapInArrow(
+        partial(_kept, length=length), "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+
+
+def cleaned(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """All rows and columns of ``docs``, with ``text`` reduced to what ``without_repeats`` keeps.
+
+    Where a removed run begins or ends inside a character, its other bytes go too.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    marked = docs.select(row, "doc_id", "text").join(_removed(docs, length), "doc_id", "left")
+    kept = marked.mapInArrow(partial(_kept, length=length), f"row {marked.schema['row'].dataType.simpleString()}, text string")
+    return kept.select(*[F.col("text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+
+
+def _removed(docs: DataFrame, length: int) -> DataFrame:
+    """Runs of suffixes to remove, listed by document."""
+    known = docs.select("doc_id", "text").where("doc_id is not null")
     marked, open_runs = _sorted_pass(known.mapInArrow(partial(_runs, length=length), RUN))
     placed = open_runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "at")).alias("runs"))
     spans = saved(known.join(placed, "doc_id").mapInArrow(
@@ -51,9 +67,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     narrow = open_pieces.select("doc_id", "at", F.col("start").alias("from"), F.col("n").alias("wanted")).join(
         spans, ["doc_id", "at"]).where("from >= start and from < start + n")
     last, _ = _sorted_pass(narrow.mapInArrow(partial(_pieces, length=length, width=1), RUN))
-    removed = marked.union(more).union(last).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    return texts.join(removed, "doc_id", "left").mapInArrow(
-        partial(_kept, length=length), "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    return marked.union(more).union(last).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
 
 def _sorted_pass(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -173,6 +187,12 @@ def _kept(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
                 spans.append([{"start": x, "end": y} for x, y in zip(left, right, strict=True)])
                 kept.append(b"".join(raw[low + x: low + y] for x, y in zip(
                     [0, *right], [*left, high - low], strict=True)))
+            if "row" in part.schema.names:
+                text = pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row"), pc.if_else(part.column("text").is_null(), pa.scalar(None, pa.string()), text)],
+                    ["row", "text"])
+                continue
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), pa.array(np.diff(bounds)), pa.array(spans, kind),
                  pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
