@@ -21,32 +21,37 @@ KINDS = np.array([0 if b in (9, 10, 11, 12, 13, 32) else 2 if 48 <= b <= 57 else
 def resampled(docs: DataFrame, labels: DataFrame, share: float | None = None) -> DataFrame:
     """The rows of ``docs`` that importance resampling draws, with their columns unchanged.
 
-    Two generative models over hashed words, signs and their pairs are counted:
-    one of the texts labelled ``quality`` 1, one of all texts.  The log ratio of
+    Two generative models over hashed words, signs and their pairs are counted: one
+    of the texts labelled ``quality`` 1, one of all texts.  The log ratio of
     a text's likelihoods plus Gumbel noise, which depends on its id alone, ranks
     the texts, and the top k are drawn without replacement.  k is ``share`` of
-    the rows, or by default the number of texts that the ratio favours.
+    the rows, by default the share of 1 among the labels.
 
-    Null and empty texts have ratio 0 and are not favoured.  Without any label
-    of 1 nothing is favoured.  Rows without an id take part like others; rows
-    with the same id and text are drawn or left together.
+    Null and empty texts have ratio 0, as have all texts if no label is 1.  Rows
+    without an id take part like others; rows with the same id and text are
+    drawn or left together.
     """
-    good = docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    wanted, all_texts = _counted(good), _counted(docs)
-    ratio = np.log((wanted + 0.5) / (wanted.sum() + 0.5 * BUCKETS)) - np.log(
-        (all_texts + 0.5) / (all_texts.sum() + 0.5 * BUCKETS)) if wanted.sum() else np.zeros(BUCKETS)
+    known = labels.where("quality in (0, 1)")
+    good = docs.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    ratio = log_ratios(_counted(good), _counted(docs))
+    prior = known.agg(F.avg("quality")).first()[0] or 1.0
     even = (F.pmod(F.xxhash64("doc_id", "print"), F.lit(2**52)) + 0.5) / 2**52
     ranked = saved(docs.select("doc_id", "text", F.xxhash64("text").alias("print")).mapInArrow(
         partial(_compared, ratio=ratio), "doc_id long, print long, ratio double").withColumn(
             "rank", F.col("ratio") - F.log(-F.log(even))))
-    rows, favoured = ranked.agg(F.count("*"), F.count_if(F.col("ratio") > 0)).first()
-    least = kth_largest(ranked, "rank", favoured if share is None else round(share * rows))
+    least = kth_largest(ranked, "rank", round((prior if share is None else share) * ranked.count()))
     drawn = ranked.where(F.col("rank") >= least).select(
         F.col("doc_id").alias("_id"), F.col("print").alias("_print")).distinct()
     return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("_id")) & (
         F.xxhash64("text") == F.col("_print")), "left_semi")
 
 
+def log_ratios(wanted: np.ndarray, all_texts: np.ndarray) -> np.ndarray:
+    """Log ratio of the two models per bucket; 0 without any good text."""
+    models = [np.log((x + 0.5) / (x.sum() + 0.5 * BUCKETS)) for x in (wanted, all_texts)]
+    return models[0] - models[1] if wanted.sum() else np.zeros(BUCKETS)
+
+
 def kth_largest(table: DataFrame, column: str, k: int) -> float:
     """The exact k-th largest value of a double column, narrowed down by counts over 4,096 slots at a time."""
     if k <= 0:
