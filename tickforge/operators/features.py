@@ -205,7 +205,9 @@ def _row_stats(values: Sequence[Column]) -> dict[str, Column]:
         median = F.element_at(srt, k // 2 + 1)
     else:
         median = (F.element_at(srt, k // 2) + F.element_at(srt, k // 2 + 1)) / F.lit(2.0)
-    ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    # The mean is bound once; inside the inner lambda it would be summed again for every value.
+    ss = F.get(F.transform(F.array(mean), lambda m: F.aggregate(
+        arr, F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m))), F.lit(0))
     std = F.sqrt(ss / F.lit(float(k - 1))) if k > 1 else F.lit(None).cast("double")
     return {"sum": total, "mean": mean, "median": median, "max": F.array_max(arr),
             "min": F.array_min(arr), "std": std}

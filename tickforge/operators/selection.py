@@ -157,27 +157,27 @@ def correlation_matrix(bars: DataFrame, features: Sequence[str] | None = None) -
     return correlation_edges(bars.sparkSession, feats, correlation_stats(data, feats))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(feature, component)`` where component is the smallest member name as text.
 
-    Minimum-label propagation over an undirected edge list ``(a, b)`` until
-    no label changes; each round is a join and a grouped minimum.
+    Each round takes the smallest label among the neighbours over an undirected
+    edge list ``(a, b)``, then the label of that label, which shortens chains by
+    half.  It ends when no label changes.
     """
     und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     und = materialize(und)
     labels = materialize(nodes.select(F.col("feature"), F.col("feature").alias("label")))
-    for _ in range(max_iter):
+    changed = 1
+    while changed:
         offers = und.join(labels.withColumnRenamed("feature", "b"), "b").select(
             F.col("a").alias("feature"), "label")
-        new = labels.unionByName(offers).groupBy("feature").agg(F.min("label").alias("label"))
-        new = materialize(new)
+        near = materialize(labels.unionByName(offers).groupBy("feature").agg(F.min("label").alias("label")))
+        jump = near.select(F.col("feature").alias("label"), F.col("label").alias("next"))
+        new = materialize(near.join(jump, "label", "left").select(
+            "feature", F.least("label", "next").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "feature").where(
             F.col("label") != F.col("old")).count()
         labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
     return labels.withColumnRenamed("label", "component")
 
 

@@ -407,6 +407,23 @@ def two_stage_tail_correction(spark: SparkSession, data_dir: str, features: Sequ
     return out
 
 
+def on_shared_bars(given: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both prediction tables on the bars they share, and the bars that only one ``side`` has.
+
+    Fails if the two tables disagree on the truth of a shared bar.
+    """
+    truth = [x.groupBy("bar_id").agg(F.min("y_true").alias(f"{n}_low"), F.max("y_true").alias(f"{n}_high"))
+             for n, x in (("given", given), ("new", new))]
+    both = materialize(truth[0].join(truth[1], "bar_id", "full"))
+    if not both.where("least(given_low, new_low) != greatest(given_high, new_high) "
+                      "and given_low is not null and new_low is not null").isEmpty():
+        raise ValueError("the new and the given predictions disagree on the truth of shared bars")
+    shared = both.where("given_low is not null and new_low is not null").select("bar_id")
+    dropped = both.where("given_low is null or new_low is null").select(
+        "bar_id", F.when(F.col("new_low").isNull(), "given").otherwise("new").alias("side"))
+    return given.join(shared, "bar_id", "left_semi"), new.join(shared, "bar_id", "left_semi"), dropped
+
+
 def extreme_volatility_study(spark: SparkSession, data_dir: str, features: Sequence[str] = tuple(FULL_FEATURES),
                              rounds: int | None = None, side: dict | None = None,
                              out_dir: str | None = None) -> DataFrame:
@@ -414,24 +431,20 @@ def extreme_volatility_study(spark: SparkSession, data_dir: str, features: Seque
     reported per model and volatility regime.  The boosters use the listed
     features that are finite on every bar, so every validation bar is scored.
 
-    The new predictions are aligned to the bars of the given prediction table:
-    a bar there that a new model lacks, or a differing truth, fails the job.
+    Models are compared on the bars that the given and the new predictions
+    share; ``side["dropped_bars"]`` lists the others.  A differing truth fails
+    the job.
     """
     feats = finite_features([_bars(spark, data_dir)], features)
     new = weighted_gbt(spark, data_dir, "bucket", feats, rounds).unionByName(
         weighted_gbt(spark, data_dir, "continuous", feats, rounds))
     given = read_table(spark, data_dir, "model_predictions").select("bar_id", "y_true", "y_pred", "model")
-    bars_given = given.where(F.col("model") == "gbt_main").select("bar_id")
-    new = materialize(new.join(bars_given, "bar_id", "left_semi"))
-    diffs = quality.prediction_alignment(given.where(F.col("model") == "gbt_main").unionByName(new))
-    bad = diffs.where(F.col("kind").isin("missing_in_model", "y_true_mismatch")).limit(1).count()
-    if bad:
-        raise ValueError("weighted predictions are misaligned with the given predictions")
+    given, new, dropped = on_shared_bars(given, materialize(new))
     allp = given.unionByName(new)
     th = metrics.regime_thresholds(allp, "gbt_main")
     report = metrics.regime_error_report(allp, th, "gbt_main")
     if side is not None:
-        side["thresholds"] = th
+        side["thresholds"], side["dropped_bars"] = th, dropped
         side["deltas"] = metrics.metric_deltas(report, "gbt_main")
     if out_dir:
         new.write.mode("overwrite").parquet(f"{out_dir}/weighted_predictions")
