@@ -407,15 +407,17 @@ def two_stage_tail_correction(spark: SparkSession, data_dir: str, features: Sequ
     return out
 
 
-def on_shared_bars(given: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def on_shared_bars(given: DataFrame, new: DataFrame, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Both prediction tables on the bars they share, and the bars that only one ``side`` has.
 
-    Fails if the two tables disagree on the truth of a shared bar.
+    Bars and truth of the given table are those of its model ``base``.  Fails if
+    the two tables disagree on the truth of a shared bar.
     """
     truth = [x.groupBy("bar_id").agg(F.min("y_true").alias(f"{n}_low"), F.max("y_true").alias(f"{n}_high"))
-             for n, x in (("given", given), ("new", new))]
+             for n, x in (
+                 ("given", given.where(F.col("model") == base)), ("new", new))]
     both = materialize(truth[0].join(truth[1], "bar_id", "full"))
-    if not both.where("least(given_low, new_low) != greatest(given_high, new_high) "
+    if not both.where("greatest(given_high, new_high) - least(given_low, new_low) > 1e-12 "
                       "and given_low is not null and new_low is not null").isEmpty():
         raise ValueError("the new and the given predictions disagree on the truth of shared bars")
     shared = both.where("given_low is not null and new_low is not null").select("bar_id")
@@ -439,7 +441,7 @@ def extreme_volatility_study(spark: SparkSession, data_dir: str, features: Seque
     new = weighted_gbt(spark, data_dir, "bucket", feats, rounds).unionByName(
         weighted_gbt(spark, data_dir, "continuous", feats, rounds))
     given = read_table(spark, data_dir, "model_predictions").select("bar_id", "y_true", "y_pred", "model")
-    given, new, dropped = on_shared_bars(given, materialize(new))
+    given, new, dropped = on_shared_bars(given, materialize(new), "gbt_main")
     allp = given.unionByName(new)
     th = metrics.regime_thresholds(allp, "gbt_main")
     report = metrics.regime_error_report(allp, th, "gbt_main")
