@@ -43,16 +43,6 @@ def zero_nonfinite(c: str | Column) -> Column:
     return F.when(is_finite(x), x).otherwise(F.lit(0))
 
 
-def nan_to_null(c: str | Column) -> Column:
-    x = col(c)
-    return F.when(is_nan(x), F.lit(None)).otherwise(x)
-
-
-def finite_or_null(c: str | Column) -> Column:
-    x = col(c)
-    return F.when(is_finite(x), x)
-
-
 def ieee_avg(c: str | Column) -> Column:
     """Mean that propagates NaN like NumPy: a null input counts as NaN."""
     return F.avg(F.coalesce(col(c).cast("double"), F.lit(NAN)))
@@ -73,11 +63,6 @@ def safe_pearson(x: str | Column, y: str | Column) -> Column:
                   F.try_divide(F.covar_pop(xm, ym), sx * sy))
 
 
-def pearson_or_zero(x: str | Column, y: str | Column) -> Column:
-    """As :func:`safe_pearson` but 0 where the correlation is undefined."""
-    return F.coalesce(safe_pearson(x, y), F.lit(0.0))
-
-
 def rmse(y: str | Column, p: str | Column) -> Column:
     """sqrt(mean((y-p)^2)) over all rows; a NaN or null error propagates as NaN."""
     e = col(y).cast("double") - col(p).cast("double")

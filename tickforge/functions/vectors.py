@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+GROUPS = 64
 
-def sum_vectors(parts: DataFrame, width: int) -> dict[int, list[float]]:
+
+def _added(vectors: Column) -> Column:
+    rest = F.slice(vectors, F.lit(2), F.size(vectors))
+    return F.aggregate(rest, F.get(vectors, F.lit(0)), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+
+
+def sum_vectors(parts: DataFrame) -> dict[int, list[float]]:
     """Element-wise sum of ``(i long, v array<double>)`` rows per ``i``.
 
-    Elements are exploded to ``(i, k, x)`` and summed with a plain grouped
-    aggregation, so merging is spread over reducers and partial sums are
-    combined map-side.  Returns ``{i: [sum_0 .. sum_{width-1}]}``; the result
-    is a small matrix of statistics, not data.
+    Whole vectors are added in two levels: first within 64 groups of
+    partitions, then across the groups, so no task holds the vectors of all
+    partitions.  The result is a small matrix of statistics, not data.
     """
-    long = parts.select("i", F.posexplode("v").alias("k", "x"))
-    summed = long.groupBy("i", "k").agg(F.sum("x").alias("x"))
-    out: dict[int, list[float]] = {}
-    for r in summed.collect():
-        out.setdefault(r["i"], [0.0] * width)[r["k"]] = r["x"]
-    return out
+    dealt = parts.select("i", "v", F.pmod(F.spark_partition_id(), F.lit(GROUPS)).alias("part"))
+    some = dealt.groupBy("i", "part").agg(_added(F.collect_list("v")).alias("v"))
+    return {r["i"]: r["v"] for r in some.groupBy("i").agg(_added(F.collect_list("v")).alias("v")).collect()}

@@ -238,7 +238,7 @@ def validation_curve(model, valid: DataFrame, features: Sequence[str], label: st
     ta = arrays or _model_arrays(model, valid.sparkSession)
     narrow = valid.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("double").alias("_y"))
     parts = narrow.mapInPandas(_curve_moments_fn(ta, feats), "i long, v array<double>")
-    sums = sum_vectors(parts, 8)
+    sums = sum_vectors(parts)
     curve = []
     for i in range(ta.size):
         cnt, sy, sp, syy, spp, syp, sq, total = sums.get(i, [0.0] * 8)

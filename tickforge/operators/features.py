@@ -321,12 +321,6 @@ def beyond_float(c: Column) -> Column:
     return is_finite(c) & (F.abs(c) > F.lit(FLOAT_MAX))
 
 
-def cast_float(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    s = set(names)
-    return df.select(*[F.col(c).cast(T.FloatType()).alias(c) if c in s else F.col(c) for c in df.columns])
-
-
-
 # DuckDB statement of market_features over distinct bars.
 MARKET_FEATURES_SQL = """
 WITH b AS (SELECT DISTINCT ON (bar_id) bar_id, CAST(bid_qty AS DOUBLE) AS b, CAST(ask_qty AS DOUBLE) AS a,

@@ -17,10 +17,6 @@ from tickforge.functions.numeric import is_inf, is_nan
 from tickforge.sources.tables import MARKET_FIELDS, numeric_columns
 
 
-def _typed_lit(value, dtype: str) -> Column:
-    return F.lit(value).cast(dtype)
-
-
 def table_profile(tables: dict[str, DataFrame], label: str = "label",
                   market: Sequence[str] = tuple(MARKET_FIELDS)) -> DataFrame:
     """One row per table: counts, column list, label and market-field presence."""

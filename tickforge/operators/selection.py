@@ -41,8 +41,16 @@ def feature_group(c):
 def label_correlations(df: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
     """Signed Pearson of each feature with the label over finite pairs; 0 when undefined."""
     feats = list(features)
-    corr = signed_correlations(df, [*feats, label])
-    rows = [(f, float(corr[i, -1]), i) for i, f in enumerate(feats)]
+    shift = _centres(df, [*feats, label])
+    narrow = df.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate([*feats, label])])
+    sums = sum_vectors(narrow.mapInPandas(_label_moments_fn(shift), "i long, v array<double>"))
+    n, x, y, xx, yy, xy = np.array([sums.get(i, [0.0] * 6) for i in range(len(feats))]).reshape(-1, 6).T
+    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
+        var_x, var_y = n * xx - x * x, n * yy - y * y
+        corr = (n * xy - x * y) / np.sqrt(var_x * var_y)
+    bad = (n < 2) | ~(var_x > 0) | ~(var_y > 0) | ~np.isfinite(corr)
+    corr = np.clip(np.where(bad, 0.0, corr), -1.0, 1.0)
+    rows = [(f, float(corr[i]), i) for i, f in enumerate(feats)]
     return df.sparkSession.createDataFrame(rows, "feature string, corr double, _ord int")
 
 
@@ -79,6 +87,28 @@ def low_signal_filter(target_corr: DataFrame, threshold: float = 1e-4) -> DataFr
     return target_corr.select("feature", "abs_corr", status.alias("status"))
 
 
+def _centres(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """A coarse median of the finite values of each column."""
+    found = df.agg(*[F.percentile_approx(F.when(is_finite(c), F.col(c).cast("double")), 0.5, 100).alias(f"m{i}")
+                     for i, c in enumerate(columns)]).first()
+    return np.array([x if x is not None else 0.0 for x in found])
+
+
+def _label_moments_fn(shift: np.ndarray):
+    """Count, sums, squares and products with the last column, for each other column over finite pairs."""
+    def run(batches):
+        total = np.zeros((len(shift) - 1, 6))
+        for pdf in batches:
+            values = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
+            ok = np.isfinite(values[:, :-1]) & np.isfinite(values[:, -1:])
+            x = np.where(ok, values[:, :-1] - shift[:-1], 0.0)
+            y = np.where(ok, values[:, -1:] - shift[-1], 0.0)
+            total += np.stack([z.sum(axis=0) for z in (ok, x, y, x * x, y * y, x * y)], axis=1)
+        if total[:, 0].any():
+            yield pd.DataFrame({"i": np.arange(len(total), dtype=np.int64), "v": list(total)})
+    return run
+
+
 def _pair_moments_fn(features: list[str], shift: np.ndarray):
     d = len(features)
 
@@ -117,12 +147,10 @@ def signed_correlations(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     """
     feats = list(features)
     d = len(feats)
-    centres = df.agg(*[F.percentile_approx(F.when(is_finite(c), F.col(c).cast("double")), 0.5, 100).alias(f"m{i}")
-                       for i, c in enumerate(feats)]).first()
-    shift = np.array([centres[f"m{i}"] if centres[f"m{i}"] is not None else 0.0 for i in range(d)])
+    shift = _centres(df, feats)
     narrow = df.select(*[F.col(c).cast("double").alias(c) for c in feats])
     parts = narrow.mapInPandas(_pair_moments_fn(feats, shift), "i long, v array<double>")
-    summed = sum_vectors(parts, 4 * d)
+    summed = sum_vectors(parts)
     rows = {i: np.array(v) for i, v in summed.items()}
     mat = np.stack([rows[i] for i in range(d)]) if rows else np.zeros((d, 4 * d))
     n, s, q, p = (mat[:, k * d:(k + 1) * d] for k in range(4))

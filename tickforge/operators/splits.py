@@ -112,14 +112,6 @@ def tag_folds(series: DataFrame, folds: Sequence[Fold], pos: str = "pos") -> Dat
             .drop("_f"))
 
 
-def folds_table(spark, folds: Sequence[Fold]) -> DataFrame:
-    return spark.createDataFrame(
-        [(f.fold, f.train_start, f.train_end, f.valid_start, f.valid_end, f.train_rows, f.valid_rows)
-         for f in folds],
-        "fold int, train_start bigint, train_end bigint, valid_start bigint, valid_end bigint, "
-        "train_rows bigint, valid_rows bigint")
-
-
 @dataclass(frozen=True)
 class CalendarFold:
     fold: int

@@ -89,7 +89,7 @@ def scan_ordered(spark: SparkSession, data_dir: str, columns: Sequence[str] | No
     cols = ["pos", "bar_id", "instrument", *[F.col(c).cast("float").alias(c) for c in wanted]]
     if include_label:
         cols.append(F.col("label").cast("float").alias("label"))
-    return s.select(*cols)
+    return s.orderBy("pos").select(*cols)
 
 
 def scan_timestamped(spark: SparkSession, data_dir: str, first_n: int | None = None) -> DataFrame:
@@ -128,26 +128,22 @@ def scan_for_features(spark: SparkSession, data_dir: str, features: Sequence[str
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags 1, 5, 10 of volume, X1, X2 within each instrument."""
-    out = temporal.lag_features(_bars(spark, data_dir))
-    return out.select("bar_id", *[c for c in out.columns if "_lag" in c])
+    return temporal.lag_features(_bars(spark, data_dir), keep_input=False)
 
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing means over 5 and 10 rows of volume and X1 within each instrument."""
-    out = temporal.rolling_mean(_bars(spark, data_dir))
-    return out.select("bar_id", *[c for c in out.columns if "_rollmean" in c])
+    return temporal.rolling_mean(_bars(spark, data_dir), keep_input=False)
 
 
 def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing sample stds over 5 and 10 rows of volume and X1 within each instrument."""
-    out = temporal.rolling_std(_bars(spark, data_dir))
-    return out.select("bar_id", *[c for c in out.columns if "_rollstd" in c])
+    return temporal.rolling_std(_bars(spark, data_dir), keep_input=False)
 
 
 def first_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """First differences of volume, book imbalance and log volume within each instrument."""
-    out = temporal.first_difference(_bars(spark, data_dir))
-    return out.select("bar_id", *[c for c in out.columns if c.endswith("_diff1")])
+    return temporal.first_difference(_bars(spark, data_dir), keep_input=False)
 
 
 def temporal_feature_set(spark: SparkSession, data_dir: str, recipe: str = "recorded") -> DataFrame:

@@ -255,7 +255,7 @@ def batch_scoring_submission(spark: SparkSession, data_dir: str, rounds: int | N
     if side is not None:
         side["summary"] = metrics.prediction_summary(sub.withColumn("model", F.lit("gbt_main")), p="prediction")
     if out_dir:
-        sub.orderBy("_order").drop("_order").coalesce(1).write.mode("overwrite").option(
+        sub.orderBy("_order").drop("_order").write.mode("overwrite").option(
             "header", True).csv(f"{out_dir}/submission")
     return sub.drop("_order")
 

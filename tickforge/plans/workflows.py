@@ -455,7 +455,7 @@ def calendar_cv_refit_submission(spark: SparkSession, data_dir: str, rounds: int
         folds.write.mode("overwrite").parquet(f"{out_dir}/fold_results")
         for name, scored in subs.items():
             sub = attach_to_template(template, scored.select("score_id", "prediction"))
-            sub.orderBy("_order").drop("_order").coalesce(1).write.mode("overwrite").option(
+            sub.orderBy("_order").drop("_order").write.mode("overwrite").option(
                 "header", True).csv(f"{out_dir}/submission_{name}")
     return summary.select("model", "fold_count", "pearson_mean", "pearson_std", "stability_score")
 

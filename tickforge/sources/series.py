@@ -95,10 +95,6 @@ def instrument_series(bars: DataFrame, columns: Sequence[str] | None = None,
                        dedupe_cols=["bar_id", "instrument", "ts"], index_col=index_col)
 
 
-def series_size(series: DataFrame) -> int:
-    return series.count()
-
-
 # DuckDB statement of scan_ordered's key columns: dense position in (ts, bar_id) order.
 SCAN_ORDERED_SQL = """
 SELECT row_number() OVER (ORDER BY ts, bar_id) - 1 AS pos, bar_id, instrument, label
