@@ -15,6 +15,7 @@ import pytest
 
 from tickforge.llm import (
     chosen_path, cover_tree, fingerprints, importance, lines, packing, suffixes, toxicity, unigram, warc)
+from tickforge.llm.buckets import may_be_similar
 from tickforge.llm.store import fresh_path
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "ra") for b in ("dor", "fin", "gal", "hem", "pos", "tul", "vex")]
@@ -58,6 +59,18 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert found[None].component_id is None and found[None].kept
 
 
+def test_smallest_hashes_judge_whole_sets_exactly_and_lose_no_similar_pair():
+    draw = np.random.default_rng(7)
+    for size in (1, 9, 60, 900):
+        for _ in range(60):
+            pool = np.unique(draw.integers(0, 2**32, 2 * size, dtype=np.uint32))
+            left, right = (pool[draw.random(len(pool)) < 0.9] for _ in range(2))
+            both = len(np.intersect1d(left, right))
+            similar = both > 0 and 100 * both >= 80 * (len(left) + len(right) - both)
+            assert may_be_similar(left, right, 80, most=5000) == similar
+            assert may_be_similar(left[:100], right[:100], 80, most=100) or not similar
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     seen, want = set(), {}
     for i, text in sorted(r for r in rows if r[0] is not None):

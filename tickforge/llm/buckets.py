@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.llm.components import connected_components
-from tickforge.llm.shingles import close, sketch_matrix
+from tickforge.llm.shingles import close, sketch_matrix, slices
 from tickforge.llm.store import saved
 from tickforge.llm.verify import similar_pairs
 
-SMALL = 100
+SMALL = 400
+LOWEST = 512
 
 
 def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[DataFrame], DataFrame],
@@ -32,7 +33,9 @@ def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[Data
     2. Buckets whose members all ended in one group are done.  In the others,
        every pair of members from different groups is compared by sketch, and
        by whole text if the sketches are close.  The largest group of a bucket
-       is dealt out in blocks, each of which meets all other members.
+       is dealt out in blocks, each of which meets all other members.  Members
+       carry their smallest shingle hashes, for most texts the whole set, so a
+       large group of texts just below the limit yields no pairs to confirm.
     3. A bucket with more than ``small`` members beside its largest group goes
        through ``branch`` first, which deals its members into narrower buckets.
        Without ``branch``, its members are dealt into blocks that all meet.
@@ -53,7 +56,10 @@ def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[Data
             return groups
         mixed = mixed.join(sketches, "id")
         few = F.expr(f"n - top.count <= {small}") if branch else F.lit(True)
-        fresh = saved(_across(mixed.where(few), small, percent).join(tested, ["a", "b"], "left_anti"))
+        near = mixed.where(few)
+        lowest = texts(near.select("id").distinct()).mapInArrow(
+            partial(_lowest, shingled=shingled), "id long, lowest binary").distinct()
+        fresh = saved(_across(near.join(lowest, "id"), small, percent).join(tested, ["a", "b"], "left_anti"))
         more, tested = similar_pairs(fresh, sketches, texts, shingled, percent), tested.union(fresh)
         if not more.isEmpty():
             links = links.union(more)
@@ -74,13 +80,43 @@ def _across(members: DataFrame, small: int, percent: int) -> DataFrame:
     own = F.array(F.struct(F.col("block").alias("x"), F.col("block").alias("y")))
     all_blocks = F.transform(every, lambda k: F.struct(k.alias("x"), k.alias("y")))
     met = F.transform(every, lambda k: F.struct(F.least(k, "block").alias("x"), F.greatest(k, "block").alias("y")))
-    rows = members.withColumn("block", block).select("bucket", "id", "component", "sketch", F.explode(
+    rows = members.withColumn("block", block).select("bucket", "id", "component", "sketch", "lowest", F.explode(
         F.when(~F.expr(few), met).when(F.expr("component = top.component"), own).otherwise(all_blocks)).alias("meet"))
-    rows = rows.select("bucket", "meet.x", "meet.y", "id", "component", "sketch")
+    rows = rows.select("bucket", "meet.x", "meet.y", "id", "component", "sketch", "lowest")
     return rows.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y").mapInArrow(
         partial(_close, percent=percent), "a long, b long").distinct()
 
 
+def _lowest(batches: Iterator[pa.RecordBatch], shingled: Callable) -> Iterator[pa.RecordBatch]:
+    """The smallest shingle hashes of each text, in ascending order."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            value, bounds = shingled(part.column("text"))
+            short = (value >> np.uint64(32)).astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(
+                [short[a:min(b, a + LOWEST)].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)],
+                pa.binary())], ["id", "lowest"])
+
+
+def may_be_similar(left: np.ndarray, right: np.ndarray, percent: int, most: int = LOWEST) -> bool:
+    """Whether the ``most`` smallest hashes of two sets allow a similarity of ``percent``.
+
+    Shorter arrays are whole sets and give the similarity itself.  Otherwise
+    the hashes that both arrays reach are a sample, judged with a margin of 4
+    standard errors.  Hashes that collide can only raise the similarity.
+    """
+    cut = [x[-1] for x in (left, right) if len(x) >= most]
+    if cut:
+        left, right = (x[: x.searchsorted(min(cut), "right")] for x in (left, right))
+    few, big = (left, right) if len(left) < len(right) else (right, left)
+    if not len(few):
+        return False
+    same = np.count_nonzero(big.take(big.searchsorted(few), mode="clip") == few)
+    union = len(few) + len(big) - same
+    margin = 4 * (percent * (100 - percent) * union) ** 0.5 if cut else 0
+    return 100 * same >= percent * union - margin
+
+
 def _close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Compare each row with the next ones of its block; blocks arrive together and are small."""
     rest = None
@@ -105,6 +141,7 @@ def _near(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         return
     ids, groups = (table.column(x).to_numpy() for x in ("id", "component"))
     sketch = sketch_matrix(table.column("sketch"))
+    lowest = [np.frombuffer(x, np.uint32) for x in table.column("lowest").to_pylist()]
     start = _block_starts(table)
     sizes = np.diff(start, append=len(ids))
     left = np.repeat(start + sizes, sizes) - np.arange(len(ids))
@@ -112,6 +149,7 @@ def _near(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         a = np.flatnonzero(left > far)
         a = a[groups[a] != groups[a + far]]
         a = a[close(sketch[a], sketch[a + far], percent)]
+        a = a[[may_be_similar(lowest[k], lowest[k + far], percent) for k in a.tolist()]] if len(a) else a
         if len(a):
             yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[a + far])),
                                               pa.array(np.minimum(ids[a], ids[a + far]))], ["a", "b"])
