@@ -15,7 +15,8 @@ from tickforge.llm.shingles import slices
 
 WINDOW = 2048
 END = np.array([1], np.uint32).tobytes()
-KNOWN = 400_000
+KNOWN = 1_000_000
+RUN = 50
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -66,7 +67,8 @@ class Encoder:
     """Token ids as bytes; words seen before are looked up.
 
     No token reaches over a single space between two other characters, so the
-    text between such spaces can be encoded alone.
+    text between such spaces can be encoded alone.  New words are encoded in
+    runs, which costs less, and cut apart where a token begins with a space.
     """
 
     def __init__(self, rules: str):
@@ -74,11 +76,23 @@ class Encoder:
 
         self.tokenizer, self.known = Tokenizer.from_str(rules), {}
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[k for token, k in vocabulary.items() if token.startswith("Ġ")]] = True  # a space in byte-level vocabularies
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it."""
+        runs, out = [words[k: k + RUN] for k in range(0, len(words), RUN)], []
+        for run, ids in zip(runs, self._encoded([" " + " ".join(x) for x in runs]), strict=True):
+            cuts = (4 * np.flatnonzero(self.opens[np.frombuffer(ids, np.uint32)])).tolist()
+            out.extend([ids[a:b] for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=True)] if len(cuts) == len(run)
+                       else self._encoded([" " + x for x in run]))
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > KNOWN:
             self.known.clear()
@@ -86,7 +100,7 @@ class Encoder:
         fresh = list(set().union(*(x[1:] for x in split)) - self.known.keys())
         alone = [x for x in fresh if x and not x[0].isspace() and not x[-1].isspace()]
         self.known.update(dict.fromkeys(fresh))
-        self.known.update(zip(alone, self._encoded([" " + x for x in alone]), strict=True))
+        self.known.update(zip(alone, self._words(alone), strict=True))
         heads = self._encoded([x[0] for x in split])
         out = []
         for text, words, head in zip(texts, split, heads, strict=True):
