@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ from tickforge.llm.store import saved
 
 BLOCK = 4096
 LEAF = 256
+HEADS = 64
+SLACK = 1e-6
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.93, block: int = BLOCK) -> DataFrame:
@@ -58,34 +61,53 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, block: int = BLOCK) -
 
 @dataclass
 class Node:
-    """Points within ``radius`` of a centre."""
+    """Points within ``radius`` of the first of them."""
 
     points: np.ndarray
-    centre: int
     radius: float
     parts: list[Node] | None = None
 
+    @property
+    def small(self) -> bool:
+        """Whether to compare the points one by one: they are few, or all in one place."""
+        return len(self.points) <= LEAF or self.radius <= SLACK
+
     def children(self, x: np.ndarray) -> list[Node]:
         """The next level: centres more than half the radius apart, each with the points near it."""
         if self.parts is None:
-            self.parts, rest, half = [], self.points, self.radius / 2
+            self.parts, rest = [], self.points
             while len(rest):
-                far = np.linalg.norm(x[rest] - x[rest[0]], axis=1)
-                near = far <= half
-                self.parts.append(Node(rest[near], int(rest[0]), float(far[near].max())))
-                rest = rest[~near]
+                far = distances(x, rest, rest[:HEADS])
+                near = far <= self.radius / 2
+                centres: list[int] = []
+                for k in range(near.shape[1]):  # in order, as a point near an earlier centre is none itself
+                    if not near[k, centres].any():
+                        near[k, k] = True
+                        centres.append(k)
+                near, far = near[:, centres], far[:, centres]
+                owner = np.where(near.any(1), near.argmax(1), -1)
+                order = np.argsort(owner, kind="stable")
+                cuts = np.searchsorted(owner[order], np.arange(len(centres) + 1))
+                for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
+                    self.parts.append(Node(rest[order[a:b]], float(far[order[a:b], k].max())))
+                rest = rest[owner < 0]
         return self.parts
 
 
+def distances(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distances between unit vectors, right to about 1e-7."""
+    return np.sqrt(np.maximum(2 - 2 * (x[a] @ x[b].T), 0))
+
+
 def tree(x: np.ndarray, points: np.ndarray) -> Node:
-    return Node(points, int(points[0]), float(np.linalg.norm(x[points] - x[points[0]], axis=1).max()))
+    return Node(points, float(distances(x, points, points[:1]).max()))
 
 
 class Links:
     """Counts of links per point and the groups they form."""
 
     def __init__(self, x: np.ndarray, cosine: float):
-        self.x, self.cosine, self.reach = x, cosine, (2 - 2 * cosine) ** 0.5
+        self.x, self.cosine, self.reach = x, cosine, max(2 - 2 * cosine, 0) ** 0.5
         self.count, self.parent = np.zeros(len(x), np.int64), list(range(len(x)))
 
     def root(self, k: int) -> int:
@@ -104,40 +126,58 @@ class Links:
         work = [(a, b)]
         while work:
             a, b = work.pop()
-            apart = float(np.linalg.norm(self.x[a.centre] - self.x[b.centre]))
-            if a is not b and apart > a.radius + b.radius + self.reach + 1e-9:
-                continue
-            if apart + a.radius + b.radius < self.reach - 1e-9:
+            apart = float(distances(self.x, a.points[:1], b.points[:1])[0, 0])
+            if apart + a.radius + b.radius < self.reach - SLACK:
                 self.count[a.points] += len(b.points) - (a is b)
                 if a is not b:
                     self.count[b.points] += len(a.points)
                 self.join(np.concatenate([a.points, b.points]))
-            elif len(a.points) <= LEAF and len(b.points) <= LEAF:
-                self.compare(a, b)
-            elif a is b:
-                parts = a.children(self.x)
-                work.extend((p, q) for k, p in enumerate(parts) for q in parts[k:])
-            elif len(a.points) >= len(b.points):
-                work.extend((p, b) for p in a.children(self.x))
+            elif a.small and b.small:
+                self.compare(a.points, b.points)
+            else:
+                work.extend(self.near_parts(a, b))
+
+    def near_parts(self, a: Node, b: Node) -> Iterator[tuple[Node, Node]]:
+        """Pairs of child nodes that links may connect; those of two small nodes are compared at once."""
+        mine, theirs = ([n] if n.small else n.children(self.x) for n in (a, b))
+        centres = np.array([n.points[0] for n in theirs])
+        radii, small = np.array([n.radius for n in theirs]), np.array([n.small for n in theirs])
+        for low in range(0, len(mine), HEADS):
+            some = mine[low: low + HEADS]
+            near = distances(self.x, np.array([n.points[0] for n in some]), centres) <= (
+                np.array([n.radius for n in some])[:, None] + radii + self.reach + SLACK)
+            if a is b:  # each pair once
+                near &= np.arange(len(theirs)) >= np.arange(low, low + len(some))[:, None]
+                for k, n in enumerate(some):
+                    near[k, low + k] = False
+                    if len(n.points) > 1:
+                        yield n, n
+            few = np.array([n.small for n in some])
+            for k, other in np.argwhere(near & ~(few[:, None] & small)).tolist():
+                yield some[k], theirs[other]
+            near &= few[:, None] & small
+            for k in np.flatnonzero(near.any(1)).tolist():
+                self.compare(some[k].points, np.concatenate([theirs[q].points for q in np.flatnonzero(near[k]).tolist()]))
+
+    def compare(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Compare all points of ``a`` with all of ``b``, which is the same array or shares no point with it."""
+        for low in range(0, len(a), LEAF):
+            some = a[low: low + LEAF]
+            near = self.x[some] @ self.x[b].T >= self.cosine
+            if a is b:
+                near[np.arange(len(some)), np.arange(low, low + len(some))] = False
             else:
-                work.extend((a, p) for p in b.children(self.x))
-
-    def compare(self, a: Node, b: Node) -> None:
-        near = self.x[a.points] @ self.x[b.points].T >= self.cosine
-        if a is b:
-            np.fill_diagonal(near, False)
-        self.count[a.points] += near.sum(1)
-        if a is not b:
-            self.count[b.points] += near.sum(0)
-        while near.any():  # one group of linked points after the other
-            rows, columns = np.zeros(len(near), bool), np.zeros(near.shape[1], bool)
-            rows[np.flatnonzero(near.any(1))[0]] = True
-            size = 0
-            while size != (size := rows.sum() + columns.sum()):
-                columns |= near[rows].any(0)
-                rows |= near[:, columns].any(1)
-            self.join(np.concatenate([a.points[rows], b.points[columns]]))
-            near[rows] = False
+                self.count[b] += near.sum(0)
+            self.count[some] += near.sum(1)
+            while near.any():  # one group of linked points after the other
+                rows, columns = np.zeros(len(near), bool), np.zeros(near.shape[1], bool)
+                rows[np.flatnonzero(near.any(1))[0]] = True
+                size = 0
+                while size != (size := rows.sum() + columns.sum()):
+                    columns |= near[rows].any(0)
+                    rows |= near[:, columns].any(1)
+                self.join(np.concatenate([some[rows], b[columns]]))
+                near[rows] = False
 
 
 def _linked(table: pa.Table, cosine: float) -> pa.Table:
