@@ -31,8 +31,8 @@ def fingerprint(text: Column, words: int = 5) -> Column:
     """
     split = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
     return _let(split, lambda w: F.when(F.size(w) == 0, "").otherwise(_digits(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - (words - 1), F.lit(1))),
-        lambda k: F.xxhash64(F.slice(w, k, words))))))
+        F.slice(w, F.lit(1), F.greatest(F.size(w) - (words - 1), F.lit(1))),
+        lambda first, k: F.xxhash64(first, *[F.get(w, k + n) for n in range(1, words)])))))
 
 
 def _digits(hashes: Column) -> Column:
@@ -40,7 +40,7 @@ def _digits(hashes: Column) -> Column:
         return F.shiftrightunsigned(h, 56).cast("int")
 
     # in ascending order, the first hash of each bin is its minimum
-    firsts = _let(F.array_sort(hashes), lambda s: F.filter(
+    firsts = _let(F.sort_array(hashes), lambda s: F.filter(
         s, lambda h, k: (k == 0) | (bin_of(h) != bin_of(F.get(s, F.greatest(k - 1, F.lit(0)))))))
 
     def filled(found: Column) -> Column:
