@@ -17,6 +17,8 @@ from tickforge.llm.verify import similar_pairs
 
 SMALL = 400
 LOWEST = 512
+FEW = 16
+WIDE = 2048
 
 
 def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[DataFrame], DataFrame],
@@ -144,12 +146,46 @@ def _near(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     lowest = [np.frombuffer(x, np.uint32) for x in table.column("lowest").to_pylist()]
     start = _block_starts(table)
     sizes = np.diff(start, append=len(ids))
-    left = np.repeat(start + sizes, sizes) - np.arange(len(ids))
+
+    def named(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b]))], ["a", "b"])
+
+    def possible(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        near = np.flatnonzero(close(sketch[a], sketch[b], percent)) if len(a) else a
+        keep = near[[may_be_similar(lowest[a[k]], lowest[b[k]], percent) for k in near.tolist()]] if len(near) else near
+        return named(a[keep], b[keep])
+
+    for first, size in zip(start[sizes > FEW].tolist(), sizes[sizes > FEW].tolist(), strict=True):
+        some = lowest[first: first + size]
+        length = np.array([len(x) for x in some])
+        apart = np.triu(groups[first: first + size, None] != groups[first: first + size])
+        whole = (length < LOWEST)[:, None] & (length < LOWEST)
+        same = shared_counts(some)
+        yield named(*(first + k for k in np.nonzero(
+            apart & whole & (same > 0) & (100 * same >= percent * (length[:, None] + length - same)))))
+        for k in np.flatnonzero((apart & ~whole).any(1)).tolist():
+            other = np.flatnonzero(apart[k] & ~whole[k])
+            yield possible(np.full(len(other), first + k), first + other)
+    sizes[sizes > FEW] = 0
+    left = np.repeat(start + sizes, np.diff(start, append=len(ids))) - np.arange(len(ids))
     for far in range(1, int(sizes.max())):
         a = np.flatnonzero(left > far)
         a = a[groups[a] != groups[a + far]]
-        a = a[close(sketch[a], sketch[a + far], percent)]
-        a = a[[may_be_similar(lowest[k], lowest[k + far], percent) for k in a.tolist()]] if len(a) else a
-        if len(a):
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[a + far])),
-                                              pa.array(np.minimum(ids[a], ids[a + far]))], ["a", "b"])
+        yield possible(a, a + far)
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two sets share, as a matrix; hashes that a set holds twice can only raise it."""
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    row, column = row[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(sets), len(sets)))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, WIDE):
+        a, b = np.searchsorted(column, [low, low + WIDE])
+        held = np.bincount(row[a:b] * WIDE + column[a:b] - low, minlength=len(sets) * WIDE)
+        held = held.reshape(-1, WIDE).astype(np.float32)
+        out += held @ held.T
+    return out
