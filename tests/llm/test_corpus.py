@@ -15,7 +15,7 @@ import pytest
 
 from tickforge.llm import (
     chosen_path, cover_tree, fingerprints, importance, lines, packing, suffixes, toxicity, unigram, warc)
-from tickforge.llm.buckets import may_be_similar
+from tickforge.llm.buckets import may_be_similar, shared_counts
 from tickforge.llm.store import fresh_path
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "ra") for b in ("dor", "fin", "gal", "hem", "pos", "tul", "vex")]
@@ -113,6 +113,31 @@ def test_unigram_round_trip_and_best_score(docs):
     assert np.frombuffer(small.segment(["abb"])[0], np.int32).tolist() == [2, 1]
 
 
+def test_shared_counts_match_set_intersections():
+    draw = np.random.default_rng(3)
+    pool = np.unique(draw.integers(0, 2**32, 6000, dtype=np.uint32))
+    sets = [pool[draw.random(len(pool)) < share] for share in (0, 0.01, 0.3, 0.9, 0.9)]
+    found = shared_counts(sets)
+    assert all(found[a, b] == len(np.intersect1d(sets[a], sets[b])) for a in range(5) for b in range(5) if a != b)
+
+
+@pytest.mark.parametrize("noise", [0, 0.01, 0.1, 0.3])
+@pytest.mark.parametrize("apart", [False, True])
+def test_trees_find_all_links(noise, apart):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(9, 8))[draw.integers(0, 9, 1500)] + noise * draw.normal(size=(1500, 8))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = (x @ x.T >= 0.93) & ~np.eye(1500, dtype=bool)
+    links, cut = cover_tree.Links(x, 0.93), 600 if apart else 1500
+    a = b = cover_tree.tree(x, np.arange(cut))
+    if apart:
+        b = cover_tree.tree(x, np.arange(cut, 1500))
+        near[:cut, :cut] = near[cut:, cut:] = False
+    links.traverse(a, b)
+    assert links.count.tolist() == near.sum(1).tolist()
+    assert all(links.root(p) == links.root(q) for p, q in np.argwhere(near).tolist())
+
+
 def test_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(7)
     centre = draw.normal(size=(6, 16))

@@ -175,7 +175,10 @@ def _near(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many hashes each two sets share, as a matrix; hashes that a set holds twice can only raise it."""
+    """How many hashes each two different sets share, as a matrix whose diagonal means nothing.
+
+    Hashes that a set holds twice can only raise the count.
+    """
     row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count[column] > 1
