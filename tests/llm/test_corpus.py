@@ -9,13 +9,14 @@ import hashlib
 import os
 import random
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
 
 from tickforge.llm import (
     chosen_path, cover_tree, fingerprints, importance, lines, packing, suffixes, toxicity, unigram, warc)
-from tickforge.llm.buckets import may_be_similar, shared_counts
+from tickforge.llm.buckets import linked_groups, may_be_similar, shared_counts
 from tickforge.llm.store import fresh_path
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "ra") for b in ("dor", "fin", "gal", "hem", "pos", "tul", "vex")]
@@ -59,6 +60,31 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert found[None].component_id is None and found[None].kept
 
 
+def test_links_within_a_large_family_of_looser_copies_are_found(spark, monkeypatch):
+    draw, base = random.Random(9), prose(8, 200).split(" ")
+
+    def edited(words, tag):
+        words = list(words)
+        for k in range(5):
+            words[draw.randrange(40 * k, 40 * k + 36)] = f"{tag}-{k}"
+        return words
+
+    family = [edited(base, k) for k in range(300)]
+    texts = family + [edited(w, 300 + k) for k, w in enumerate(family)]
+    sets = [{tuple(w[k:k + 4]) for k in range(197)} for w in texts]
+    group = list(range(600))
+    links = [(a, b) for a in range(600) for b in range(a)
+             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in range(20):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert len(set(group)) > 200 and len(links) > 250
+    monkeypatch.setattr(chosen_path, "linked_groups", partial(linked_groups, small=10))
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in chosen_path.near_duplicates(table, words=4).collect()}
+    assert [found[k] for k in range(600)] == group
+
+
 def test_smallest_hashes_judge_whole_sets_exactly_and_lose_no_similar_pair():
     draw = np.random.default_rng(7)
     for size in (1, 9, 60, 900):

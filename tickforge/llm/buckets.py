@@ -39,8 +39,10 @@ def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[Data
        carry their smallest shingle hashes, for most texts the whole set, so a
        large group of texts just below the limit yields no pairs to confirm.
     3. A bucket with more than ``small`` members beside its largest group goes
-       through ``branch`` first, which deals its members into narrower buckets.
-       Without ``branch``, its members are dealt into blocks that all meet.
+       through ``branch`` first, which deals its members into narrower buckets
+       (``bucket``, ``child``, ``id``).  Where that would leave more than half
+       of the bucket's pairs to compare, because its members are too alike to
+       part, and without ``branch``, they are dealt into blocks that all meet.
     """
     leaders = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1")
     shared = saved(members.join(leaders.select("bucket", "leader"), "bucket"))
@@ -48,17 +50,18 @@ def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[Data
         F.max(F.struct("count", (-F.col("leader")).alias("leader"))).alias("best"))
     tested = saved(led.select(F.col("id").alias("a"), (-F.col("best.leader")).alias("b")))
     links = similar_pairs(tested, sketches, texts, shingled, percent)
-    groups, left = connected_components(links), shared.select("bucket", "id")
+    groups, left = connected_components(links), shared.select("bucket", "id", F.lit(branch is None).alias("alike"))
     while True:
-        named = left.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        named = left.join(groups, "id", "left").select(
+            "bucket", "id", "alike", F.coalesce("component", "id").alias("component"))
         sizes = named.groupBy("bucket", "component").count().groupBy("bucket").agg(
             F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top")).where("n > top.count")
         mixed = saved(named.join(sizes, "bucket"))
         if mixed.isEmpty():
             return groups
         mixed = mixed.join(sketches, "id")
-        few = F.expr(f"n - top.count <= {small}") if branch else F.lit(True)
-        near = mixed.where(few)
+        ready = F.expr(f"alike or n - top.count <= {small}")
+        near = mixed.where(ready)
         lowest = texts(near.select("id").distinct()).mapInArrow(
             partial(_lowest, shingled=shingled), "id long, lowest binary").distinct()
         fresh = saved(_across(near.join(lowest, "id"), small, percent).join(tested, ["a", "b"], "left_anti"))
@@ -68,11 +71,22 @@ def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[Data
             groups = connected_components(links)
         if not branch:
             return groups
-        left = saved(branch(mixed.where(~few).select("bucket", "id", "sketch")))
+        left = _narrowed(mixed.where(~ready), branch)
         if left.isEmpty():
             return groups
 
 
+def _narrowed(members: DataFrame, branch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Members of the narrower buckets, or of the old one, marked ``alike``, where branching doesn't halve its pairs."""
+    dealt = saved(branch(members.select("bucket", "id", "sketch")))
+    pairs = dealt.groupBy("bucket", "child").count().groupBy("bucket").agg(
+        F.sum(F.expr("if(count > 1, double(count) * count, 0)")).alias("pairs"))
+    judged = members.select("bucket", "n").distinct().join(pairs, "bucket").select(
+        "bucket", F.expr("pairs > double(n) * n / 2").alias("alike"))
+    parted = dealt.join(judged.where("not alike"), "bucket").select(F.col("child").alias("bucket"), "id", "alike")
+    return saved(parted.union(members.select("bucket", "id").join(judged.where("alike"), "bucket")))
+
+
 def _across(members: DataFrame, small: int, percent: int) -> DataFrame:
     """Pairs from different groups with close sketches, found block by block within each bucket."""
     few = f"n - top.count <= {small}"

@@ -15,8 +15,9 @@ from tickforge.llm.shingles import minwise, mixed, set_keys, sketch_matrix, slic
 from tickforge.llm.store import saved
 
 VALUES = 128
-TREES = 10
+TREES = 12
 DEPTH = 3
+BELOW = 4
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: int = TREES) -> DataFrame:
@@ -31,9 +32,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: i
     trees a document walks from the root along minwise values that the node
     chooses: one value, or two with chance 1/4, so that a pair at the limit
     keeps one common path on average while others part.  Documents that meet in
-    a node are candidates; small nodes are compared exhaustively, larger ones
-    branch again.  Ten trees miss about 3 in 100,000 pairs at the limit.  Every
-    link is confirmed on the whole texts.
+    a node are candidates; small nodes are compared exhaustively.  Twelve trees
+    miss about 3 in 100,000 pairs at the limit.  Larger nodes branch again, along
+    four values each, so that a pair at the limit parts in 1 of 600 nodes and
+    the share of missed pairs stays the same at any depth.  Nodes whose members
+    are too alike for that are compared exhaustively, however large.  Every link
+    is confirmed on the whole texts.
 
     Null or empty texts have no shingles and are linked with nothing.  A
     document without an id is linked with nothing, has no component and is
@@ -76,9 +80,12 @@ def _chosen(node: np.ndarray, row: np.ndarray, sketch: np.ndarray) -> tuple[np.n
     other = (place + np.uint64(1) + (draw >> np.uint64(24)) % np.uint64(VALUES - 1)) % np.uint64(VALUES)
     two = draw % np.uint64(4) == 0
     node, row = np.concatenate([node, node[two]]), np.concatenate([row, row[two]])
-    place = np.concatenate([place, other[two]])
+    return _child(node, row, np.concatenate([place, other[two]]), sketch), row
+
+
+def _child(node: np.ndarray, row: np.ndarray, place: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     value = sketch[row, place.astype(np.int64)].astype(np.uint64)
-    return mixed(node * np.uint64(0x9E3779B97F4A7C15) + mixed(value + (place << np.uint64(32)) + np.uint64(1))), row
+    return mixed(node * np.uint64(0x9E3779B97F4A7C15) + mixed(value + (place << np.uint64(32)) + np.uint64(1)))
 
 
 def _planted(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
@@ -93,15 +100,16 @@ def _planted(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.Recor
 
 
 def _branched(members: DataFrame) -> DataFrame:
-    """One level further down for the members of nodes that are still large."""
+    """One level further down for the members of nodes that are still large, along ``BELOW`` different values."""
     def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy()
-            if not len(ids):
-                continue
+            ids, sketch = batch.column("id"), sketch_matrix(batch.column("sketch"))
             node = batch.column("bucket").to_numpy().view(np.uint64)
-            node, row = _chosen(node, np.arange(len(ids)), sketch_matrix(batch.column("sketch")))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node.view(np.int64)), pa.array(ids[row])], ["bucket", "id"])
-
-    return members.mapInArrow(below, "bucket long, id long")
+            draw = mixed(node)
+            first, step = draw >> np.uint64(8), (draw >> np.uint64(24)) | np.uint64(1)
+            for k in range(BELOW if len(ids) else 0):
+                child = _child(node, np.arange(len(ids)), (first + np.uint64(k) * step) % np.uint64(VALUES), sketch)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("bucket"), pa.array(child.view(np.int64)), ids], ["bucket", "child", "id"])
+
+    return members.mapInArrow(below, "bucket long, child long, id long")
