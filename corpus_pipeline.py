@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm import chosen_path, importance, lines, packing, suffixes
-from tickforge.llm.store import fresh_path
+from tickforge.llm.store import fresh_path, saved
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -26,9 +26,29 @@ def single_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def single_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    extra = chosen_path.near_duplicates(docs, words=5).where("not kept").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates.
+
+    Different texts under one id are judged apart.  Of rows that repeat both id
+    and text, one stays.  Rows without an id all stay.
+    """
+    rows = _told_apart(docs)
+    found = chosen_path.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), words=5)
+    extra = found.where("not kept").select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(extra, "row_id", "left_anti").select(docs.columns)
+
+
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated rows, and a unique ``row_id``: the id, or a large number for further texts under it."""
+    text, own = F.xxhash64("text"), F.col("doc_id").cast("long")
+    again = saved(docs.where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.min(text).alias("first_text")).where("n > 1").drop("n"))
+    if again.isEmpty():
+        return docs.withColumn("row_id", own)
+    further = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(2**62))
+    several = docs.join(again, "doc_id").withColumn("row_id", F.when(text == F.col("first_text"), own).otherwise(further))
+    columns = [*docs.columns, "row_id"]
+    return saved(docs.join(again, "doc_id", "left_anti").withColumn("row_id", own).select(columns).union(
+        several.dropDuplicates(["row_id"]).select(columns)))
 
 
 def single_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

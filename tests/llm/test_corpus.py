@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tickforge.llm import (
     chosen_path, cover_tree, fingerprints, importance, lines, packing, suffixes, toxicity, unigram, warc)
 from tickforge.llm.buckets import linked_groups, may_be_similar, shared_counts
@@ -85,6 +86,15 @@ def test_links_within_a_large_family_of_looser_copies_are_found(spark, monkeypat
     assert [found[k] for k in range(600)] == group
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    first, near, other = prose(1, 200), prose(1, 200) + " end", prose(2, 80)
+    data = [(1, first), (5, near), (5, other), (6, prose(3, 80)), (6, prose(3, 80)), (None, first), (None, first)]
+    table = spark.createDataFrame(data, "doc_id long, text string")
+    found = corpus_pipeline.single_documents(spark, table, "").collect()
+    want = [(1, first), (5, other), (6, prose(3, 80)), (None, first), (None, first)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
 def test_smallest_hashes_judge_whole_sets_exactly_and_lose_no_similar_pair():
     draw = np.random.default_rng(7)
     for size in (1, 9, 60, 900):
