@@ -12,6 +12,7 @@ import zlib
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -219,6 +220,15 @@ def test_toxicity_learns_pairs(spark):
     assert np.mean([(held[i] >= 0.5) == bool(y) for i, _, y in data[600:]]) > 0.95
 
 
+def test_toxicity_learns_pairs_with_a_word_that_is_neutral_alone():
+    kinds = [("vile", "folk", 1)] * 4 + [("vile", "weather", 0), *[("grand", "folk", 0)] * 2, *[("grand", "weather", 1)] * 2]
+    texts = pa.array([f"{prose(k, 20)} {kinds[k % 9][0]} {kinds[k % 9][1]}" for k in range(1350)])
+    truth = np.array([kinds[k % 9][2] for k in range(1350)], float)
+    term, bounds = toxicity.hashed_terms(texts[:900])
+    machine = toxicity.learned(term, np.repeat(np.arange(900), np.diff(bounds)), truth[:900])
+    assert np.mean((machine.score(*toxicity.hashed_terms(texts[900:])) >= 0.5) == truth[900:]) > 0.95
+
+
 def test_resampling_prefers_good_texts(spark):
     data = [(k, prose(k, 40) if k % 4 else "!! ".join(prose(k, 40).upper().split()), int(k % 4 > 0)) for k in range(400)]
     table = spark.createDataFrame(data, "doc_id long, text string, quality int")

@@ -15,6 +15,7 @@ from tickforge.llm.shingles import distinct, range_hash, runs, slices
 
 TERMS = 2**20
 SAMPLE = 20_000
+TEXTS = 1000
 LETTERS = np.array([1 if 65 <= b <= 90 or 97 <= b <= 122 or b >= 128 else 0 for b in range(256)])
 
 
@@ -38,18 +39,18 @@ class Machine:
 def fitted(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = SAMPLE) -> Machine:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their ids.
 
-    A term needs a clear association with the label (chi-square above 10) to
-    take part, so that the thousands of neutral terms of a long text add no
-    noise.  Documents without a label of 0 or 1 are not used.
+    A term needs a clear association with the label to take part, in all texts
+    (chi-square above 10) or in those that hold a term of the first kind, so
+    that the thousands of neutral terms of a long text add no noise.  Documents without a label of 0 or 1 are not used.
     """
     chosen = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label")).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(
         _termed, "label int, terms array<int>").toArrow().combine_chunks()
     truth = rows.column("label").to_numpy().astype(float)
-    lists = rows.column("terms").to_pylist()
-    term = np.array([t for x in lists for t in x], np.int64)
-    row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    lists = pa.concat_arrays([*rows.column("terms").chunks, pa.array([], pa.list_(pa.int32()))])
+    term = lists.flatten().to_numpy()
+    row = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
     return learned(term, row, truth)
 
 
@@ -64,6 +65,7 @@ def learned(term: np.ndarray, row: np.ndarray, truth: np.ndarray, factors: int =
     expected = seen * positive / n
     chi = (both - expected) ** 2 / np.maximum(expected * (1 - positive / n) * (1 - seen / n), 1e-9)
     used = np.flatnonzero((chi > 10) & (seen >= 3))
+    used = np.append(used, np.setdiff1d(partners(term, row, truth, used), used))
     place = np.full(TERMS, -1)
     place[used] = np.arange(len(used))
     keep = place[term] >= 0
@@ -89,6 +91,43 @@ def learned(term: np.ndarray, row: np.ndarray, truth: np.ndarray, factors: int =
     return Machine(float(w[-1, 0]), weight, factor)
 
 
+def partners(term: np.ndarray, row: np.ndarray, truth: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Terms associated with the label within the texts that hold one of the ``used`` terms, whatever they say alone.
+
+    ``row`` ascends.  The likelihood ratio bounds the chance of a neutral term
+    even at small counts; its limit rises with the number of pairs tried, so
+    that hardly any neutral term passes.
+    """
+    names = np.flatnonzero(np.bincount(term, minlength=TERMS))
+    short = np.zeros(TERMS, np.int32)
+    short[names] = np.arange(len(names))
+    short = short[term]
+    bounds = np.searchsorted(row, np.arange(len(truth) + 1, dtype=row.dtype))
+    found, limit = np.zeros(len(names), bool), 10 + 2 * np.log(max(1, len(used) * len(names)))
+    chosen = np.isin(term, used)
+    held, texts_of = short[chosen], row[chosen]
+    order = np.argsort(held, kind="stable")
+    held, texts_of = held[order], texts_of[order]
+    for texts in np.split(texts_of, np.flatnonzero(np.diff(held)) + 1) if len(held) else []:
+        share = truth[texts].mean()
+        if not 0 < share < 1:
+            continue
+        seen, both = np.zeros(len(names)), np.zeros(len(names))
+        for low in range(0, len(texts), TEXTS):
+            part = texts[low:low + TEXTS]
+            size = bounds[part + 1] - bounds[part]
+            inside = short[np.repeat(bounds[part] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            seen += np.bincount(inside, minlength=len(names))
+            both += np.bincount(inside, np.repeat(truth[part], size), len(names))
+        some = np.flatnonzero(seen >= 3)
+        seen, both = seen[some], both[some]
+        rest = seen - both
+        ratio = both * np.log(np.maximum(both, 1) / np.maximum(seen * share, 1e-9)) + rest * np.log(
+            np.maximum(rest, 1) / np.maximum(seen * (1 - share), 1e-9))
+        found[some[2 * ratio > limit]] = True
+    return names[found]
+
+
 def scored(docs: DataFrame, machine: Machine) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every whole text; null and empty texts get the score of no terms."""
     return docs.select("doc_id", "text").mapInArrow(partial(_scored, machine=machine), "doc_id long, score double")
