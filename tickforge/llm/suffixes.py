@@ -1,4 +1,4 @@
-"""Removal of repeated passages: suffixes sorted by most-significant-digit passes, down to the threshold length."""
+"""Removal of repeated passages: suffixes grouped by hashes of ever longer parts, up to the threshold length."""
 
 from __future__ import annotations
 
@@ -28,9 +28,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``spans`` (the removed runs as start and
     end) and ``kept`` (the remaining bytes).
 
-    Only the first ``length`` bytes of suffixes matter, so they are sorted in
-    three passes over ever longer digits, and a suffix leaves as soon as its
-    digit is unique: (1) a short gram, the one with the smallest hash in the
+    Only the first ``length`` bytes of suffixes matter, and only whether they
+    are equal, so suffixes are grouped by hash and not put in order, which a
+    radix sort would do in a pass over all of them for each leading digit.
+    Three passes use ever longer parts as digits, and a suffix leaves as soon as
+    its digit is unique: (1) a short gram, the one with the smallest hash in the
     suffix's first ``length`` bytes, which any equal suffix chooses too; (2) the
     bytes that ten neighbouring suffixes share; (3) the full length.
     Neighbouring suffixes with one digit travel as one row, and leave together
@@ -59,18 +61,18 @@ def cleaned(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def _removed(docs: DataFrame, length: int) -> DataFrame:
     """Runs of suffixes to remove, listed by document."""
     known = docs.select("doc_id", "text").where("doc_id is not null")
-    marked, open_runs = _sorted_pass(known.mapInArrow(partial(_runs, length=length), RUN))
+    marked, open_runs = _grouped_pass(known.mapInArrow(partial(_runs, length=length), RUN))
     placed = open_runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "at")).alias("runs"))
     spans = saved(known.join(placed, "doc_id").mapInArrow(
         partial(_cut_out, length=length), "doc_id long, start int, n int, at int, bytes binary"))
-    more, open_pieces = _sorted_pass(spans.mapInArrow(partial(_pieces, length=length, width=PIECE), RUN))
+    more, open_pieces = _grouped_pass(spans.mapInArrow(partial(_pieces, length=length, width=PIECE), RUN))
     narrow = open_pieces.select("doc_id", "at", F.col("start").alias("from"), F.col("n").alias("wanted")).join(
         spans, ["doc_id", "at"]).where("from >= start and from < start + n")
-    last, _ = _sorted_pass(narrow.mapInArrow(partial(_pieces, length=length, width=1), RUN))
+    last, _ = _grouped_pass(narrow.mapInArrow(partial(_pieces, length=length, width=1), RUN))
     return marked.union(more).union(last).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
 
-def _sorted_pass(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _grouped_pass(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Group runs of suffixes by digit: those repeated as a whole, and the first of each kind that needs a longer digit."""
     repeated = runs.groupBy("digit").count().where("count > 1").select("digit")
     live = saved(runs.join(repeated, "digit"))
