@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm import (
-    chosen_path, cover_tree, fingerprints, importance, lines, packing, suffixes, toxicity, unigram, warc)
+    chosen_path, cover_tree, fingerprints, importance, lines, packing, periodic, suffixes, toxicity, unigram, warc)
 from tickforge.llm.store import fresh_path
 
 
@@ -70,3 +70,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of all documents, checked by decoding."""
     return unigram.encoded(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many runs each text has, its run of most periods, and digests of all runs and of the text without repeats."""
+    best = F.array_max(F.transform("runs", lambda run: F.struct(
+        (run.length / run.period).alias("times"), (-run.start).alias("start"), (-run.period).alias("period"), run.length)))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(
+        run.start.cast("string"), F.lit(","), run.length.cast("string"), F.lit(","), run.period.cast("string"), F.lit("\n"))), "")
+    return periodic.periodic_runs(docs).select("doc_id", "runs", "text", best.alias("best")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
