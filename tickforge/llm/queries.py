@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm import (
-    chosen_path, cover_tree, fingerprints, importance, lines, packing, periodic, suffixes, toxicity, unigram, warc)
+    alignment, chosen_path, cover_tree, fingerprints, importance, lines, packing, periodic, suffixes, toxicity, unigram, warc)
 from tickforge.llm.store import fresh_path
 
 
@@ -84,3 +84,13 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = alignment.aligned(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    counted = alignment.with_pair_counts(found.withColumn("groups", digest), alignment.piece_count(files[1]))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.col("groups").alias("groups_sha256"))
