@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm import (
-    alignment, chosen_path, cover_tree, fingerprints, importance, lines, packing, periodic, suffixes, toxicity, unigram, warc)
-from tickforge.llm.store import fresh_path
+    alignment, chosen_path, cover_tree, fingerprints, importance, lines, mixture, packing, periodic, suffixes, toxicity,
+    unigram, warc)
+from tickforge.llm.store import fresh_path, saved
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +95,12 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     counted = alignment.with_pair_counts(found.withColumn("groups", digest), alignment.piece_count(files[1]))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                           F.col("groups").alias("groups_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, repeats counted."""
+    placed = saved(mixture.sized(table(spark, folder, "documents")))
+    taken = mixture.mixed(placed).groupBy("source", "first").agg(F.sum("length").alias("taken"))
+    some = placed.where("size > 0").join(taken, ["source", "first"], "left")
+    return some.unionByName(placed.where("size = 0"), allowMissingColumns=True).select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
