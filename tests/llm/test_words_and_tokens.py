@@ -8,13 +8,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tickforge.llm import alignment, mixture, periodic, queries
+from tickforge.llm import alignment, mixture, packing, periodic, queries
 from tickforge.llm.store import saved
 
 ODD = [None, "", " \n ", "one", "x " * 23, "x " * 24, "a  b\tc\x0b" * 9, "  é ▁ <|endoftext|> </s> \U0001f600" * 8]
@@ -159,3 +160,15 @@ def test_every_document_of_a_mix_is_reported(spark, tmp_path):
     found = queries.mixed_documents(spark, str(tmp_path)).collect()
     assert sorted((r.doc_id, r["size"], r.source_size, r.taken) for r in found) == [
         (1, 3, 6, 9), (1, 3, 6, 9), (2, 0, 0, 0), (3, 0, 30, 0), (4, 30, 30, 18)]
+
+
+def test_special_tokens_in_packed_texts_match_the_plain_tokenizer(spark, files):
+    from tokenizers import Tokenizer
+
+    texts = ["before <|endoftext|> after", "<|endoftext|>", "a <|endoftext|><|endoftext|> b  c"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.ids_crc32 for r in packing.packed(rows, files[0]).collect()}
+    plain = Tokenizer.from_file(files[0])
+    ids = [[*plain.encode(x, add_special_tokens=False).ids, 1] for x in texts]
+    assert found == {k: zlib.crc32(np.array(x, np.uint32).tobytes()) for k, x in enumerate(ids)}
+    assert all(50256 in x for x in ids)

@@ -15,6 +15,8 @@ from tickforge.llm.shingles import slices
 from tickforge.llm.store import fresh_path, saved
 
 MOST_PAIRS = 4_000_000
+KNOWN = 200_000
+SLICE = 500_000
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>"
 
 
@@ -35,6 +37,29 @@ def piece_tokens(model) -> list[bytes]:
     return [bytes([int(x[3:5], 16)]) if model.is_byte(k) else x.replace("▁", " ").encode() for k, x in enumerate(pieces)]
 
 
+class PieceEncoder:
+    """Ids of a SentencePiece model; words between single spaces are looked up, as no piece reaches over a space."""
+
+    def __init__(self, model: bytes, most: int = KNOWN):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model, self.known, self.most = SentencePieceProcessor(model_proto=model), {}, most
+        pieces = [self.model.id_to_piece(k) for k in range(self.model.get_piece_size())]
+        self.apart = not any("▁" in x.lstrip("▁") for x in pieces)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text after one space."""
+        split = [x.split(" ") if self.apart else [""] for x in texts]
+        if len(self.known) > self.most:
+            self.known.clear()
+        fresh = list(set().union(*split) - self.known.keys() - {""})
+        self.known.update((w, np.array(x, np.uint32).tobytes())
+                          for w, x in zip(fresh, self.model.encode(fresh, num_threads=1), strict=True))
+        return [np.array(self.model.encode(text), np.uint32) if "" in words else
+                np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+                for text, words in zip(texts, split, strict=True)]
+
+
 def piece_count(piece_model: str) -> int:
     """How many ids a SentencePiece model has."""
     from sentencepiece import SentencePieceProcessor
@@ -42,53 +67,67 @@ def piece_count(piece_model: str) -> int:
     return SentencePieceProcessor(model_file=piece_model).get_piece_size()
 
 
-def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int, int, int]], list[int], list[int]]:
-    """Match two rising lists of end offsets with the same last value.
+def align(a: bytes, b: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Match two token sequences over the same bytes, given the size of each token.
 
-    While ends agree at the current shift between the lists, ever longer
-    stretches are compared at once and jumped.  Where they differ, single steps
-    lead to the next common end, and the shift changes.  Returns the places
-    ``(from, to, from, to)`` of groups that aren't one token to one, and the
-    indices of all overlapping tokens.
+    While tokens end together at the current shift between the sequences, ever
+    longer stretches are compared at once and jumped.  Where they don't, single
+    steps lead to the next common end, and the shift changes.  Returns the
+    places ``from, to, from, to`` of the groups that aren't one token to one,
+    and the places of the overlapping tokens within these groups.
     """
     i = j = 0
-    irregular, left, right = [], [], []
+    groups, links = [], []
     while i < len(a):
-        start, step = i, 1
+        step = 1
         while i < len(a) and a[i: i + step] == b[j: j + step]:
             i, j, step = i + step, j + step, 2 * step
         while step > 1:
             step //= 2
             if a[i: i + step] == b[j: j + step]:
                 i, j = i + step, j + step
-        i, j = min(i, len(a)), min(j, len(b))
-        left.extend(range(start, i))
-        right.extend(range(start + j - i, j))
         if i < len(a):
-            p, q = i, j
-            left.append(p)
-            right.append(q)
-            while a[p] != b[q]:
-                if a[p] < b[q]:
+            p, q, ahead = i, j, a[i] - b[j]
+            links += (p, q)
+            while ahead:
+                if ahead < 0:
                     p += 1
+                    ahead += a[p]
                 else:
                     q += 1
-                left.append(p)
-                right.append(q)
-            irregular.append((i, p + 1, j, q + 1))
+                    ahead -= b[q]
+                links += (p, q)
+            groups += (i, p + 1, j, q + 1)
             i, j = p + 1, q + 1
-    return irregular, left, right
-
-
-def listed(a: list[str], b: list[str], irregular: list[tuple[int, int, int, int]]) -> str:
-    """All groups in order, as ``a1,a2|b1;a3|b2``."""
-    out, i, j = [], 0, 0
-    for i1, i2, j1, j2 in [*irregular, (len(a), len(a), len(b), len(b))]:
-        out.extend(map("|".join, zip(a[i:i1], b[j:j1], strict=True)))
-        if i2 > i1:
-            out.append(",".join(a[i1:i2]) + "|" + ",".join(b[j1:j2]))
-        i, j = i2, j2
-    return ";".join(out)
+    return np.array(groups, np.int64).reshape(-1, 4), np.array(links, np.int64).reshape(-1, 2)
+
+
+def _inside(n: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of ``n`` places lie in one of the ranges."""
+    edge = np.zeros(n + 1, np.int64)
+    edge[start] += 1
+    edge[end] -= 1
+    return np.cumsum(edge[:-1]) > 0
+
+
+def listed(ids: tuple[np.ndarray, np.ndarray], first: tuple[np.ndarray, np.ndarray]) -> tuple[bytes, np.ndarray]:
+    """All groups as ``a1,a2|b1;a3|b2;`` and where each group ends in that; ``first`` has the places where groups begin."""
+    digits = max(len(str(int(x.max(initial=0)))) for x in ids)
+    values = np.concatenate(ids)
+    number = [np.cumsum(np.bincount(f, minlength=len(x))) - 1 for x, f in zip(ids, first, strict=True)]
+    after = [np.append(f[1:], len(x)) for x, f in zip(ids, first, strict=True)]
+    place = np.concatenate([np.arange(len(ids[0])) + first[1][number[0]], np.arange(len(ids[1])) + after[0][number[1]]])
+    text = np.zeros((len(values), digits + 1), np.uint8)
+    text[:, -1] = ord(",")
+    text[after[0] - 1, -1] = ord("|")
+    text[len(ids[0]) + after[1] - 1, -1] = ord(";")
+    for k in range(digits):
+        power = 10 ** (digits - 1 - k)
+        text[:, k] = np.where((values >= power) | (power == 1), ord("0") + values // power % 10, 0)
+    ordered = np.empty_like(text)
+    ordered[place] = text
+    sizes = np.cumsum(np.count_nonzero(ordered, axis=1))
+    return ordered[ordered > 0].tobytes(), sizes[after[0] + after[1] - 1]
 
 
 def aligned(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
@@ -111,34 +150,66 @@ def aligned(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(partial(_aligned, rules=rules, model=model), ALIGNED)
 
 
-def _aligned(batches: Iterator[pa.RecordBatch], rules: str, model: bytes) -> Iterator[pa.RecordBatch]:
-    from sentencepiece import SentencePieceProcessor
+class Tokens:
+    """The bytes of all ids of a vocabulary in one array."""
 
-    encoder, pieces = Encoder(rules), SentencePieceProcessor(model_proto=model)
-    token_a, token_b = byte_level_tokens(encoder.tokenizer.get_vocab()), piece_tokens(pieces)
-    size_a, size_b = (np.array([len(x) for x in tokens]) for tokens in (token_a, token_b))
-    if len(token_a) * len(token_b) > np.iinfo(np.int32).max:
+    def __init__(self, tokens: list[bytes]):
+        self.size = np.array([len(x) for x in tokens])
+        if self.size.max() > 255:
+            raise ValueError("tokens of over 255 bytes are not supported")
+        self.start, self.data = np.cumsum(self.size) - self.size, np.frombuffer(b"".join(tokens), np.uint8)
+
+    def joined(self, ids: np.ndarray) -> np.ndarray:
+        size = self.size[ids]
+        return self.data[np.repeat(self.start[ids] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
+def _bounds(sizes: list[int] | np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
+def _unchanged(texts: list[bytes], tokens: list[tuple[Tokens, list[np.ndarray]]]) -> list[int]:
+    """The texts that are not empty and that both lists of ids give back."""
+    kept = [k for k, x in enumerate(texts) if len(x) > 1 and all(t.size[ids[k]].sum() == len(x) for t, ids in tokens)]
+    if not kept:
+        return kept
+    whole, starts = np.frombuffer(b"".join(texts[k] for k in kept), np.uint8), _bounds([len(texts[k]) for k in kept])[:-1]
+    wrong = sum(np.add.reduceat(t.joined(np.concatenate([ids[k] for k in kept])) != whole, starts, dtype=np.int64) for t, ids in tokens)
+    return [k for k, n in zip(kept, wrong.tolist(), strict=True) if not n]
+
+
+def _aligned(batches: Iterator[pa.RecordBatch], rules: str, model: bytes) -> Iterator[pa.RecordBatch]:
+    encoder, pieces = Encoder(rules, most=KNOWN), PieceEncoder(model)
+    token_a, token_b = Tokens(byte_level_tokens(encoder.tokenizer.get_vocab())), Tokens(piece_tokens(pieces.model))
+    pieces_b = len(token_b.size)
+    if len(token_a.size) * pieces_b > np.iinfo(np.int32).max:
         raise ValueError("the vocabularies are too large for links of 32 bits")
-    name = [str(k) for k in range(max(len(token_a), len(token_b)))].__getitem__
     for batch in batches:
-        for part in slices(batch, "text"):
-            texts = [x or "" for x in part.column("text").to_pylist()]
-            rows, links = [], []
-            for text, raw, b in zip(texts, encoder.encode([" " + x for x in texts]), pieces.encode(texts), strict=True):
-                ids_a, ids_b = np.frombuffer(raw, np.uint32), np.array(b, np.int64)
-                a, whole = ids_a.tolist(), (" " + text).encode()
-                if not text or any(b"".join(map(t.__getitem__, x)) != whole for t, x in ((token_a, a), (token_b, b))):
-                    rows.append((0, 0, 0, ""))
-                    links.append(np.zeros(0, np.int32))
-                    continue
-                irregular, left, right = align(np.cumsum(size_a[ids_a]).tolist(), np.cumsum(size_b[ids_b]).tolist())
-                rows.append((len(a), len(b), len(a) + len(b) - len(left),
-                             listed(list(map(name, a)), list(map(name, b)), irregular)))
-                links.append((ids_a[left].astype(np.int64) * len(token_b) + ids_b[right]).astype(np.int32))
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in links])]).astype(np.int32)
+        for part in slices(batch, "text", SLICE):
+            texts = [" " + (x or "") for x in part.column("text").to_pylist()]
+            a = [np.frombuffer(x, np.uint32) for x in encoder.encode(texts)]
+            b = pieces.encode([x[1:] for x in texts])
+            kept = _unchanged([x.encode() for x in texts], [(token_a, a), (token_b, b)])
+            counts, groups, links = np.zeros((len(texts), 4), np.int64), [""] * len(texts), np.zeros(0, np.int64)
+            if kept:
+                ids = tuple(np.concatenate([x[k] for k in kept]).astype(np.int64) for x in (a, b))
+                found, pairs = align(*(t.size[x].astype(np.uint8).tobytes() for t, x in zip((token_a, token_b), ids, strict=True)))
+                single = [~_inside(len(x), found[:, k], found[:, k + 1]) for x, k in zip(ids, (0, 2), strict=True)]
+                pairs = np.concatenate([np.stack([np.flatnonzero(x) for x in single], axis=1), pairs])
+                pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+                links = ids[0][pairs[:, 0]] * pieces_b + ids[1][pairs[:, 1]]
+                for x, k in zip(single, (0, 2), strict=True):
+                    x[found[:, k]] = True
+                first = tuple(np.flatnonzero(x) for x in single)
+                written, ends = listed(ids, first)
+                limits = [_bounds([len(x[k]) for k in kept]) for x in (a, b)]
+                last, cut = np.searchsorted(first[0], limits[0]), np.concatenate([[0], ends])
+                counts[kept] = np.stack([np.diff(x) for x in (*limits, last, np.searchsorted(pairs[:, 0], limits[0]))], axis=1)
+                for k, start, end in zip(kept, cut[last[:-1]].tolist(), cut[last[1:]].tolist(), strict=True):
+                    groups[k] = written[start: end - 1].decode()
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), *map(pa.array, zip(*rows, strict=True)),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(links)))],
+                [part.column("doc_id").cast(pa.int64()), *map(pa.array, counts.T[:3]), pa.array(groups),
+                 pa.ListArray.from_arrays(pa.array(_bounds(counts[:, 3]).astype(np.int32)), pa.array(links.astype(np.int32)))],
                 ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
 

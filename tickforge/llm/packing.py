@@ -30,7 +30,8 @@ def packed(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
     and the padding small.  Each task packs its own documents, so nothing is
     shuffled and a repeated task gives the same rows.
 
-    Null and empty texts have one id, the end.  Rows without an id are packed
+    Strings of special tokens in a text get the ids of these tokens.  Null and
+    empty texts have one id, the end.  Rows without an id are packed
     too.  Other columns are ignored.
     """
     with open(tokenizer, encoding="utf-8") as file:
@@ -69,13 +70,17 @@ class Encoder:
     No token reaches over a single space between two other characters, so the
     text between such spaces can be encoded alone.  New words are encoded in
     runs, which costs less, and cut apart where a token begins with a space.
+    With ``special``, the strings of special tokens in a text become these
+    tokens, and texts that hold one are encoded whole.
     """
 
-    def __init__(self, rules: str):
+    def __init__(self, rules: str, special: bool = False, most: int = KNOWN):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(rules), {}
+        self.tokenizer, self.known, self.most = Tokenizer.from_str(rules), {}, most
         self.tokenizer.encode_special_tokens = True
+        self.whole = Tokenizer.from_str(rules) if special else None
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()] if special else []
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[k for token, k in vocabulary.items() if token.startswith("Ġ")]] = True  # a space in byte-level vocabularies
@@ -94,7 +99,7 @@ class Encoder:
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN:
+        if len(self.known) > self.most:
             self.known.clear()
         split = [x.split(" ") for x in texts]
         fresh = list(set().union(*(x[1:] for x in split)) - self.known.keys())
@@ -104,6 +109,9 @@ class Encoder:
         heads = self._encoded([x[0] for x in split])
         out = []
         for text, words, head in zip(texts, split, heads, strict=True):
+            if any(x in text for x in self.special):
+                out.append(np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32).tobytes())
+                continue
             try:
                 if words[0] and words[0][-1].isspace():
                     raise TypeError
@@ -114,7 +122,7 @@ class Encoder:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], rules: str, window: int) -> Iterator[pa.RecordBatch]:
-    encoder, levels = Encoder(rules), Levels(window)
+    encoder, levels = Encoder(rules, special=True), Levels(window)
     first = TaskContext.get().partitionId() << 33
     for batch in batches:
         for part in slices(batch, "text"):
