@@ -243,12 +243,13 @@ def with_pair_counts(found: DataFrame, pieces: int, most: int = MOST_PAIRS) -> D
 def _counted(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.RecordBatch]:
     pair, count, best = table.value
     for batch in batches:
-        links = batch.column("links")
-        bounds = np.asarray(links.offsets) - links.offsets[0].as_py()
-        flat, back = np.unique(links.flatten().to_numpy(), return_inverse=True)
-        at = np.minimum(np.searchsorted(pair, flat), max(len(pair) - 1, 0))
-        known = pair[at] == flat if len(pair) else np.zeros(len(flat), bool)
-        gains = [np.where(known, x[at], 0)[back] if len(pair) else np.zeros(len(back), np.int64) for x in (best, count)]
-        sums = [np.diff(np.concatenate([[0], np.cumsum(x.astype(np.int64))])[bounds]) for x in gains]
-        yield pa.RecordBatch.from_arrays([batch.column("_row"), *map(pa.array, (np.diff(bounds).astype(np.int64), *sums))],
-                                         ["_row", "n_links", "n_best", "count_sum"])
+        ends = np.asarray(batch.column("links").offsets).astype(np.int64)
+        cuts = np.flatnonzero(np.diff((ends - ends[0]) // SLICE)) + 1
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            part = batch.slice(start, end - start)
+            links, bounds = part.column("links").flatten().to_numpy(), ends[start: end + 1] - ends[start]
+            at = np.minimum(np.searchsorted(pair, links), len(pair) - 1) if len(pair) else links
+            known = pair[at] == links if len(pair) else np.zeros(len(links), bool)
+            sums = [np.diff(_bounds(np.where(known, x[at], 0) if len(pair) else known)[bounds]) for x in (best, count)]
+            yield pa.RecordBatch.from_arrays([part.column("_row"), *map(pa.array, (np.diff(bounds), *sums))],
+                                             ["_row", "n_links", "n_best", "count_sum"])
