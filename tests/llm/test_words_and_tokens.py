@@ -108,7 +108,7 @@ def test_alignment_matches_every_byte(spark, files):
     best = defaultdict(int)
     for (_, b), n in count.items():
         best[b] = max(best[b], n)
-    for most in (4_000_000, 40):  # all counts at once, and in several tables
+    for most in (1_000_000, 40):  # all counts at once, and in several tables
         got = {r.doc_id: r for r in alignment.with_pair_counts(found, len(tables[1]), most).collect()}
         for k, (groups, pairs) in enumerate(wanted):
             assert got[k].groups == groups

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -14,8 +15,8 @@ from tickforge.llm.packing import Encoder
 from tickforge.llm.shingles import slices
 from tickforge.llm.store import fresh_path, saved
 
-MOST_PAIRS = 4_000_000
-KNOWN = 200_000
+MOST_PAIRS = 1_000_000
+KNOWN = 400_000
 SLICE = 500_000
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>"
 
@@ -53,7 +54,7 @@ class PieceEncoder:
         if len(self.known) > self.most:
             self.known.clear()
         fresh = list(set().union(*split) - self.known.keys() - {""})
-        self.known.update((w, np.array(x, np.uint32).tobytes())
+        self.known.update((w, array("I", x).tobytes())
                           for w, x in zip(fresh, self.model.encode(fresh, num_threads=1), strict=True))
         return [np.array(self.model.encode(text), np.uint32) if "" in words else
                 np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
@@ -110,24 +111,24 @@ def _inside(n: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
-def listed(ids: tuple[np.ndarray, np.ndarray], first: tuple[np.ndarray, np.ndarray]) -> tuple[bytes, np.ndarray]:
+def numerals(n: int) -> np.ndarray:
+    """The numbers below ``n`` in decimal, one row of characters each, zeros after the last digit and in a spare column."""
+    width = len(str(n - 1)) + 1
+    return np.frombuffer("".join(str(k).ljust(width, "\0") for k in range(n)).encode(), np.uint8).reshape(n, width)
+
+
+def listed(ids: tuple[np.ndarray, np.ndarray], first: tuple[np.ndarray, np.ndarray], numeral: np.ndarray) -> tuple[bytes, np.ndarray]:
     """All groups as ``a1,a2|b1;a3|b2;`` and where each group ends in that; ``first`` has the places where groups begin."""
-    digits = max(len(str(int(x.max(initial=0)))) for x in ids)
-    values = np.concatenate(ids)
-    number = [np.cumsum(np.bincount(f, minlength=len(x))) - 1 for x, f in zip(ids, first, strict=True)]
     after = [np.append(f[1:], len(x)) for x, f in zip(ids, first, strict=True)]
-    place = np.concatenate([np.arange(len(ids[0])) + first[1][number[0]], np.arange(len(ids[1])) + after[0][number[1]]])
-    text = np.zeros((len(values), digits + 1), np.uint8)
-    text[:, -1] = ord(",")
-    text[after[0] - 1, -1] = ord("|")
-    text[len(ids[0]) + after[1] - 1, -1] = ord(";")
-    for k in range(digits):
-        power = 10 ** (digits - 1 - k)
-        text[:, k] = np.where((values >= power) | (power == 1), ord("0") + values // power % 10, 0)
-    ordered = np.empty_like(text)
-    ordered[place] = text
-    sizes = np.cumsum(np.count_nonzero(ordered, axis=1))
-    return ordered[ordered > 0].tobytes(), sizes[after[0] + after[1] - 1]
+    text = np.empty((len(ids[0]) + len(ids[1]), numeral.shape[1]), np.uint8)
+    for x, before, own, mark in ((ids[0], first[1], after[0] - first[0], "|"), (ids[1], after[0], after[1] - first[1], ";")):
+        place = np.arange(len(x)) + np.repeat(before, own)
+        text[place] = numeral[x]
+        text[place, -1] = ord(",")
+        text[place[np.cumsum(own) - 1], -1] = ord(mark)
+    shown = text > 0
+    sizes = np.cumsum(np.count_nonzero(shown, axis=1))
+    return text[shown].tobytes(), sizes[after[0] + after[1] - 1]
 
 
 def aligned(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
@@ -184,6 +185,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], rules: str, model: bytes) -> Ite
     pieces_b = len(token_b.size)
     if len(token_a.size) * pieces_b > np.iinfo(np.int32).max:
         raise ValueError("the vocabularies are too large for links of 32 bits")
+    numeral = numerals(max(len(token_a.size), pieces_b))
     for batch in batches:
         for part in slices(batch, "text", SLICE):
             texts = [" " + (x or "") for x in part.column("text").to_pylist()]
@@ -201,7 +203,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], rules: str, model: bytes) -> Ite
                 for x, k in zip(single, (0, 2), strict=True):
                     x[found[:, k]] = True
                 first = tuple(np.flatnonzero(x) for x in single)
-                written, ends = listed(ids, first)
+                written, ends = listed(ids, first, numeral)
                 limits = [_bounds([len(x[k]) for k in kept]) for x in (a, b)]
                 last, cut = np.searchsorted(first[0], limits[0]), np.concatenate([[0], ends])
                 counts[kept] = np.stack([np.diff(x) for x in (*limits, last, np.searchsorted(pairs[:, 0], limits[0]))], axis=1)
@@ -219,37 +221,20 @@ def with_pair_counts(found: DataFrame, pieces: int, most: int = MOST_PAIRS) -> D
     ``found`` has ``links`` as from :func:`aligned`; ``pieces`` is the size of B.
     The count of a link is how often it occurs in all rows.  ``count_sum`` adds
     up the counts of a row's links, and ``n_best`` counts those that no other
-    token of A beats for their token of B.  Counts reach the tasks in tables of
-    at most about ``most`` pairs, one pass over the links for each.
+    token of A beats for their token of B.  Counts are broadcast in tables of
+    about ``most`` pairs at most, one pass over the links for each.
     """
     spark = found.sparkSession
     path = fresh_path(spark, "links")
     found.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    pairs = rows.select(F.explode("links").alias("pair")).groupBy("pair").count()
-    pairs = saved(pairs.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy(F.col("pair") % pieces))))
+    links = rows.select("_row", F.explode("links").alias("pair"))
+    pairs = links.groupBy("pair").count()
+    best = F.col("count") == F.max("count").over(Window.partitionBy(F.col("pair") % pieces))
+    pairs = saved(pairs.withColumn("best", best.cast("long")))
     passes = max(1, -(-pairs.count() // most))
-    sums = []
-    for k in range(passes):
-        table = pairs.where(F.pmod(F.xxhash64("pair"), F.lit(passes)) == k).orderBy("pair").toArrow()
-        shared = spark.sparkContext.broadcast([table.column(x).to_numpy() for x in ("pair", "count", "best")])
-        sums.append(rows.select("_row", "links").mapInArrow(
-            partial(_counted, table=shared), "_row long, n_links long, n_best long, count_sum long"))
-    total = reduce(DataFrame.union, sums).groupBy("_row").agg(
-        F.max("n_links").alias("n_links"), F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return rows.drop("links").join(total, "_row").drop("_row")
-
-
-def _counted(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.RecordBatch]:
-    pair, count, best = table.value
-    for batch in batches:
-        ends = np.asarray(batch.column("links").offsets).astype(np.int64)
-        cuts = np.flatnonzero(np.diff((ends - ends[0]) // SLICE)) + 1
-        for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
-            part = batch.slice(start, end - start)
-            links, bounds = part.column("links").flatten().to_numpy(), ends[start: end + 1] - ends[start]
-            at = np.minimum(np.searchsorted(pair, links), len(pair) - 1) if len(pair) else links
-            known = pair[at] == links if len(pair) else np.zeros(len(links), bool)
-            sums = [np.diff(_bounds(np.where(known, x[at], 0) if len(pair) else known)[bounds]) for x in (best, count)]
-            yield pa.RecordBatch.from_arrays([part.column("_row"), *map(pa.array, (np.diff(bounds), *sums))],
-                                             ["_row", "n_links", "n_best", "count_sum"])
+    tables = [pairs.where(F.pmod(F.xxhash64("pair"), F.lit(passes)) == k) for k in range(passes)]
+    total = reduce(DataFrame.union, [links.join(F.broadcast(x), "pair") for x in tables]).groupBy("_row").agg(
+        F.sum("best").alias("n_best"), F.sum("count").alias("count_sum"))
+    return rows.withColumn("n_links", F.size("links").cast("long")).drop("links").join(total, "_row", "left").drop(
+        "_row").fillna(0, ["n_best", "count_sum"])
