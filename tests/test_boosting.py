@@ -1,77 +1,111 @@
-"""Boosted trees: node-table evaluation agrees with MLlib, iteration choice, planted signal."""
+"""Boosted trees: patience, one task against several, penalties, classes, storage, importance."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from tickforge.ml.boosting import (BoostSettings, assemble, best_iteration, fit_boosted, gain_importance,
-                                   predict_prefix, validation_curve)
-
-
-def _planted(spark, n=600, seed=3):
-    # Made-up rows: the label depends on f0 only; f2 has NaN on some rows, which
-    # MLlib accepts when predicting but not when fitting.
-    rng = np.random.default_rng(seed)
-    x = rng.normal(size=(n, 3))
-    y = 2.0 * np.sign(x[:, 0]) + 0.3 * x[:, 0] + rng.normal(scale=0.2, size=n)
-    x[rng.random(n) < 0.05, 2] = np.nan
-    pdf = pd.DataFrame({"row": np.arange(n), "f0": x[:, 0], "f1": x[:, 1], "f2": x[:, 2], "label": y})
-    return spark.createDataFrame(pdf).repartition(4)
-
-
-SETTINGS = BoostSettings(rate=0.1, max_depth=3, rounds=25, min_leaf_rows=5, feature_fraction=1.0,
-                         row_fraction=1.0, stop_metric="rmse", patience=5)
-
-
-def test_node_table_evaluation_matches_mllib(spark):
-    df = _planted(spark)
-    feats = ["f0", "f1", "f2"]
-    train = df.where(~F.isnan("f2"))
-    res = fit_boosted(train, feats, SETTINGS, valid=train)
-    n = len(res.model.trees)
-    mllib = (res.model.copy().setFeaturesCol("_features").setPredictionCol("p")
-             .transform(assemble(df, feats)).select("row", "p"))
-    ours = predict_prefix(res.model, feats, df, n - 1, "q", res.arrays).select("row", "q")
-    last = res.arrays.prefix(n)
-    # Full ensemble minus the last weighted tree equals the (n-1)-tree prefix.
-    pdf = mllib.join(ours, "row").toPandas().sort_values("row")
-    x = df.orderBy("row").select(*feats).toPandas().to_numpy()
-    last_tree = last.contributions(x)[:, -1]
-    assert np.allclose(pdf["p"].to_numpy() - last_tree, pdf["q"].to_numpy(), rtol=1e-12, atol=1e-12)
-    full = last.contributions(x).sum(axis=1)
-    assert np.allclose(full, pdf["p"].to_numpy(), rtol=1e-12, atol=1e-12)
-
-
-def test_validation_curve_matches_recomputed_rmse(spark):
-    df = _planted(spark).where(~F.isnan("f2"))
-    feats = ["f0", "f1", "f2"]
-    res = fit_boosted(df, feats, SETTINGS)
-    curve = validation_curve(res.model, df, feats, "label", "rmse")
-    assert [it for it, _ in curve] == list(range(1, len(res.model.trees) + 1))
-    pred = (res.model.copy().setFeaturesCol("_features").setPredictionCol("p")
-            .transform(assemble(df, feats)).agg(F.sqrt(F.avg((F.col("p") - F.col("label")) ** 2))).first()[0])
-    assert math.isclose(curve[-1][1], pred, rel_tol=1e-9)
-    assert curve[-1][1] < curve[0][1]
-
-
-def test_planted_signal_beats_mean_and_ranks_first(spark):
-    df = _planted(spark).where(~F.isnan("f2"))
-    feats = ["f0", "f1", "f2"]
-    res = fit_boosted(df, feats, SETTINGS, valid=df)
-    pdf = res.predict(df, "p").select("label", "p").toPandas()
-    rmse = math.sqrt(((pdf["label"] - pdf["p"]) ** 2).mean())
-    assert rmse < 0.5 * pdf["label"].std()
-    imp = dict(gain_importance(res))
-    assert max(imp, key=imp.get) == "f0"
-
-
-def test_best_iteration_patience():
-    curve = [(1, 3.0), (2, 2.0), (3, 2.5), (4, 2.4), (5, 1.9), (6, 2.0)]
-    assert best_iteration(curve, "rmse", 2) == 2
-    assert best_iteration(curve, "rmse", 3) == 5
-    pear = [(1, 0.1), (2, None), (3, 0.3), (4, 0.2)]
-    assert best_iteration(pear, "pearson", 10) == 3
+from tickforge.ml.boosting import BoostResult, BoostSettings, fit_boosted, gain_importance
+
+FEATURES = ["f0", "f1", "f2"]
+SETTINGS = BoostSettings(rate=0.1, max_depth=3, rounds=400, min_leaf_rows=5, feature_fraction=1.0,
+                         row_fraction=1.0, l2=1.0, stop_metric="rmse", patience=10)
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    # Made-up rows: the label depends on f0 only; f2 is missing or infinite on some rows.
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 3))
+    y = 2.0 * np.sign(x[:, 0]) + 0.3 * x[:, 0] + rng.normal(scale=0.5, size=900)
+    x[rng.random(900) < 0.05, 2] = np.nan
+    x[rng.random(900) < 0.05, 2] = np.inf
+    rows = pd.DataFrame({"row": np.arange(900), "f0": x[:, 0], "f1": x[:, 1], "f2": x[:, 2], "label": y})
+    df = spark.createDataFrame(rows).repartition(4).persist()
+    return df.where("row < 600"), df.where("row >= 600")
+
+
+@pytest.fixture(scope="module")
+def fitted(planted):
+    return fit_boosted(planted[0], FEATURES, SETTINGS, valid=planted[1])
+
+
+def rmse(model: BoostResult, df) -> float:
+    return math.sqrt(model.predict(df, "p").agg(F.avg((F.col("p") - F.col("label")) ** 2)).first()[0])
+
+
+def test_a_fit_ends_by_patience_and_keeps_the_best_iteration(planted, fitted):
+    assert len(fitted.curve) == fitted.best_iteration + SETTINGS.patience < SETTINGS.rounds
+    assert fitted.curve[fitted.best_iteration - 1] == max(fitted.curve)
+    assert math.isclose(rmse(fitted, planted[1]), -max(fitted.curve), rel_tol=1e-9)
+    assert rmse(fitted, planted[1]) < 0.6 < planted[1].agg(F.stddev("label")).first()[0] / 2
+
+
+def test_several_tasks_fit_the_same_trees_as_one(planted):
+    short = replace(SETTINGS, rounds=2, max_depth=2)
+    one, several = (fit_boosted(planted[0], FEATURES, short, valid=planted[1], task_rows=n) for n in (10_000, 300))
+    assert (one.nodes["feature"] == several.nodes["feature"]).all()
+    assert np.allclose(one.nodes["threshold"], several.nodes["threshold"])
+    assert np.allclose(one.nodes["value"], several.nodes["value"]) and np.allclose(one.curve, several.curve)
+
+
+def test_first_split_is_the_best_of_all(planted):
+    model = fit_boosted(planted[0], FEATURES[:2], replace(SETTINGS, rounds=1, leaves=2, max_depth=None, rate=1.0, l1=2.0))
+    rows = planted[0].toPandas()
+    y = rows["label"].to_numpy() - rows["label"].mean()
+
+    def score(part):
+        return max(abs(part.sum()) - 2, 0) ** 2 / (len(part) + 1)
+
+    gains = {(k, v): score(y[low]) + score(y[~low]) - score(y) for k, f in enumerate(FEATURES[:2])
+             for v in np.quantile(rows[f], np.arange(1, 64) / 64, method="inverted_cdf")
+             for low in [rows[f].to_numpy() <= v] if 5 <= low.sum() <= len(y) - 5}
+    (feature, value), gain = max(gains.items(), key=lambda x: x[1])
+    assert (model.nodes["feature"][0, 0], model.nodes["threshold"][0, 0]) == (feature, value)
+    assert math.isclose(model.nodes["gain"][0, 0], gain, rel_tol=1e-9)
+    left = y[rows[FEATURES[feature]].to_numpy() <= value]
+    assert math.isclose(model.nodes["value"][0, 1], np.sign(left.sum()) * (abs(left.sum()) - 2) / (len(left) + 1), rel_tol=1e-9)
+
+
+def test_penalties_change_the_model(planted, fitted):
+    for other in (replace(SETTINGS, l2=50.0), replace(SETTINGS, l1=20.0)):
+        changed = fit_boosted(planted[0], FEATURES, other, valid=planted[1])
+        assert abs(changed.nodes["value"][0]).max() < abs(fitted.nodes["value"][0]).max()
+
+
+def test_importance_is_total_gain(planted, fitted):
+    found = dict(gain_importance(fitted))
+    assert list(found) == FEATURES and max(found, key=found.get) == "f0"
+    flat = [df.withColumn("f1", F.lit(1.0)) for df in planted]
+    assert dict(gain_importance(fit_boosted(flat[0], FEATURES, SETTINGS, valid=flat[1])))["f1"] == 0
+
+
+def test_a_stored_booster_predicts_the_same(spark, planted, fitted, tmp_path):
+    fitted.save(spark, f"{tmp_path}/model")
+    again = BoostResult.load(spark, f"{tmp_path}/model")
+    both = again.predict(fitted.predict(planted[1], "a"), "b")
+    assert both.where("a <> b or a is null or isnan(a)").isEmpty()
+    assert (again.features, again.settings, again.best_iteration) == (FEATURES, SETTINGS, fitted.best_iteration)
+
+
+def test_classes_stop_on_log_loss_and_sum_to_one(planted):
+    kind = F.when(F.col("label") > 2, 1).when(F.col("label") < -2, 2).otherwise(0)
+    train, valid = (df.withColumn("kind", kind).withColumn("w", kind + 1.0) for df in planted)
+    model = fit_boosted(train, FEATURES, replace(SETTINGS, stop_metric="log_loss"), "kind", valid, "w", classes=3)
+    assert len(model.curve) == model.best_iteration + SETTINGS.patience < SETTINGS.rounds
+    shares = model.predict_classes(valid, ["a", "b", "c"]).select("kind", "a", "b", "c").toPandas()
+    p = shares[["a", "b", "c"]].to_numpy()
+    assert np.allclose(p.sum(axis=1), 1, atol=1e-12)
+    loss = -np.log(p[np.arange(len(p)), shares["kind"]]).mean()
+    assert math.isclose(loss, -max(model.curve), rel_tol=1e-9) and loss < 0.8
+
+
+def test_rows_too_few_to_split_give_the_mean(planted):
+    few = planted[0].limit(8)
+    model = fit_boosted(few, FEATURES, replace(SETTINGS, min_leaf_rows=200), valid=planted[1])
+    assert math.isclose(model.predict(few, "p").first()["p"], few.agg(F.avg("label")).first()[0], rel_tol=1e-9)

@@ -1,39 +1,45 @@
-"""Gradient-boosted trees on MLlib with validation-based iteration choice.
-
-MLlib's ``GBTRegressor`` fits the trees (distributed histogram splits).  To
-keep the iteration with the best validation Pearson or RMSE, every tree of the
-fitted ensemble is applied to the validation rows in one plan, the cumulative
-weighted sums give the prediction after each iteration, and one aggregation
-computes the metric per iteration.  The patience rule is applied to that
-curve and the ensemble is cut to the best prefix.
-
-Mapping of the usual booster settings: rate -> ``stepSize``, rounds ->
-``maxIter``, leaves -> ``maxDepth = ceil(log2(leaves))``, rows per leaf ->
-``minInstancesPerNode``, row fraction -> ``subsamplingRate``, feature fraction
--> ``featureSubsetStrategy``.  MLlib has no L1 / L2 leaf penalty; those
-settings are recorded but have no effect.
+"""Gradient-boosted trees that stop when validation rows no longer gain, and that can be stored.
+
+A fit is one barrier stage.  Spark deals the rows to tasks that run together;
+each turns its rows into bin numbers once and keeps them with their margins.
+Per level of a tree the tasks exchange histograms through the barrier and agree
+on the splits, so a fit of thousands of trees needs one job and one read of the
+data.  A lost executor makes Spark run the stage again.
+
+The number of tasks grows with the rows up to ``MOST_TASKS``, beyond which tasks
+hold more rows each (a byte or two per value).  An exchange between several
+tasks takes about a second, which only pays for tables too large for one.
 """
 
 from __future__ import annotations
 
+import base64
+import io
+import json
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import BarrierTaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tickforge.functions.vectors import sum_vectors
+from tickforge.ml.growth import Rows, boost
+
+TASK_ROWS = 250_000
+MOST_TASKS = 64
 
 
 @dataclass
 class BoostSettings:
+    """``rounds`` is a maximum where ``stop_metric`` ('pearson', 'rmse' or 'log_loss') is not 'none'."""
+
     rate: float = 0.01
     leaves: int = 31
     max_depth: int | None = None
@@ -44,265 +50,186 @@ class BoostSettings:
     l1: float = 0.0
     l2: float = 10.0
     seed: int = 42
-    stop_metric: str = "pearson"    # 'pearson', 'rmse' or 'none'
+    stop_metric: str = "pearson"
     patience: int = 200
     max_bins: int = 64
-    extra: dict = field(default_factory=dict)
 
     @property
-    def depth(self) -> int:
-        return self.max_depth or max(1, math.ceil(math.log2(max(self.leaves, 2))))
+    def most_depth(self) -> int:
+        return self.max_depth or self.leaves
+
+    @property
+    def most_leaves(self) -> int:
+        return 2 ** self.max_depth if self.max_depth else self.leaves
 
 
 @dataclass
 class BoostResult:
-    model: GBTRegressionModel
+    """A fitted booster: trees as arrays (trees x nodes), their features, and how the fit went."""
+
     features: list[str]
-    best_iteration: int
-    curve: list[tuple[int, float | None]]
-    trees_used: int
     settings: BoostSettings
-    arrays: "TreeArrays | None" = None
+    start: np.ndarray
+    best_iteration: int
+    curve: list[float]
+    nodes: dict[str, np.ndarray]
 
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
-        return predict_prefix(self.model, self.features, df, self.trees_used, output, self.arrays)
-
-
-def assemble(df: DataFrame, features: Sequence[str], output: str = "_features") -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=output, handleInvalid="keep").transform(df)
-
-
-def _regressor(s: BoostSettings, weight: str | None) -> GBTRegressor:
-    frac = s.feature_fraction
-    strategy = "all" if frac >= 1 else str(frac)
-    est = GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                       maxIter=max(1, s.rounds), stepSize=s.rate, maxDepth=s.depth,
-                       minInstancesPerNode=s.min_leaf_rows, subsamplingRate=min(1.0, s.row_fraction),
-                       featureSubsetStrategy=strategy, seed=s.seed, maxBins=s.max_bins, lossType="squared")
-    if weight:
-        est = est.setWeightCol(weight)
-    return est
+        """Add the prediction of the kept iterations; a missing value goes the way of the largest ones."""
+        return df.withColumn(output, self._margins(df)[0])
+
+    def predict_classes(self, df: DataFrame, outputs: Sequence[str]) -> DataFrame:
+        """Add the probability of each class; they sum to 1."""
+        return df.withColumn("_share", self._margins(df, share=True)).select(
+            *df.columns, *[F.col("_share")[k].alias(name) for k, name in enumerate(outputs)])
+
+    def _margins(self, df: DataFrame, share: bool = False):
+        start, nodes, n = self.start, self.nodes, self.best_iteration * len(self.start)
+
+        @pandas_udf("array<double>")
+        def margins(*columns: pd.Series) -> pd.Series:
+            x = np.column_stack([c.to_numpy(np.float64, na_value=np.nan) for c in columns])
+            out = _evaluated(x, nodes, n, start)
+            if share:
+                out = np.exp(out - out.max(axis=1, keepdims=True))
+                out /= out.sum(axis=1, keepdims=True)
+            return pd.Series(list(out))
+
+        return margins(*[F.col(f).cast("double") for f in self.features])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the booster as a table of one row, which must not exist yet."""
+        about = {"features": self.features, "settings": asdict(self.settings), "best_iteration": self.best_iteration}
+        row = (json.dumps(about), _packed(self.start, self.curve, self.nodes))
+        spark.createDataFrame([row], "about string, trees binary").coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostResult:
+        row = spark.read.parquet(path).first()
+        about = json.loads(row["about"])
+        start, curve, nodes = _unpacked(row["trees"])
+        return cls(about["features"], BoostSettings(**about["settings"]), start, about["best_iteration"], curve, nodes)
+
+
+def _packed(start: np.ndarray, curve: Sequence[float], nodes: dict[str, np.ndarray]) -> bytes:
+    out = io.BytesIO()
+    np.savez_compressed(out, start=start, curve=np.array(curve, float), **nodes)
+    return out.getvalue()
+
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, list[float], dict[str, np.ndarray]]:
+    found = dict(np.load(io.BytesIO(bytes(data))))
+    return found.pop("start"), found.pop("curve").tolist(), found
+
+
+def _evaluated(x: np.ndarray, nodes: dict[str, np.ndarray], trees: int, start: np.ndarray, chunk: int = 2048) -> np.ndarray:
+    """Margins of all rows (rows x classes): the start plus the outputs of the first ``trees`` trees."""
+    feature, threshold, left, right, value = (nodes[k][:trees] for k in ("feature", "threshold", "left", "right", "value"))
+    out, number = np.tile(start, (len(x), 1)), np.arange(trees)
+    for low in range(0, len(x) if trees else 0, chunk):
+        part = x[low: low + chunk]
+        node, row = np.zeros((len(part), trees), np.int64), np.arange(len(part))[:, None]
+        while True:
+            split = feature[number, node]
+            if (split < 0).all():
+                break
+            below = part[row, np.maximum(split, 0)] <= threshold[number, node]
+            node = np.where(split < 0, node, np.where(below, left[number, node], right[number, node]))
+        out[low: low + chunk] += value[number, node].reshape(len(part), -1, len(start)).sum(axis=1)
+    return out
+
+
+def _nodes(trees: list[np.ndarray], edges: list[np.ndarray]) -> dict[str, np.ndarray]:
+    """Trees of different sizes as arrays of one width, with values for thresholds instead of bins."""
+    width = max([1, *map(len, trees)])
+    full = np.zeros((len(trees), width, 6))
+    full[:, :, 0] = -1
+    for k, tree in enumerate(trees):
+        full[k, : len(tree)] = tree
+    feature, cut = full[:, :, 0].astype(np.int64), full[:, :, 1].astype(np.int64)
+    limits = np.full((len(edges), 1 + max(map(len, edges))), np.inf)
+    for k, values in enumerate(edges):
+        limits[k, : len(values)] = values
+    threshold = np.where(feature >= 0, limits[np.maximum(feature, 0), cut], 0.0)
+    return {"feature": feature, "threshold": threshold, "left": full[:, :, 2].astype(np.int64),
+            "right": full[:, :, 3].astype(np.int64), "value": full[:, :, 4], "gain": full[:, :, 5]}
+
+
+def bin_edges(df: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
+    """Up to ``bins - 1`` quantiles of each feature, from one pass; missing values have none."""
+    levels = [k / bins for k in range(1, bins)]
+    found = df.select(*[F.percentile_approx(F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")), levels, 10_000)
+                        .alias(f"_{k}") for k, f in enumerate(features)]).first()
+    return [np.unique(np.array(x or [], float)) for x in found]
+
+
+def _exchanged(own: np.ndarray, context: BarrierTaskContext) -> np.ndarray:
+    """The sum of ``own`` over all tasks, added in the order of the tasks."""
+    said = context.allGather(base64.b64encode(own.astype(np.float64).tobytes()).decode())
+    return sum(np.frombuffer(base64.b64decode(x)) for x in said).reshape(own.shape)
+
+
+def _fitted(batches: Iterator[pa.RecordBatch], edges: list[np.ndarray], classes: int, settings: BoostSettings,
+            tasks: int) -> Iterator[pa.RecordBatch]:
+    parts = []
+    for batch in batches:
+        values = [batch.column(k).to_numpy(zero_copy_only=False).astype(np.float64) for k in range(len(edges))]
+        kind = np.min_scalar_type(settings.max_bins)
+        parts.append((np.column_stack([np.searchsorted(e, x).astype(kind) for e, x in zip(edges, values, strict=True)]),
+                      *[batch.column(k).to_numpy(zero_copy_only=False) for k in ("_y", "_w", "_held_out", "_order")]))
+    if not parts:
+        parts = [(np.zeros((0, len(edges)), np.uint8), *np.zeros((2, 0)), np.zeros(0, bool), np.zeros(0, np.int64))]
+    bins, truth, weight, held_out, order = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.lexsort((truth, order))
+    context = BarrierTaskContext.get()
+    exchange = partial(_exchanged, context=context) if tasks > 1 else (lambda own: own)
+    rows = Rows(bins[order], truth[order], weight[order], held_out[order])
+    width = 1 + max(map(len, edges))
+    start, trees, best, curve = boost(rows, width, classes, settings, exchange, context.partitionId())
+    if context.partitionId() == 0:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([best]), pa.array([_packed(start, curve, _nodes(trees, edges))], pa.binary())], ["best", "trees"])
 
 
-@dataclass
-class TreeArrays:
-    """A fitted tree ensemble as padded NumPy arrays, one row per tree.
+def fit_boosted(train: DataFrame, features: Sequence[str], settings: BoostSettings | None = None,
+                label: str = "label", valid: DataFrame | None = None, weight: str | None = None,
+                classes: int = 1, task_rows: int = TASK_ROWS) -> BoostResult:
+    """Fit on ``train`` and keep the iteration that is best on ``valid``.
 
-    ``feature`` is -1 on leaves; a row goes left when its value is ``<=
-    threshold`` (NaN goes right), as in MLlib.  The arrays are the size of
-    the model (trees x nodes), never of the data.
+    Squared loss, or with ``classes`` above 1 the log loss of class numbers from
+    0.  Without ``valid`` or a stop metric, all rounds are fitted and kept.
+    Labels must be finite; features may be missing or infinite.
     """
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
-    weights: np.ndarray
-    depth: int
+    s, features = settings or BoostSettings(), list(features)
+    if valid is None and s.stop_metric != "none":
+        s = BoostSettings(**{**asdict(s), "stop_metric": "none"})
 
-    @property
-    def size(self) -> int:
-        return int(self.weights.shape[0])
-
-    def prefix(self, n: int) -> "TreeArrays":
-        return TreeArrays(self.feature[:n], self.threshold[:n], self.left[:n], self.right[:n],
-                          self.value[:n], self.weights[:n], self.depth)
-
-    def evaluator(self, chunk_rows: int = 2048):
-        """A function ``x -> (rows, trees)`` of weighted tree outputs.
-
-        It closes over plain NumPy arrays only, so it ships to Python workers
-        by value.
-        """
-        feature, threshold, left, right = self.feature, self.threshold, self.left, self.right
-        value, weights, depth, size = self.value, self.weights, self.depth, self.size
-
-        def contributions(x: np.ndarray) -> np.ndarray:
-            out = np.empty((x.shape[0], size))
-            trees = np.arange(size)[None, :]
-            for lo in range(0, x.shape[0], chunk_rows):
-                xs = x[lo:lo + chunk_rows]
-                rows = np.arange(xs.shape[0])[:, None]
-                node = np.zeros((xs.shape[0], size), dtype=np.int64)
-                for _ in range(depth):
-                    f = feature[trees, node]
-                    inner = f >= 0
-                    v = xs[rows, np.where(inner, f, 0)]
-                    nxt = np.where(v <= threshold[trees, node], left[trees, node], right[trees, node])
-                    node = np.where(inner, nxt, node)
-                out[lo:lo + chunk_rows] = value[trees, node] * weights[None, :]
-            return out
-        return contributions
-
-    def contributions(self, x: np.ndarray) -> np.ndarray:
-        return self.evaluator()(x)
-
-
-def tree_arrays(model, spark, path: str) -> TreeArrays:
-    """Save ``model`` with Spark ML persistence under ``path`` and read its node
-    table back as :class:`TreeArrays`."""
-    model.write().overwrite().save(path)
-    nodes = (spark.read.parquet(f"{path}/data")
-             .select("treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("value"),
-                     F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
-                     F.col("nodeData.split.featureIndex").alias("feature"),
-                     F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
-                     F.col("nodeData.split.numCategories").alias("categories"))
-             .toPandas())
-    if (nodes["categories"] > 0).any():
-        raise ValueError("categorical splits are not supported")
-    trees = len(model.trees)
-    width = int(nodes["id"].max()) + 1
-    feature = np.full((trees, width), -1, dtype=np.int64)
-    threshold = np.zeros((trees, width))
-    left = np.zeros((trees, width), dtype=np.int64)
-    right = np.zeros((trees, width), dtype=np.int64)
-    value = np.zeros((trees, width))
-    t, i = nodes["treeID"].to_numpy(), nodes["id"].to_numpy()
-    inner = nodes["left"].to_numpy() >= 0
-    feature[t[inner], i[inner]] = nodes["feature"].to_numpy()[inner]
-    threshold[t[inner], i[inner]] = nodes["threshold"].to_numpy()[inner]
-    left[t[inner], i[inner]] = nodes["left"].to_numpy()[inner]
-    right[t[inner], i[inner]] = nodes["right"].to_numpy()[inner]
-    value[t, i] = nodes["value"].to_numpy()
-    depth = max([tr.depth for tr in model.trees] + [0])
-    return TreeArrays(feature, threshold, left, right, value, np.asarray(model.treeWeights, dtype=float), depth)
-
-
-def _model_arrays(model, spark) -> TreeArrays:
-    from tickforge.sources.storage import work_dir
-    return tree_arrays(model, spark, work_dir(spark, None, "trees"))
-
-
-def predict_prefix(model, features: Sequence[str], df: DataFrame, n: int, output: str = "prediction",
-                   arrays: TreeArrays | None = None) -> DataFrame:
-    """Prediction of the first ``n`` trees.
-
-    The whole ensemble is applied by MLlib; a shorter prefix is evaluated per
-    Arrow batch with NumPy from the model's node table.
-    """
-    if n >= len(model.trees):
-        data = assemble(df, features)
-        return model.copy().setFeaturesCol("_features").setPredictionCol(output).transform(data).drop("_features")
-    contributions = (arrays or _model_arrays(model, df.sparkSession)).prefix(n).evaluator()
-
-    @pandas_udf("double")
-    def ensemble_prefix(*cols: pd.Series) -> pd.Series:
-        if not len(cols[0]):
-            return pd.Series(np.zeros(0))
-        x = np.column_stack([c.to_numpy(dtype=np.float64, na_value=np.nan) for c in cols])
-        return pd.Series(contributions(x).sum(axis=1))
-
-    return df.withColumn(output, ensemble_prefix(*[F.col(f).cast("double") for f in features]))
-
-
-def _curve_moments_fn(ta: TreeArrays, features: list[str]):
-    n = ta.size
-    contributions = ta.evaluator()
-
-    def run(batches):
-        acc = np.zeros((n, 8))
-        seen = False
-        for pdf in batches:
-            y = pdf["_y"].to_numpy(dtype=np.float64)
-            x = pdf[features].to_numpy(dtype=np.float64, na_value=np.nan)
-            cum = np.cumsum(contributions(x), axis=1)        # prediction after each iteration
-            ok = np.isfinite(cum) & np.isfinite(y)[:, None]
-            yy = np.where(ok, y[:, None], 0.0)
-            pp = np.where(ok, cum, 0.0)
-            err = np.where(np.isnan(cum - y[:, None]), np.nan, (cum - y[:, None]) ** 2)
-            acc[:, 0] += ok.sum(axis=0)
-            acc[:, 1] += yy.sum(axis=0)
-            acc[:, 2] += pp.sum(axis=0)
-            acc[:, 3] += (yy * yy).sum(axis=0)
-            acc[:, 4] += (pp * pp).sum(axis=0)
-            acc[:, 5] += (yy * pp).sum(axis=0)
-            acc[:, 6] += err.sum(axis=0)
-            acc[:, 7] += len(y)
-            seen = True
-        if seen:
-            yield pd.DataFrame({"i": np.arange(n, dtype=np.int64), "v": list(acc)})
-    return run
-
-
-def validation_curve(model, valid: DataFrame, features: Sequence[str], label: str,
-                     metric: str, arrays: TreeArrays | None = None) -> list[tuple[int, float | None]]:
-    """Metric of the prediction after each iteration.
-
-    One pass over the validation rows: per Arrow batch NumPy applies every
-    tree, turns the weighted outputs into cumulative predictions and
-    accumulates Pearson and squared-error moments per iteration, which Spark
-    sums across partitions.  The plan does not grow with the number of trees.
-    """
-    feats = list(features)
-    ta = arrays or _model_arrays(model, valid.sparkSession)
-    narrow = valid.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("double").alias("_y"))
-    parts = narrow.mapInPandas(_curve_moments_fn(ta, feats), "i long, v array<double>")
-    sums = sum_vectors(parts)
-    curve = []
-    for i in range(ta.size):
-        cnt, sy, sp, syy, spp, syp, sq, total = sums.get(i, [0.0] * 8)
-        if metric == "pearson":
-            cov = cnt * syp - sy * sp
-            vy = cnt * syy - sy * sy
-            vp = cnt * spp - sp * sp
-            val = cov / math.sqrt(vy * vp) if cnt >= 2 and vy > 0 and vp > 0 else None
-        else:
-            val = math.sqrt(sq / total) if total else None
-        curve.append((i + 1, val))
-    return curve
-
-
-def best_iteration(curve: list[tuple[int, float | None]], metric: str, patience: int) -> int:
-    """First best iteration under the patience rule (stop after ``patience``
-    iterations without improvement)."""
-    best_it, best_val = 0, None
-    for it, val in curve:
-        if val is None or (isinstance(val, float) and math.isnan(val)):
-            if best_it and it - best_it >= patience:
-                break
-            continue
-        better = best_val is None or (val > best_val if metric == "pearson" else val < best_val)
-        if better:
-            best_it, best_val = it, val
-        elif it - best_it >= patience:
-            break
-    return best_it or (curve[-1][0] if curve else 0)
+    def narrow(df: DataFrame, held_out: bool) -> DataFrame:
+        own = F.col(weight).cast("double") if weight and not held_out else F.lit(1.0)
+        return df.select(*[F.col(f).cast("double").alias(f"_{k}") for k, f in enumerate(features)],
+                         F.col(label).cast("double").alias("_y"), own.alias("_w"), F.lit(held_out).alias("_held_out"))
 
+    rows = narrow(train, False)
+    edges = bin_edges(rows, [f"_{k}" for k in range(len(features))], s.max_bins)
+    if valid is not None and s.stop_metric != "none":
+        rows = rows.unionByName(narrow(valid, True))
+    rows = rows.withColumn("_order", F.xxhash64(*rows.columns))
+    tasks = min(MOST_TASKS, max(1, math.ceil(rows.count() / task_rows)))
+    found = rows.repartition(tasks, "_order").mapInArrow(
+        partial(_fitted, edges=edges, classes=classes, settings=s, tasks=tasks), "best long, trees binary", barrier=True).collect()[0]
+    start, curve, nodes = _unpacked(found["trees"])
+    return BoostResult(features, s, start, found["best"], curve, nodes)
 
-def fit_boosted(train: DataFrame, features: Sequence[str], settings: BoostSettings | None = None,
-                label: str = "label", valid: DataFrame | None = None, weight: str | None = None) -> BoostResult:
-    """Fit on ``train``; with ``valid`` choose the best iteration by the stop metric."""
-    s = settings or BoostSettings()
-    cols = [*features, F.col(label).cast("double").alias("_label")] + ([F.col(weight).cast("double").alias(weight)]
-                                                                        if weight else [])
-    data = assemble(train.select(*cols), features)
-    model = _regressor(s, weight).fit(data)
-    n = len(model.trees)
-    curve: list = []
-    best = n
-    arrays = None
-    if valid is not None and s.stop_metric in ("pearson", "rmse"):
-        arrays = _model_arrays(model, train.sparkSession)
-        curve = validation_curve(model, valid, features, label, s.stop_metric, arrays)
-        best = best_iteration(curve, s.stop_metric, s.patience)
-    return BoostResult(model, list(features), best, curve, best, s, arrays)
-
-
-def fit_binary_classifier(train: DataFrame, features: Sequence[str], label: str, weight: str | None,
-                          settings: BoostSettings):
-    est = GBTClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                        maxIter=max(1, settings.rounds), stepSize=settings.rate, maxDepth=settings.depth,
-                        minInstancesPerNode=settings.min_leaf_rows, seed=settings.seed,
-                        maxBins=settings.max_bins)
-    est = est.setProbabilityCol("_prob").setRawPredictionCol("_raw")
-    if weight:
-        est = est.setWeightCol(weight)
-    cols = [*features, F.col(label).cast("double").alias("_label")] + ([F.col(weight)] if weight else [])
-    return est.fit(assemble(train.select(*cols), features))
+
+def at_once(jobs: Sequence, most: int = 8) -> list:
+    """Results of independent fits, given as functions without arguments, of which ``most`` run at a time."""
+    with ThreadPoolExecutor(most) as pool:
+        return list(pool.map(lambda job: job(), jobs))
 
 
 def gain_importance(result: BoostResult) -> list[tuple[str, float]]:
-    """Split-gain importance per feature (MLlib normalises it to sum to 1)."""
-    imp = result.model.featureImportances.toArray()
-    return [(f, float(imp[i])) for i, f in enumerate(result.features)]
+    """Total gain of the splits on each feature over the kept iterations; 0 for unused features."""
+    n = result.best_iteration * len(result.start)
+    feature, gain = result.nodes["feature"][:n].ravel(), result.nodes["gain"][:n].ravel()
+    total = np.bincount(feature[feature >= 0], gain[feature >= 0], len(result.features))
+    return list(zip(result.features, total.tolist(), strict=True))

@@ -2,23 +2,24 @@
 cross-validation, tail detection and two-stage tail correction.
 
 Fitting runs on Spark: linear models from distributed sufficient statistics,
-boosted trees on MLlib.  Boosting jobs take ``rounds``; registered jobs use
-:data:`ROUND_BUDGET` rounds because MLlib trains one tree per distributed
-pass (pass ``rounds=3000`` for the full schedule).
+boosted trees in barrier stages that stop by patience.  Bars with a missing or
+non-finite feature are left out of fitting and early stopping; boosters still
+score them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.functions.numeric import is_finite
 from tickforge.functions.quantiles import quantile_values
-from tickforge.ml.boosting import BoostSettings, assemble, fit_binary_classifier, fit_boosted
+from tickforge.ml.boosting import BoostResult, BoostSettings, at_once, fit_boosted
 from tickforge.ml.linear import LinearModel, fit_ridge
 from tickforge.operators import ensemble, metrics, quality, splits, weights
 from tickforge.operators.features import MARKET_FEATURE_NAMES, market_features
@@ -28,7 +29,6 @@ from tickforge.sources.series import bar_series
 from tickforge.sources.submission import attach_to_template
 from tickforge.sources.tables import MARKET_FIELDS, read_table
 
-ROUND_BUDGET = 20
 X48 = [f"X{i}" for i in range(1, 49)]
 FULL_FEATURES = X48 + list(MARKET_FIELDS) + MARKET_FEATURE_NAMES
 RIDGE_FEATURES = [f"X{i}" for i in range(1, 10)]
@@ -38,44 +38,46 @@ MAIN = BoostSettings(rate=0.01, leaves=31, rounds=3000, min_leaf_rows=200, featu
 DEPTH6 = BoostSettings(rate=0.01, max_depth=6, rounds=3000, min_leaf_rows=500, feature_fraction=0.7,
                        row_fraction=1.0, l2=50.0, seed=42, stop_metric="rmse", patience=200)
 ROWS90 = replace(DEPTH6, row_fraction=0.9)
-DETECTOR = BoostSettings(rate=0.03, leaves=31, rounds=1500, min_leaf_rows=300, stop_metric="none", patience=100)
+DETECTOR = BoostSettings(rate=0.03, leaves=31, rounds=1500, min_leaf_rows=300, stop_metric="log_loss", patience=100)
 EXPERT = BoostSettings(rate=0.02, leaves=31, rounds=3000, min_leaf_rows=80, stop_metric="rmse", patience=200)
 CALENDAR_GBT = BoostSettings(rate=0.03, max_depth=3, rounds=5000, min_leaf_rows=1000, feature_fraction=0.7,
                              row_fraction=0.7, stop_metric="rmse", patience=200)
 
 
 def budget(s: BoostSettings, rounds: int | None) -> BoostSettings:
-    return replace(s, rounds=rounds or ROUND_BUDGET)
+    """``s`` with another maximum of rounds, if one is given."""
+    return replace(s, rounds=rounds) if rounds else s
 
 
-def prepared_series(bars: DataFrame, features: Sequence[str], on_bad: str = "fail",
-                    side: dict | None = None) -> DataFrame:
-    """Distinct bars in series order with market features, gated on finiteness.
-
-    ``on_bad='fail'`` raises when a listed feature or the label is not finite;
-    ``'quarantine'`` sets those bars aside (counted in ``side``).  Positions
-    are those of the full series, so splits do not depend on quarantine.
-    """
+def tagged_series(bars: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Distinct bars in series order with market features; ``_ok`` tells whether label and features are finite."""
     feats = list(features)
-    raw = [f for f in feats if f in bars.columns and f not in MARKET_FIELDS]
     missing = [f for f in feats if f not in bars.columns and f not in MARKET_FEATURE_NAMES]
     if not feats:
         raise ValueError("the feature list is empty")
     if missing:
         raise ValueError(f"features not in the table: {', '.join(missing)}")
+    raw = [f for f in feats if f in bars.columns and f not in MARKET_FIELDS]
     s = market_features(bar_series(bars, [*dict.fromkeys([*raw, *MARKET_FIELDS, "label"])]))
-    ok = F.lit(True)
-    for c in [*feats, "label"]:
-        ok = ok & is_finite(F.col(c).cast("float"))
-    tagged = s.withColumn("_ok", ok)
+    return s.withColumn("_ok", reduce(and_, [is_finite(F.col(c).cast("float")) for c in [*feats, "label"]]))
+
+
+def prepared_series(bars: DataFrame, features: Sequence[str], on_bad: str = "fail",
+                    side: dict | None = None) -> DataFrame:
+    """Distinct bars in series order with market features, gated on finiteness.
+
+    ``on_bad='fail'`` raises when a listed feature or the label is not finite;
+    ``'quarantine'`` sets those bars aside (listed in ``side``).  Positions
+    are those of the full series, so splits do not depend on quarantine.
+    """
+    tagged = tagged_series(bars, features)
     if on_bad == "fail":
-        quality.finite_gate(s, [*feats, "label"], strict=True)
+        quality.finite_gate(tagged, [*features, "label"], strict=True)
         return tagged.drop("_ok")
     if on_bad != "quarantine":
         raise ValueError("on_bad must be 'fail' or 'quarantine'")
     if side is not None:
         side["quarantine"] = tagged.where(~F.col("_ok")).select("bar_id", "pos")
-        side["all_bars"] = tagged.drop("_ok")
     return tagged.where("_ok").drop("_ok")
 
 
@@ -116,7 +118,7 @@ def ridge_regression(spark: SparkSession, data_dir: str, features: Sequence[str]
 
 def save_linear(spark: SparkSession, model: LinearModel, path: str) -> None:
     """Store a linear model (coefficients and feature list) as a one-row table."""
-    spark.createDataFrame([(model.to_json(),)], "model string").write.mode("overwrite").json(path)
+    spark.createDataFrame([(model.to_json(),)], "model string").write.json(path)
 
 
 def load_linear(spark: SparkSession, path: str) -> LinearModel:
@@ -131,30 +133,40 @@ def _boosted_holdout(bars: DataFrame, features: Sequence[str], settings: BoostSe
     and of the early-stopping curve but are still scored: trees send NaN and
     infinity down one branch, so their predictions are finite.
     """
-    found: dict = {}
-    s = materialize(prepared_series(bars, features, on_bad, found))
-    if side is not None and "quarantine" in found:
-        side["quarantine"] = found["quarantine"]
-    n = _n(bars)
-    train, valid = holdout(s, n)
-    scored = holdout(found["all_bars"], n)[1] if "all_bars" in found else valid
-    wcol = None
+    s = materialize(tagged_series(bars, features))
+    bad = s.where("not _ok").select("bar_id", "pos")
+    if on_bad == "fail":
+        quality.finite_gate(s, [*features, "label"], strict=True)
+    train, scored = holdout(s, _n(bars))
+    train, wcol = train.where("_ok"), None
     if weight_table is not None:
         train = train.join(weight_table.select("bar_id", F.col("weight").alias("_w")), "bar_id")
         wcol = "_w"
-    res = fit_boosted(train, list(features), settings, valid=valid, weight=wcol)
+    res = fit_boosted(train, list(features), settings, valid=scored.where("_ok"), weight=wcol)
     if side is not None:
+        side["quarantine"] = bad
         side.setdefault("best_iteration", {})[model_name] = res.best_iteration
         side.setdefault("models", {})[model_name] = res
     return _pred_rows(res.predict(scored, "_p"), "_p", model_name)
 
 
+def write_booster(spark: SparkSession, model: BoostResult, predictions: DataFrame, out_dir: str, name: str) -> None:
+    """Store a booster with its feature list, its validation predictions and their metrics in new folders."""
+    model.save(spark, f"{out_dir}/{name}_model")
+    predictions.write.parquet(f"{out_dir}/{name}_predictions")
+    metrics.regression_metrics(predictions).write.parquet(f"{out_dir}/{name}_metrics")
+
+
 def gbt_regression(spark: SparkSession, data_dir: str, features: Sequence[str] = tuple(FULL_FEATURES),
                    rounds: int | None = None, stop_metric: str = "pearson", on_bad: str = "quarantine",
-                   side: dict | None = None) -> DataFrame:
+                   side: dict | None = None, out_dir: str | None = None) -> DataFrame:
     """Squared-loss boosting; keeps the iteration with the best validation metric."""
+    side = side if side is not None else {}
     s = replace(budget(MAIN, rounds), stop_metric=stop_metric)
-    return _boosted_holdout(_bars(spark, data_dir), features, s, "gbt", on_bad, side)
+    out = _boosted_holdout(_bars(spark, data_dir), features, s, "gbt", on_bad, side)
+    if out_dir:
+        write_booster(spark, side["models"]["gbt"], out, out_dir, "gbt")
+    return out
 
 
 def holdout_gbt_train(spark: SparkSession, data_dir: str, features: Sequence[str] = tuple(FULL_FEATURES),
@@ -164,12 +176,7 @@ def holdout_gbt_train(spark: SparkSession, data_dir: str, features: Sequence[str
     side = side if side is not None else {}
     out = _boosted_holdout(_bars(spark, data_dir), features, budget(MAIN, rounds), "gbt_main", on_bad, side)
     if out_dir:
-        res = side["models"]["gbt_main"]
-        res.model.write().overwrite().save(f"{out_dir}/gbt_main_model")
-        spark.createDataFrame([(f,) for f in res.features], "feature string").coalesce(1).write.mode(
-            "overwrite").json(f"{out_dir}/gbt_main_features")
-        out.write.mode("overwrite").parquet(f"{out_dir}/gbt_main_predictions")
-        metrics.regression_metrics(out).write.mode("overwrite").parquet(f"{out_dir}/gbt_main_metrics")
+        write_booster(spark, side["models"]["gbt_main"], out, out_dir, "gbt_main")
     return out
 
 
@@ -177,9 +184,9 @@ def gbt_variants(spark: SparkSession, data_dir: str, features: Sequence[str] = t
                  rounds: int | None = None, side: dict | None = None) -> DataFrame:
     """Depth-6 boosters with and without row sampling on the same split."""
     bars = _bars(spark, data_dir)
-    a = _boosted_holdout(bars, features, budget(DEPTH6, rounds), "gbt_depth6", "quarantine", side)
-    b = _boosted_holdout(bars, features, budget(ROWS90, rounds), "gbt_rows90", "quarantine", side)
-    out = a.unionByName(b)
+    out = DataFrame.unionByName(*at_once([
+        partial(_boosted_holdout, bars, features, budget(preset, rounds), name, "quarantine", side)
+        for name, preset in (("gbt_depth6", DEPTH6), ("gbt_rows90", ROWS90))]))
     if side is not None:
         main = _boosted_holdout(bars, features, budget(MAIN, rounds), "gbt_main", "quarantine", side)
         side["report"] = metrics.regime_error_report(out.unionByName(main), base_model="gbt_main")
@@ -202,16 +209,6 @@ def weighted_gbt(spark: SparkSession, data_dir: str, mode: str = "bucket",
     return out
 
 
-def finite_features(tables: Sequence[DataFrame], features: Sequence[str]) -> list[str]:
-    """The listed features that are finite in every table (after market features)."""
-    keep = list(features)
-    for t in tables:
-        rep = quality.finite_gate(market_features(t), keep)
-        bad = {r["feature"] for r in rep.collect() if r["null_count"] or r["nan_count"] or r["inf_count"]}
-        keep = [f for f in keep if f not in bad]
-    return keep
-
-
 def score_linear(model: LinearModel, score: DataFrame) -> DataFrame:
     """Market features, strict finite gate on the model's features, prediction."""
     prepared = market_features(score)
@@ -234,45 +231,55 @@ def batch_score(spark: SparkSession, data_dir: str, features: Sequence[str] = tu
     return score_linear(model, read_table(spark, data_dir, "score_bars"))
 
 
-def batch_scoring_submission(spark: SparkSession, data_dir: str, rounds: int | None = None,
-                             side: dict | None = None, out_dir: str | None = None) -> DataFrame:
-    """Score every scoring row with the holdout booster and order by the template.
+def score_boosted(model: BoostResult, score: DataFrame, on_bad: str = "score", side: dict | None = None) -> DataFrame:
+    """Market features and the model's prediction for every scoring row.
 
-    The booster uses the default features that are finite in both the bars
-    and the scoring rows, so the strict finite gate on scoring rows holds.
+    Trees take missing and infinite features.  ``on_bad='fail'`` refuses such
+    rows; otherwise ``side["non_finite"]`` lists how many cells of each feature
+    are bad.
     """
-    bars = _bars(spark, data_dir)
-    score = read_table(spark, data_dir, "score_bars")
-    template = read_table(spark, data_dir, "submission_template")
-    feats = finite_features([bars, score], FULL_FEATURES)
-    inner: dict = {}
-    holdout_gbt_train(spark, data_dir, feats, rounds, side=inner)
-    res = inner["models"]["gbt_main"]
     prepared = market_features(score)
-    quality.finite_gate(prepared, feats, strict=True)
-    scored = res.predict(prepared, "prediction").select(F.col("score_id"), "prediction")
-    sub = attach_to_template(template, scored)
+    report = quality.finite_gate(prepared, model.features, strict=on_bad == "fail")
+    if side is not None:
+        side["non_finite"] = report
+    return model.predict(prepared, "prediction").select("score_id", "prediction")
+
+
+def write_submission(submission: DataFrame, path: str) -> None:
+    """Write an attached submission as CSV in template order."""
+    submission.orderBy("_order").drop("_order").write.option("header", True).csv(path)
+
+
+def batch_scoring_submission(spark: SparkSession, data_dir: str, rounds: int | None = None, on_bad: str = "score",
+                             side: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """Fit and store the holdout booster, load it, score every scoring row and order by the template."""
+    root = storage.work_dir(spark, out_dir, "booster")
+    holdout_gbt_train(spark, data_dir, rounds=rounds, out_dir=root)
+    model = BoostResult.load(spark, f"{root}/gbt_main_model")
+    scored = score_boosted(model, read_table(spark, data_dir, "score_bars"), on_bad, side)
+    sub = attach_to_template(read_table(spark, data_dir, "submission_template"), materialize(scored))
     if side is not None:
         side["summary"] = metrics.prediction_summary(sub.withColumn("model", F.lit("gbt_main")), p="prediction")
     if out_dir:
-        sub.orderBy("_order").drop("_order").write.mode("overwrite").option(
-            "header", True).csv(f"{out_dir}/submission")
+        write_submission(sub, f"{out_dir}/submission")
     return sub.drop("_order")
 
 
 def _train_valid_with_base(bars: DataFrame, features: Sequence[str], rounds: int | None):
-    """Series split plus in-sample base predictions on training rows."""
-    s = materialize(prepared_series(bars, features, "quarantine"))
+    """Clean training bars and all validation bars, with predictions of the base model; ``_ok`` marks clean ones."""
+    s = materialize(tagged_series(bars, features))
     train, valid = holdout(s, _n(bars))
-    base = fit_boosted(train, list(features), budget(MAIN, rounds), valid=valid)
-    train_b = materialize(base.predict(train, "_base"))
-    valid_b = materialize(base.predict(valid, "_base"))
-    return train_b, valid_b
+    train = train.where("_ok")
+    base = fit_boosted(train, list(features), budget(MAIN, rounds), valid=valid.where("_ok"))
+    return materialize(base.predict(train, "_base")), materialize(base.predict(valid, "_base"))
 
 
 def tail_detector_fit(train: DataFrame, valid: DataFrame, features: Sequence[str], rounds: int | None,
                       fraction_t: float | None = None) -> DataFrame:
-    """Three weighted one-vs-rest boosters normalised to class probabilities."""
+    """Probabilities of normal, positive-tail and negative-tail for all ``valid`` bars, from one three-class booster.
+
+    It stops on the log loss of the clean validation bars.
+    """
     t = fraction_t if fraction_t is not None else quantile_values(
         train.select(F.abs(F.col("label").cast("double")).alias("a")), "a", [0.95])[0]
     y = F.col("label").cast("double")
@@ -284,32 +291,18 @@ def tail_detector_fit(train: DataFrame, valid: DataFrame, features: Sequence[str
         raise ValueError(f"empty tail class: {empty}")
     n = sum(counts.values())
     cw = F.create_map(*[x for c in (0, 1, 2) for x in (F.lit(c), F.lit(n / (3.0 * counts[c])))])
-    tagged = tagged.withColumn("_cw", cw[F.col("_class")])
-    s = budget(DETECTOR, rounds)
-    data = assemble(valid.select("bar_id", *features), features)
-    for c in (0, 1, 2):
-        target = tagged.withColumn("_target", (F.col("_class") == c).cast("double"))
-        model = fit_binary_classifier(target, features, "_target", "_cw", s)
-        data = (model.copy().setFeaturesCol("_features").setProbabilityCol(f"_prob{c}")
-                .setRawPredictionCol(f"_raw{c}").setPredictionCol(f"_pred{c}").transform(data))
-    p = [vector_to_array(F.col(f"_prob{c}"))[1] for c in (0, 1, 2)]
-    total = p[0] + p[1] + p[2]
-    return data.select("bar_id", (p[0] / total).alias("p_normal"), (p[1] / total).alias("p_pos_extreme"),
-                       (p[2] / total).alias("p_neg_extreme"))
+    model = fit_boosted(tagged.withColumn("_cw", cw[F.col("_class")]), features, budget(DETECTOR, rounds), "_class",
+                        valid.where("_ok").withColumn("_class", cls), "_cw", classes=3)
+    names = ["p_normal", "p_pos_extreme", "p_neg_extreme"]
+    return model.predict_classes(valid.select("bar_id", *features), names).select("bar_id", *names)
 
 
 def tail_detector(spark: SparkSession, data_dir: str, features: Sequence[str] = tuple(FULL_FEATURES),
                   rounds: int | None = None) -> DataFrame:
-    """Probabilities of normal, positive-tail and negative-tail for validation bars.
-
-    Uses the listed features that are finite on every bar, so every
-    validation bar gets probabilities.
-    """
+    """Probabilities of normal, positive-tail and negative-tail for validation bars."""
     bars = _bars(spark, data_dir)
-    features = finite_features([bars], features)
-    s = materialize(prepared_series(bars, features, "quarantine"))
-    train, valid = holdout(s, _n(bars))
-    return tail_detector_fit(train, valid, list(features), rounds)
+    train, valid = holdout(materialize(tagged_series(bars, features)), _n(bars))
+    return tail_detector_fit(train.where("_ok"), valid, list(features), rounds)
 
 
 def residual_expert_fit(train_b: DataFrame, valid_b: DataFrame, features: Sequence[str],
@@ -320,15 +313,18 @@ def residual_expert_fit(train_b: DataFrame, valid_b: DataFrame, features: Sequen
     t = quantile_values(train_b.select(F.abs(y).alias("a")), "a", [0.95])[0]
     tr = train_b.withColumn("_res", y - F.col("_base"))
     va = valid_b.withColumn("_res", y - F.col("_base"))
-    out = valid_b.select("bar_id", *features)
-    for name, cond in (("pos", y > F.lit(t)), ("neg", y < -F.lit(t))):
-        tail_train = tr.where(cond)
-        if tail_train.limit(1).count() == 0:
+    tails = {"pos": y > F.lit(t), "neg": y < -F.lit(t)}
+    for name, cond in tails.items():
+        if tr.where(cond).isEmpty():
             raise ValueError(f"the {name} tail has no training rows")
-        tail_valid = va.where(cond)
-        valid_arg = tail_valid if tail_valid.limit(1).count() else None
-        res = fit_boosted(tail_train, list(features), budget(EXPERT, rounds), label="_res", valid=valid_arg)
-        out = res.predict(out, f"{name}_residual_pred")
+
+    def expert(cond) -> BoostResult:
+        stop = va.where(cond & F.col("_ok"))
+        return fit_boosted(tr.where(cond), list(features), budget(EXPERT, rounds), "_res", None if stop.isEmpty() else stop)
+
+    out = valid_b.select("bar_id", *features)
+    for name, model in zip(tails, at_once([partial(expert, cond) for cond in tails.values()]), strict=True):
+        out = model.predict(out, f"{name}_residual_pred")
     return out.select("bar_id", "pos_residual_pred", "neg_residual_pred")
 
 
@@ -336,7 +332,6 @@ def residual_experts_gbt(spark: SparkSession, data_dir: str, features: Sequence[
                          rounds: int | None = None) -> DataFrame:
     """Boosted residual experts for the two tails of the base booster."""
     bars = _bars(spark, data_dir)
-    features = finite_features([bars], features)
     train_b, valid_b = _train_valid_with_base(bars, features, rounds)
     return residual_expert_fit(train_b, valid_b, list(features), rounds)
 
@@ -344,9 +339,11 @@ def residual_experts_gbt(spark: SparkSession, data_dir: str, features: Sequence[
 def residual_experts_ridge(spark: SparkSession, data_dir: str, features: Sequence[str] = tuple(FULL_FEATURES),
                            alpha: float = 10.0, bound: float = 5.0, rounds: int | None = None,
                            side: dict | None = None) -> DataFrame:
-    """Standardised ridge per tail on base residuals; gated sum clipped to +-bound."""
+    """Standardised ridge per tail on base residuals; gated sum clipped to +-bound.
+
+    A missing or infinite feature counts as its mean over the tail's training bars.
+    """
     bars = _bars(spark, data_dir)
-    features = finite_features([bars], features)
     train_b, valid_b = _train_valid_with_base(bars, features, rounds)
     y = F.col("label").cast("double")
     t = quantile_values(train_b.select(F.abs(y).alias("a")), "a", [0.95])[0]
@@ -357,7 +354,7 @@ def residual_experts_ridge(spark: SparkSession, data_dir: str, features: Sequenc
         if tail.limit(1).count() == 0:
             raise ValueError(f"the {name} tail has no training rows")
         m = fit_ridge(tail, list(features), label="_res", alpha=alpha)
-        out = m.transform(out, f"{name}_residual_pred")
+        out = m.transform(out, f"{name}_residual_pred", fill=True)
     gates = tail_detector_fit(train_b, valid_b, list(features), rounds)
     j = out.select("bar_id", "pos_residual_pred", "neg_residual_pred").join(gates, "bar_id")
     raw = ensemble.gated_correction(F.col("p_pos_extreme"), F.col("p_neg_extreme"),
@@ -379,7 +376,6 @@ def two_stage_tail_correction(spark: SparkSession, data_dir: str, features: Sequ
     training q95); alpha is chosen on the validation bars of the base model.
     """
     bars = _bars(spark, data_dir)
-    features = finite_features([bars], features)
     train_b, valid_b = _train_valid_with_base(bars, features, rounds)
     experts = residual_expert_fit(train_b, valid_b, list(features), rounds)
     gates = tail_detector_fit(train_b, valid_b, list(features), rounds)
@@ -401,9 +397,9 @@ def two_stage_tail_correction(spark: SparkSession, data_dir: str, features: Sequ
         if side is not None:
             side["alpha_search"], side["tail_bias"] = search, bias
         if out_dir:
-            search.write.mode("overwrite").parquet(f"{out_dir}/alpha_search")
-            out.write.mode("overwrite").parquet(f"{out_dir}/two_stage_predictions")
-            bias.write.mode("overwrite").parquet(f"{out_dir}/tail_bias")
+            search.write.parquet(f"{out_dir}/alpha_search")
+            out.write.parquet(f"{out_dir}/two_stage_predictions")
+            bias.write.parquet(f"{out_dir}/tail_bias")
     return out
 
 
@@ -430,16 +426,14 @@ def extreme_volatility_study(spark: SparkSession, data_dir: str, features: Seque
                              rounds: int | None = None, side: dict | None = None,
                              out_dir: str | None = None) -> DataFrame:
     """Bucket- and continuous-weighted boosters against the given predictions,
-    reported per model and volatility regime.  The boosters use the listed
-    features that are finite on every bar, so every validation bar is scored.
+    reported per model and volatility regime.
 
     Models are compared on the bars that the given and the new predictions
     share; ``side["dropped_bars"]`` lists the others.  A differing truth fails
     the job.
     """
-    feats = finite_features([_bars(spark, data_dir)], features)
-    new = weighted_gbt(spark, data_dir, "bucket", feats, rounds).unionByName(
-        weighted_gbt(spark, data_dir, "continuous", feats, rounds))
+    new = DataFrame.unionByName(*at_once([
+        partial(weighted_gbt, spark, data_dir, mode, features, rounds) for mode in ("bucket", "continuous")]))
     given = read_table(spark, data_dir, "model_predictions").select("bar_id", "y_true", "y_pred", "model")
     given, new, dropped = on_shared_bars(given, materialize(new), "gbt_main")
     allp = given.unionByName(new)
@@ -449,8 +443,8 @@ def extreme_volatility_study(spark: SparkSession, data_dir: str, features: Seque
         side["thresholds"], side["dropped_bars"] = th, dropped
         side["deltas"] = metrics.metric_deltas(report, "gbt_main")
     if out_dir:
-        new.write.mode("overwrite").parquet(f"{out_dir}/weighted_predictions")
-        metrics.regime_stats(allp, th).write.mode("overwrite").parquet(f"{out_dir}/regime_thresholds")
-        report.write.mode("overwrite").parquet(f"{out_dir}/regime_report")
-        metrics.metric_deltas(report, "gbt_main").write.mode("overwrite").parquet(f"{out_dir}/regime_deltas")
+        new.write.parquet(f"{out_dir}/weighted_predictions")
+        metrics.regime_stats(allp, th).write.parquet(f"{out_dir}/regime_thresholds")
+        report.write.parquet(f"{out_dir}/regime_report")
+        metrics.metric_deltas(report, "gbt_main").write.parquet(f"{out_dir}/regime_deltas")
     return report.select("model", "regime", "row_count", "pearson", "rmse", "mae")

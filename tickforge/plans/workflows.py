@@ -12,11 +12,14 @@ import math
 import statistics
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.ml.boosting import BoostSettings, fit_boosted, gain_importance as _gains
+from tickforge.functions.numeric import is_finite
+from tickforge.ml.boosting import BoostSettings, at_once, fit_boosted, gain_importance as _gains
 from tickforge.ml.linear import fit_least_squares, fit_ridge
 from tickforge.operators import ensemble, metrics, quality, reports, selection, splits
 from tickforge.operators.allowlist import time_allowlist_filter
@@ -119,8 +122,8 @@ def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None
             return train
     train, scored = build_feature_tables(bars, score, spec, sheet)
     if out_dir:
-        train.write.mode("overwrite").parquet(f"{out_dir}/train")
-        scored.write.mode("overwrite").parquet(f"{out_dir}/score")
+        train.write.parquet(f"{out_dir}/train")
+        scored.write.parquet(f"{out_dir}/score")
         spark.createDataFrame([(_spec_record(spec, train, scored),)], "record string").coalesce(1).write.mode(
             "overwrite").json(f"{out_dir}/_spec")
         train, scored = spark.read.parquet(f"{out_dir}/train"), spark.read.parquet(f"{out_dir}/score")
@@ -137,7 +140,7 @@ def ols_regression(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     model = fit_least_squares(train, final)
     out = model.transform(side["score"], "prediction").select("score_id", "prediction")
     if out_dir:
-        out.orderBy("score_id").write.mode("overwrite").option("header", True).csv(f"{out_dir}/ols_submission")
+        out.orderBy("score_id").write.option("header", True).csv(f"{out_dir}/ols_submission")
     return out
 
 
@@ -184,36 +187,37 @@ def _fold_filter(series: DataFrame, lo: int, hi: int) -> DataFrame:
 def cv_fits(series: DataFrame, folds: Sequence[splits.Fold], features: Sequence[str],
             models: Sequence[str] = ("ridge", "gbt"), ridge_alpha: float = 1.0,
             boost: BoostSettings | None = None, keep_predictions: bool = False):
-    """Fit every model on every fold; returns (per-fit rows, predictions or None)."""
-    feats = list(features)
-    spark = series.sparkSession
-    rows, preds = [], None
-    for f in folds:
-        train = _fold_filter(series, f.train_start, f.train_end)
-        valid = _fold_filter(series, f.valid_start, f.valid_end)
-        for m in models:
-            best = None
-            if m == "ridge":
-                model = fit_ridge(train, feats, alpha=ridge_alpha)
-                p = model.transform(valid, "_p")
-            else:
-                res = fit_boosted(train, feats, boost or mdl.budget(mdl.MAIN, None), valid=valid)
-                best = res.best_iteration
-                p = res.predict(valid, "_p")
-            pr = p.select("bar_id", F.col("label").cast("double").alias("y_true"),
-                          F.col("_p").alias("y_pred"), F.lit(m).alias("model"), F.lit(f.fold).alias("fold"))
-            pr = materialize(pr)
-            met = pr.agg(F.count(F.lit(1)).alias("n"), *metrics.regression_aggs()[1:]).first()
-            n_train = train.count()
-            rows.append((m, f.fold, f.train_start, f.train_end, f.valid_start, f.valid_end, n_train,
-                         met["n"], len(feats), met["pearson"], met["rmse"], met["mae"], best))
-            if keep_predictions:
-                preds = pr if preds is None else preds.unionByName(pr)
-    table = spark.createDataFrame(rows, "model string, fold int, train_start bigint, train_end bigint, "
-                                        "valid_start bigint, valid_end bigint, train_rows bigint, valid_rows bigint, "
-                                        "feature_count int, pearson double, rmse double, mae double, "
-                                        "best_iteration int")
-    return table, preds
+    """Fit every model on every fold; returns (per-fit rows, predictions or None).
+
+    Fits run side by side.  ``series`` comes from ``tagged_series``: only clean
+    bars are fitted.  Boosters predict all validation bars, ridge the clean
+    ones.  ``train_rows`` and ``valid_rows`` count all bars of a side.  A
+    series without ``_ok`` has clean bars only.
+    """
+    feats, spark = list(features), series.sparkSession
+    tagged = series if "_ok" in series.columns else series.withColumn("_ok", F.lit(True))
+
+    def fit(f: splits.Fold, m: str):
+        train, valid = _fold_filter(tagged, f.train_start, f.train_end), _fold_filter(tagged, f.valid_start, f.valid_end)
+        clean, best = valid.where("_ok"), None
+        if m == "ridge":
+            p = fit_ridge(train.where("_ok"), feats, alpha=ridge_alpha).transform(clean, "_p")
+        else:
+            res = fit_boosted(train.where("_ok"), feats, boost or mdl.MAIN, valid=clean)
+            best, p = res.best_iteration, res.predict(valid, "_p")
+        pr = materialize(p.select("bar_id", F.col("label").cast("double").alias("y_true"),
+                                  F.col("_p").alias("y_pred"), F.lit(m).alias("model"), F.lit(f.fold).alias("fold")))
+        met = pr.agg(*metrics.regression_aggs()).first()
+        return (m, f.fold, f.train_start, f.train_end, f.valid_start, f.valid_end, train.count(), valid.count(),
+                len(feats), met["pearson"], met["rmse"], met["mae"], best), pr
+
+    found = at_once([partial(fit, f, m) for f in folds for m in models])
+    table = spark.createDataFrame([row for row, _ in found],
+                                  "model string, fold int, train_start bigint, train_end bigint, "
+                                  "valid_start bigint, valid_end bigint, train_rows bigint, valid_rows bigint, "
+                                  "feature_count int, pearson double, rmse double, mae double, "
+                                  "best_iteration int")
+    return table, reduce(DataFrame.unionByName, [pr for _, pr in found]) if keep_predictions else None
 
 
 def _folds(n: int, scheme: str) -> list[splits.Fold]:
@@ -225,8 +229,8 @@ def time_series_cv(spark: SparkSession, data_dir: str, scheme: str = "expanding"
                    side: dict | None = None) -> DataFrame:
     """Ridge and booster on every expanding (or purged) fold, one row per fit."""
     bars = read_table(spark, data_dir, "bars")
-    feats = list(features) if features is not None else mdl.finite_features([bars], mdl.FULL_FEATURES)
-    series = materialize(mdl.prepared_series(bars, feats, "quarantine"))
+    feats = list(features) if features is not None else mdl.FULL_FEATURES
+    series = materialize(mdl.tagged_series(bars, feats))
     folds = _folds(mdl._n(bars), scheme)
     table, preds = cv_fits(series, folds, feats, boost=mdl.budget(mdl.MAIN, rounds), keep_predictions=side is not None)
     if side is not None:
@@ -307,20 +311,22 @@ def _tune(spark: SparkSession, data_dir: str, mode: str, rounds: int | None,
     bars = read_table(spark, data_dir, "bars")
     n = mdl._n(bars)
     if feature_sets is None:
-        full = mdl.finite_features([bars], mdl.FULL_FEATURES)
-        feature_sets = {"full": full}
+        feature_sets = {"full": mdl.FULL_FEATURES}
     folds = [splits.holdout_bounds(n)] if mode == "presets" else splits.purged_folds(n)
     rows = []
     for set_name, feats in feature_sets.items():
-        series = materialize(mdl.prepared_series(bars, feats, "quarantine"))
-        for i, (leaves, leaf_rows, l1, l2, ff) in enumerate(param_points(mode)):
+        series = materialize(mdl.tagged_series(bars, feats))
+
+        def score(point: tuple) -> list[float]:
+            leaves, leaf_rows, l1, l2, ff = point
             s = replace(mdl.budget(mdl.MAIN, rounds), leaves=leaves, min_leaf_rows=leaf_rows, l1=l1, l2=l2,
                         feature_fraction=ff)
             table, _ = cv_fits(series, folds, feats, models=("gbt",), boost=s)
-            ps = [r["pearson"] for r in table.collect() if r["pearson"] is not None]
-            mean = sum(ps) / len(ps) if ps else None
-            std = statistics.pstdev(ps) if ps else None
-            rows.append((set_name, i + 1, leaves, leaf_rows, l1, l2, ff, mean, std))
+            return [r["pearson"] for r in table.collect() if r["pearson"] is not None]
+
+        points = param_points(mode)
+        for i, (point, ps) in enumerate(zip(points, at_once([partial(score, x) for x in points]), strict=True)):
+            rows.append((set_name, i + 1, *point, sum(ps) / len(ps) if ps else None, statistics.pstdev(ps) if ps else None))
     out = spark.createDataFrame(rows, "feature_set string, point int, num_leaves int, min_leaf_rows int, "
                                       "l1 double, l2 double, feature_fraction double, pearson_mean double, "
                                       "pearson_std double")
@@ -352,9 +358,9 @@ def hyperparameter_tuning(spark: SparkSession, data_dir: str, mode: str = "prese
     if refit and side is not None:
         best = out.where("best").first()
         s = replace(mdl.budget(mdl.MAIN, rounds), leaves=best["num_leaves"], min_leaf_rows=best["min_leaf_rows"],
-                    feature_fraction=best["feature_fraction"])
-        side["refit"] = mdl._boosted_holdout(read_table(spark, data_dir, "bars"), mdl.finite_features(
-            [read_table(spark, data_dir, "bars")], mdl.FULL_FEATURES), s, "gbt_tuned", "quarantine", side)
+                    l1=best["l1"], l2=best["l2"], feature_fraction=best["feature_fraction"])
+        side["refit"] = mdl._boosted_holdout(
+            read_table(spark, data_dir, "bars"), mdl.FULL_FEATURES, s, "gbt_tuned", "quarantine", side)
     return out.select("point", "num_leaves", "min_leaf_rows", "l1", "l2", "feature_fraction", "pearson_mean",
                       "pearson_std", "best")
 
@@ -372,18 +378,18 @@ def tree_count(best_iterations: Sequence[int | None], default: int) -> int:
     return max(1, round(statistics.median(pos)))
 
 
-def final_refit(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
-    """Refit the booster on every training bar with the tree count from
+def final_refit(spark: SparkSession, data_dir: str, rounds: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Refit the booster on every clean training bar with the tree count from
     expanding-fold CV and score every scoring row."""
-    bars = read_table(spark, data_dir, "bars")
-    score = read_table(spark, data_dir, "score_bars")
-    feats = mdl.finite_features([bars, score], mdl.FULL_FEATURES)
-    cv = time_series_cv(spark, data_dir, "expanding", feats, rounds)
-    trees = tree_count([r["best_iteration"] for r in cv.where("model = 'gbt'").collect()],
-                       mdl.budget(mdl.MAIN, rounds).rounds)
-    series = materialize(mdl.prepared_series(bars, feats, "quarantine"))
-    res = fit_boosted(series, feats, replace(mdl.MAIN, rounds=trees, stop_metric="none"))
-    scored = res.predict(market_features(score), "prediction")
+    bars, feats = read_table(spark, data_dir, "bars"), mdl.FULL_FEATURES
+    series = materialize(mdl.tagged_series(bars, feats))
+    cv, _ = cv_fits(series, _folds(mdl._n(bars), "expanding"), feats, ("gbt",), boost=mdl.budget(mdl.MAIN, rounds))
+    trees = tree_count([r["best_iteration"] for r in cv.collect()], mdl.budget(mdl.MAIN, rounds).rounds)
+    model = fit_boosted(series.where("_ok"), feats, replace(mdl.MAIN, rounds=trees, stop_metric="none"))
+    scored = mdl.score_boosted(model, read_table(spark, data_dir, "score_bars"))
+    if out_dir:
+        template = read_table(spark, data_dir, "submission_template")
+        mdl.write_submission(attach_to_template(template, scored), f"{out_dir}/submission")
     return scored.select("score_id", F.col("prediction").cast("double"), F.lit(trees).cast("int").alias("trees"))
 
 
@@ -451,11 +457,11 @@ def calendar_cv_refit_submission(spark: SparkSession, data_dir: str, rounds: int
     if side is not None:
         side["oof"], side["fold_metrics"] = oof, folds
     if out_dir:
-        oof.write.mode("overwrite").parquet(f"{out_dir}/oof_predictions")
-        folds.write.mode("overwrite").parquet(f"{out_dir}/fold_results")
+        oof.write.parquet(f"{out_dir}/oof_predictions")
+        folds.write.parquet(f"{out_dir}/fold_results")
         for name, scored in subs.items():
             sub = attach_to_template(template, scored.select("score_id", "prediction"))
-            sub.orderBy("_order").drop("_order").write.mode("overwrite").option(
+            sub.orderBy("_order").drop("_order").write.option(
                 "header", True).csv(f"{out_dir}/submission_{name}")
     return summary.select("model", "fold_count", "pearson_mean", "pearson_std", "stability_score")
 
@@ -466,25 +472,23 @@ def calendar_cv_refit_submission(spark: SparkSession, data_dir: str, rounds: int
 
 
 def fold_importance(bars: DataFrame, features: Sequence[str], rounds: int | None = None) -> DataFrame:
-    """Booster split-gain importance per purged fold, ranked per fold."""
-    spark = bars.sparkSession
-    series = materialize(mdl.prepared_series(bars, features, "quarantine"))
-    rows = []
-    for f in splits.purged_folds(mdl._n(bars)):
-        train = _fold_filter(series, f.train_start, f.train_end)
-        valid = _fold_filter(series, f.valid_start, f.valid_end)
-        res = fit_boosted(train, list(features), mdl.budget(mdl.MAIN, rounds), valid=valid)
-        rows += [(f.fold, name, imp) for name, imp in _gains(res)]
-    imp = spark.createDataFrame(rows, "fold int, feature string, importance double")
+    """Total split gain of every feature in the booster of each purged fold, ranked per fold."""
+    series = materialize(mdl.tagged_series(bars, features)).where("_ok")
+
+    def gains(f: splits.Fold) -> list[tuple]:
+        res = fit_boosted(_fold_filter(series, f.train_start, f.train_end), list(features), mdl.budget(mdl.MAIN, rounds),
+                          valid=_fold_filter(series, f.valid_start, f.valid_end))
+        return [(f.fold, name, gain) for name, gain in _gains(res)]
+
+    found = at_once([partial(gains, f) for f in splits.purged_folds(mdl._n(bars))])
+    imp = bars.sparkSession.createDataFrame([row for rows in found for row in rows], "fold int, feature string, importance double")
     w = F.row_number().over(Window.partitionBy("fold").orderBy(F.col("importance").desc(), F.col("feature")))
     return imp.withColumn("rank", w.cast("int"))
 
 
 def gain_importance(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
-    """Split-gain importance of every feature per purged fold."""
-    bars = read_table(spark, data_dir, "bars")
-    feats = mdl.finite_features([bars], mdl.FULL_FEATURES)
-    return fold_importance(bars, feats, rounds).orderBy("fold", "rank")
+    """Total split gain of every feature per purged fold."""
+    return fold_importance(read_table(spark, data_dir, "bars"), mdl.FULL_FEATURES, rounds).orderBy("fold", "rank")
 
 
 def feature_sets(bars: DataFrame, rounds: int | None = None, threshold: float = 0.6,
@@ -498,8 +502,7 @@ def feature_sets(bars: DataFrame, rounds: int | None = None, threshold: float =
     kept = selection.low_signal_filter(target).where(F.col("status") == "kept").select("feature")
     med = medoids.where("is_medoid").select("feature")
     filtered = med.join(kept, "feature", "left_semi")
-    usable = mdl.finite_features([bars], x_columns(bars) + list(MARKET_FIELDS) + mdl.MARKET_FEATURE_NAMES)
-    imp = fold_importance(bars, usable, rounds).withColumn("run_id", F.lit(1).cast("long"))
+    imp = fold_importance(bars, x_columns(bars) + list(MARKET_FIELDS) + mdl.MARKET_FEATURE_NAMES, rounds).withColumn("run_id", F.lit(1).cast("long"))
     top = selection.fold_top_features(imp.select("run_id", "fold", "feature", "importance"), 20)
     stable = selection.stable_features(top, 3).where(F.col("feature").rlike("^X[0-9]+$")).select("feature")
     if stable.limit(1).count() == 0:
@@ -536,18 +539,18 @@ def feature_selection_comparison(spark: SparkSession, data_dir: str, rounds: int
     fits = None
     for name in ("full", "medoid", "filtered", "stable"):
         feats = sorted(members.get(name, []))
-        series = materialize(mdl.prepared_series(bars, feats, "quarantine"))
+        series = materialize(mdl.tagged_series(bars, feats))
         table, _ = cv_fits(series, folds, feats, boost=mdl.budget(mdl.MAIN, rounds))
         part = table.withColumn("feature_set", F.lit(name)).withColumn("experiment", F.lit("purged"))
         fits = part if fits is None else fits.unionByName(part)
     fits = materialize(fits)
     summary = metrics.cv_summary(fits)
     if out_dir:
-        inner["clusters"].write.mode("overwrite").parquet(f"{out_dir}/cluster_membership")
-        inner["fold_importance"].write.mode("overwrite").parquet(f"{out_dir}/fold_importance")
-        sets.write.mode("overwrite").parquet(f"{out_dir}/feature_sets")
-        fits.write.mode("overwrite").parquet(f"{out_dir}/cv_folds")
-        summary.write.mode("overwrite").parquet(f"{out_dir}/cv_summary")
+        inner["clusters"].write.parquet(f"{out_dir}/cluster_membership")
+        inner["fold_importance"].write.parquet(f"{out_dir}/fold_importance")
+        sets.write.parquet(f"{out_dir}/feature_sets")
+        fits.write.parquet(f"{out_dir}/cv_folds")
+        summary.write.parquet(f"{out_dir}/cv_summary")
     if side is not None:
         side["fits"] = fits
     return summary.select("feature_set", "model", "fold_count", "pearson_mean", "pearson_std", "rmse_mean",
@@ -567,17 +570,16 @@ def overnight_optimization(spark: SparkSession, data_dir: str, rounds: int | Non
     temporal = temporal_feature_set(bars, "recorded")
     new_cols = [c for c in temporal.columns if c not in bars.columns and
                 c not in mdl.MARKET_FEATURE_NAMES and c != "idx"]
-    base_feats = mdl.finite_features([bars], mdl.FULL_FEATURES)
-    feats = base_feats + new_cols
-    series = mdl.prepared_series(bars, base_feats, "quarantine")
-    series = materialize(series.join(temporal.select("bar_id", *new_cols), "bar_id"))
+    feats = mdl.FULL_FEATURES + new_cols
+    series = mdl.tagged_series(bars, mdl.FULL_FEATURES).join(temporal.select("bar_id", *new_cols), "bar_id")
+    series = materialize(series.withColumn("_ok", reduce(and_, [is_finite(c) for c in new_cols], F.col("_ok"))))
     train, valid = mdl.holdout(series, mdl._n(bars))
-    cands = {}
-    ridge = fit_ridge(train, feats, alpha=1.0)
-    cands["ridge"] = ridge.transform(valid, "_p")
-    for name, preset in (("gbt_main", mdl.MAIN), ("gbt_depth6", mdl.DEPTH6), ("gbt_rows90", mdl.ROWS90)):
-        res = fit_boosted(train, feats, mdl.budget(preset, rounds), valid=valid)
-        cands[name] = res.predict(valid, "_p")
+    train, presets = train.where("_ok"), {"gbt_main": mdl.MAIN, "gbt_depth6": mdl.DEPTH6, "gbt_rows90": mdl.ROWS90}
+    fits = {"ridge": partial(fit_ridge, train, feats, alpha=1.0)} | {
+        name: partial(fit_boosted, train, feats, mdl.budget(x, rounds), valid=valid.where("_ok")) for name, x in presets.items()}
+    fitted = dict(zip(fits, at_once(list(fits.values())), strict=True))
+    cands = {name: m.transform(valid, "_p", fill=True) if name == "ridge" else m.predict(valid, "_p")
+             for name, m in fitted.items()}
     preds = None
     for name, p in cands.items():
         part = p.select("bar_id", F.col("label").cast("double").alias("y_true"), F.col("_p").alias("y_pred"),
@@ -597,8 +599,8 @@ def overnight_optimization(spark: SparkSession, data_dir: str, rounds: int | Non
     out = board.select(F.col("model").alias("experiment"), "pearson", "rmse", "mae", "rank", "vs_baseline",
                        "beats_baseline", "promoted").orderBy("rank", "experiment")
     if out_dir:
-        preds.write.mode("overwrite").parquet(f"{out_dir}/candidate_predictions")
-        out.write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
+        preds.write.parquet(f"{out_dir}/candidate_predictions")
+        out.write.parquet(f"{out_dir}/leaderboard")
     if side is not None:
         side["predictions"] = preds
     return out
