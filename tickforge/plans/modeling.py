@@ -28,6 +28,7 @@ from tickforge.sources import storage
 from tickforge.sources.series import bar_series
 from tickforge.sources.submission import attach_to_template
 from tickforge.sources.tables import MARKET_FIELDS, read_table
+from tickforge.streaming.scoring import score_stream, scored_bars
 
 X48 = [f"X{i}" for i in range(1, 49)]
 FULL_FEATURES = X48 + list(MARKET_FIELDS) + MARKET_FEATURE_NAMES
@@ -231,6 +232,18 @@ def batch_score(spark: SparkSession, data_dir: str, features: Sequence[str] = tu
     return score_linear(model, read_table(spark, data_dir, "score_bars"))
 
 
+def stream_scoring(spark: SparkSession, data_dir: str, features: Sequence[str] = tuple(RIDGE_FEATURES),
+                   out_dir: str | None = None) -> DataFrame:
+    """Fit and store a ridge model, then read the bars as a stream and score each of them once."""
+    root = storage.work_dir(spark, out_dir, "stream")
+    ridge_regression(spark, data_dir, features, out_dir=root)
+    model = load_linear(spark, f"{root}/ridge_model")
+    source = f"{data_dir}/bars.parque[t]"  # a pattern, since a stream takes a single file only by one
+    arriving = spark.readStream.schema(_bars(spark, data_dir).schema).parquet(source)
+    score_stream(arriving, model, f"{root}/scored", f"{root}/progress").awaitTermination()
+    return scored_bars(spark, f"{root}/scored")
+
+
 def score_boosted(model: BoostResult, score: DataFrame, on_bad: str = "score", side: dict | None = None) -> DataFrame:
     """Market features and the model's prediction for every scoring row.
 

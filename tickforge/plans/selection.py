@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.operators import selection as sel
-from tickforge.sources.tables import distinct_bars, read_table, x_columns
+from tickforge.operators import selection as sel, stability
+from tickforge.operators.features import MARKET_FEATURE_NAMES, market_features
+from tickforge.session import materialize
+from tickforge.sources.tables import MARKET_FIELDS, distinct_bars, read_table, x_columns
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +113,12 @@ def top_feature_overlap(spark: SparkSession, data_dir: str, k: int = 30) -> Data
 
 def x_names(spark: SparkSession, data_dir: str) -> list[str]:
     return x_columns(distinct_bars(_bars(spark, data_dir)))
+
+
+def time_window_stability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which features keep their relation to the label from week to week."""
+    names = [*x_columns(read_table(spark, data_dir, "bars")), *MARKET_FIELDS, *MARKET_FEATURE_NAMES]
+    weekly = materialize(stability.window_correlations(market_features(distinct_bars(read_table(spark, data_dir, "bars"))), names))
+    if out_dir:
+        weekly.write.parquet(f"{out_dir}/window_correlations")
+    return stability.window_stability(weekly)
