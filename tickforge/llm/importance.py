@@ -9,41 +9,53 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickforge.llm.shingles import grams, mixed, range_hash, runs, slices
 from tickforge.llm.store import saved
 
 BUCKETS = 2**16
+LABELLED = 100_000
 KINDS = np.array([0 if b in (9, 10, 11, 12, 13, 32) else 2 if 48 <= b <= 57 else 1 if chr(b).isalpha() and b < 128
                   or b >= 128 else 3 for b in range(256)])
 
 
-def resampled(docs: DataFrame, labels: DataFrame, share: float | None = None) -> DataFrame:
+def resampled(docs: DataFrame, labels: DataFrame, share: float | None = None, most: int = LABELLED) -> DataFrame:
     """The rows of ``docs`` that importance resampling draws, with their columns unchanged.
 
     Two generative models over hashed words, signs and their pairs are counted: one
-    of the texts labelled ``quality`` 1, one of all texts.  The log ratio of
-    a text's likelihoods plus Gumbel noise, which depends on its id alone, ranks
-    the texts, and the top k are drawn without replacement.  k is ``share`` of
-    the rows, by default the share of 1 among the labels.
-
-    Null and empty texts have ratio 0, as have all texts if no label is 1.  Rows
-    without an id take part like others; rows with the same id and text are
+    of texts labelled ``quality`` 1 (``most`` of them at most, drawn by a hash of
+    the id), one of all texts.  The log ratio of
+    a text's likelihoods plus Gumbel noise, which depends on its id and text alone,
+    ranks the texts, and the top k are drawn without replacement.  k is ``share``
+    of the rows, by default the share of 1 among the labels.  Ranks are computed
+    where the texts are read, once to find the k-th and once to draw, so texts
+    are never shuffled.
+
+    Null and empty texts have ratio 0, as have all texts if no text is labelled
+    1.  If all labels are 0, nothing is drawn; without labels, everything is.
+    Rows without an id take part like others; rows with the same id and text are
     drawn or left together.
     """
     known = labels.where("quality in (0, 1)")
-    good = docs.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    ids = known.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    good = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     ratio = log_ratios(_counted(good), _counted(docs))
-    prior = known.agg(F.avg("quality")).first()[0] or 1.0
-    even = (F.pmod(F.xxhash64("doc_id", "print"), F.lit(2**52)) + 0.5) / 2**52
-    ranked = saved(docs.select("doc_id", "text", F.xxhash64("text").alias("print")).mapInArrow(
-        partial(_compared, ratio=ratio), "doc_id long, print long, ratio double").withColumn(
-            "rank", F.col("ratio") - F.log(-F.log(even))))
-    least = kth_largest(ranked, "rank", round((prior if share is None else share) * ranked.count()))
-    drawn = ranked.where(F.col("rank") >= least).select(
-        F.col("doc_id").alias("_id"), F.col("print").alias("_print")).distinct()
-    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("_id")) & (
-        F.xxhash64("text") == F.col("_print")), "left_semi")
+    if share is None:
+        share = known.agg(F.avg("quality")).first()[0]
+    ranked = _ranked(docs, ratio)
+    ranks = saved(ranked.select("rank"))
+    least = kth_largest(ranks, "rank", round((1.0 if share is None else share) * ranks.count()))
+    return ranked.where(F.col("rank") >= least).select(*[F.col(f"row.`{c}`") for c in docs.columns])
+
+
+def _ranked(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
+    """Every row of ``docs`` as ``row``, and its ``rank``."""
+    even = (F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(2**52)) + 0.5) / 2**52
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", even.alias("even"))
+    kind = StructType([rows.schema["row"]]).add("even", "double").add("ratio", "double")
+    return rows.mapInArrow(partial(_compared, ratio=ratio), kind).select(
+        "row", (F.col("ratio") - F.log(-F.log("even"))).alias("rank"))
 
 
 def log_ratios(wanted: np.ndarray, all_texts: np.ndarray) -> np.ndarray:
@@ -103,7 +115,5 @@ def _compared(batches: Iterator[pa.RecordBatch], ratio: np.ndarray) -> Iterator[
     for batch in batches:
         for part in slices(batch, "text"):
             row, bucket = _features(part.column("text"))
-            total = np.bincount(row, ratio[bucket], part.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), part.column("print"), pa.array(total)],
-                ["doc_id", "print", "ratio"])
+            total = np.bincount(row, ratio[bucket], part.num_rows).astype(float)  # whole numbers if there are no words
+            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("even"), pa.array(total)], ["row", "even", "ratio"])
