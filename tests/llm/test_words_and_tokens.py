@@ -15,7 +15,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tickforge.llm import alignment, mixture, packing, periodic, queries
+import corpus_pipeline
+from tickforge.llm import alignment, importance, mixture, packing, periodic, queries
+from tickforge.llm.buckets import connecting
 from tickforge.llm.store import saved
 
 ODD = [None, "", " \n ", "one", "x " * 23, "x " * 24, "a  b\tc\x0b" * 9, "  é ▁ <|endoftext|> </s> \U0001f600" * 8]
@@ -172,3 +174,35 @@ def test_special_tokens_in_packed_texts_match_the_plain_tokenizer(spark, files):
     ids = [[*plain.encode(x, add_special_tokens=False).ids, 1] for x in texts]
     assert found == {k: zlib.crc32(np.array(x, np.uint32).tobytes()) for k, x in enumerate(ids)}
     assert all(50256 in x for x in ids)
+
+
+def test_links_of_a_family_are_no_more_than_its_members():
+    pairs = np.array([(a, b) for b in range(60) for a in range(b)])
+    kept = connecting(pairs[:, 0], pairs[:, 1])
+    assert kept.sum() == 59
+    parts = np.array([(1, 2), (3, 4), (2, 1), (2, 3), (1, 4), (5, 5)])
+    assert connecting(parts[:, 0], parts[:, 1]).tolist() == [True, True, False, True, False, False]
+
+
+def test_resampling_keeps_columns_and_follows_the_labels(spark):
+    texts = [*("clean prose about rivers and hills " * 3,) * 20, *("buy cheap pills now $$$ click " * 3,) * 20, None, ""]
+    rows = spark.createDataFrame([(k, f"{t}{k}" if t else t, 1, 2, 3) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, `a.b` int, _id int, rank int")
+    labels = spark.createDataFrame([(k, int(k < 20)) for k in range(40)], "doc_id long, quality int")
+    found = importance.resampled(rows, labels)
+    assert found.schema == rows.schema and found.count() == 21
+    assert sum(r.doc_id < 20 for r in found.collect()) >= 18
+    assert importance.resampled(rows, labels.where("quality = 0")).count() == 0
+    assert importance.resampled(rows, labels.limit(0)).count() == len(texts)
+    assert importance.resampled(rows.limit(0), labels).count() == 0
+
+
+def test_the_pipeline_runs_and_leaves_one_of_equal_texts(spark, tmp_path):
+    draw = random.Random(9)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
+    texts = [" ".join(draw.choice(words) for _ in range(60)) for _ in range(8)]
+    rows = [(k, t, 1) for k, t in enumerate([*[texts[0]] * 6, *texts[1:], None, ""])]
+    spark.createDataFrame(rows, "doc_id long, text string, `row.id` int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, 1) for k in range(9)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted({r.doc_id for r in found.collect()}) == [0, *range(6, 15)]

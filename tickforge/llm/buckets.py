@@ -64,8 +64,13 @@ def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[Data
         near = mixed.where(ready)
         lowest = texts(near.select("id").distinct()).mapInArrow(
             partial(_lowest, shingled=shingled), "id long, lowest binary").distinct()
-        fresh = saved(_across(near.join(lowest, "id"), small, percent).join(tested, ["a", "b"], "left_anti"))
-        more, tested = similar_pairs(fresh, sketches, texts, shingled, percent), tested.union(fresh)
+        near = near.join(lowest, "id")
+        fresh = saved(_across(near, small, percent).join(tested, ["a", "b"], "left_anti"))
+        more, tested = similar_pairs(fresh, sketches, texts, shingled, percent), tested.union(fresh.select("a", "b"))
+        if not fresh.where("sure").join(more, ["a", "b"], "left_anti").isEmpty():  # hashes clashed: other links may be needed
+            fresh = saved(_across(near, small, percent, spanning=False).join(tested, ["a", "b"], "left_anti"))
+            more = more.union(similar_pairs(fresh, sketches, texts, shingled, percent))
+            tested = tested.union(fresh.select("a", "b"))
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links)
@@ -87,8 +92,13 @@ def _narrowed(members: DataFrame, branch: Callable[[DataFrame], DataFrame]) -> D
     return saved(parted.union(members.select("bucket", "id").join(judged.where("alike"), "bucket")))
 
 
-def _across(members: DataFrame, small: int, percent: int) -> DataFrame:
-    """Pairs from different groups with close sketches, found block by block within each bucket."""
+def _across(members: DataFrame, small: int, percent: int, spanning: bool = True) -> DataFrame:
+    """Pairs from different groups with close sketches, found block by block within each bucket.
+
+    Pairs whose whole sets were compared are ``sure``.  With ``spanning``, a
+    block gives only as many of these as connect its groups, so a large family
+    of similar texts yields no more links than members.
+    """
     few = f"n - top.count <= {small}"
     blocks = F.expr(f"cast(ceil(if({few}, top.count, n) / {small}) as int)")
     block = F.pmod(F.xxhash64("id"), blocks).cast("int")
@@ -100,7 +110,8 @@ def _across(members: DataFrame, small: int, percent: int) -> DataFrame:
         F.when(~F.expr(few), met).when(F.expr("component = top.component"), own).otherwise(all_blocks)).alias("meet"))
     rows = rows.select("bucket", "meet.x", "meet.y", "id", "component", "sketch", "lowest")
     return rows.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y").mapInArrow(
-        partial(_close, percent=percent), "a long, b long").distinct()
+        partial(_close, percent=percent, spanning=spanning), "a long, b long, sure boolean").groupBy("a", "b").agg(
+            F.max("sure").alias("sure"))
 
 
 def _lowest(batches: Iterator[pa.RecordBatch], shingled: Callable) -> Iterator[pa.RecordBatch]:
@@ -133,16 +144,33 @@ def may_be_similar(left: np.ndarray, right: np.ndarray, percent: int, most: int
     return 100 * same >= percent * union - margin
 
 
-def _close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _close(batches: Iterator[pa.RecordBatch], percent: int, spanning: bool) -> Iterator[pa.RecordBatch]:
     """Compare each row with the next ones of its block; blocks arrive together and are small."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
         start = _block_starts(table)
         rest = table.slice(start[-1])
-        yield from _near(table.slice(0, start[-1]), percent)
+        yield from _near(table.slice(0, start[-1]), percent, spanning)
     if rest is not None:
-        yield from _near(rest, percent)
+        yield from _near(rest, percent, spanning)
+
+
+def connecting(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which of the links between groups connect groups that the links before them don't."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = x = parent.get(up, up)
+        return x
+
+    keep = np.zeros(len(left), bool)
+    for k, (a, b) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):
+        a, b = root(a), root(b)
+        if a != b:
+            parent[a], keep[k] = b, True
+    return keep
 
 
 def _block_starts(table: pa.Table) -> np.ndarray:
@@ -152,7 +180,7 @@ def _block_starts(table: pa.Table) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _near(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+def _near(table: pa.Table, percent: int, spanning: bool) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
         return
     ids, groups = (table.column(x).to_numpy() for x in ("id", "component"))
@@ -161,13 +189,20 @@ def _near(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     start = _block_starts(table)
     sizes = np.diff(start, append=len(ids))
 
-    def named(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b]))], ["a", "b"])
+    short, block = np.array([len(x) for x in lowest]) < LOWEST, np.repeat(np.arange(len(start)), sizes)
+    sure_a, sure_b = [], []
+
+    def named(a: np.ndarray, b: np.ndarray, sure: bool = False) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b])),
+                                           pa.array(np.full(len(a), sure))], ["a", "b", "sure"])
 
     def possible(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
         near = np.flatnonzero(close(sketch[a], sketch[b], percent)) if len(a) else a
         keep = near[[may_be_similar(lowest[a[k]], lowest[b[k]], percent) for k in near.tolist()]] if len(near) else near
-        return named(a[keep], b[keep])
+        sure = short[a[keep]] & short[b[keep]]
+        sure_a.append(a[keep][sure])
+        sure_b.append(b[keep][sure])
+        return named(a[keep][~sure], b[keep][~sure])
 
     for first, size in zip(start[sizes > FEW].tolist(), sizes[sizes > FEW].tolist(), strict=True):
         some = lowest[first: first + size]
@@ -175,8 +210,10 @@ def _near(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         apart = np.triu(groups[first: first + size, None] != groups[first: first + size])
         whole = (length < LOWEST)[:, None] & (length < LOWEST)
         same = shared_counts(some)
-        yield named(*(first + k for k in np.nonzero(
-            apart & whole & (same > 0) & (100 * same >= percent * (length[:, None] + length - same)))))
+        a, b = (first + k for k in np.nonzero(
+            apart & whole & (same > 0) & (100 * same >= percent * (length[:, None] + length - same))))
+        kept = connecting(groups[a], groups[b]) if spanning else np.ones(len(a), bool)
+        yield named(a[kept], b[kept], sure=True)
         for k in np.flatnonzero((apart & ~whole).any(1)).tolist():
             other = np.flatnonzero(apart[k] & ~whole[k])
             yield possible(np.full(len(other), first + k), first + other)
@@ -186,6 +223,10 @@ def _near(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         a = np.flatnonzero(left > far)
         a = a[groups[a] != groups[a + far]]
         yield possible(a, a + far)
+    a, b = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (sure_a, sure_b))
+    number = np.unique(groups, return_inverse=True)[1] + block * len(groups)  # a group of one block
+    kept = connecting(number[a], number[b]) if spanning else np.ones(len(a), bool)
+    yield named(a[kept], b[kept], sure=True)
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:

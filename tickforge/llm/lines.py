@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickforge.llm.buckets import linked_groups
 from tickforge.llm.shingles import (
@@ -57,7 +58,7 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.collect_list(F.struct("place", "key")).alias("lines"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     marked = docs.select(row, "doc_id", "text").join(dropped, "doc_id", "left").select("row", "text", "lines")
-    kept = marked.mapInArrow(_rewritten, f"row {marked.schema['row'].dataType.simpleString()}, text string")
+    kept = marked.mapInArrow(_rewritten, StructType([marked.schema["row"]]).add("text", "string"))
     return kept.select(*[F.col("text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 

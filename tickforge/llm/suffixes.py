@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickforge.llm.shingles import mixed, powers, prefix_sums, range_hash, slices, text_bytes
 from tickforge.llm.store import saved
@@ -54,7 +55,7 @@ def cleaned(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     marked = docs.select(row, "doc_id", "text").join(_removed(docs, length), "doc_id", "left")
-    kept = marked.mapInArrow(partial(_kept, length=length), f"row {marked.schema['row'].dataType.simpleString()}, text string")
+    kept = marked.mapInArrow(partial(_kept, length=length), StructType([marked.schema["row"]]).add("text", "string"))
     return kept.select(*[F.col("text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickforge.llm.shingles import close, jaccard, sketch_matrix, slices
 from tickforge.llm.store import saved
 
-SLICE = 16_000_000
+SLICE = 2_000_000
 
 
 def similar_pairs(pairs: DataFrame, sketches: DataFrame, texts: Callable[[DataFrame], DataFrame],
