@@ -16,7 +16,7 @@ from tickforge.llm.shingles import slices
 from tickforge.llm.store import fresh_path, saved
 
 MOST_PAIRS = 1_000_000
-KNOWN = 400_000
+KNOWN = 150_000
 SLICE = 500_000
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>"
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BYTES = np.arange(256)
 _SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
@@ -53,6 +53,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
     for a, b in zip(cuts, cuts[1:], strict=False):
         if b > a:
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # workers stay for later stages
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
