@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickforge.llm.shingles import grams, mixed, range_hash, runs, slices
 from tickforge.llm.store import saved
@@ -43,19 +41,15 @@ def resampled(docs: DataFrame, labels: DataFrame, share: float | None = None, mo
     ratio = log_ratios(_counted(good), _counted(docs))
     if share is None:
         share = known.agg(F.avg("quality")).first()[0]
-    ranked = _ranked(docs, ratio)
-    ranks = saved(ranked.select("rank"))
-    least = kth_largest(ranks, "rank", round((1.0 if share is None else share) * ranks.count()))
-    return ranked.where(F.col("rank") >= least).select(*[F.col(f"row.`{c}`") for c in docs.columns])
+    even = (F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(2**52)) + 0.5) / 2**52
 
+    def compared(text: pa.Array) -> pa.Array:
+        return _compared(text, ratio)
 
-def _ranked(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """Every row of ``docs`` as ``row``, and its ``rank``."""
-    even = (F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(2**52)) + 0.5) / 2**52
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", even.alias("even"))
-    kind = StructType([rows.schema["row"]]).add("even", "double").add("ratio", "double")
-    return rows.mapInArrow(partial(_compared, ratio=ratio), kind).select(
-        "row", (F.col("ratio") - F.log(-F.log("even"))).alias("rank"))
+    rank = F.arrow_udf(compared, "double")(F.col("text")) - F.log(-F.log(even))
+    ranks = saved(docs.select(rank.alias("rank")))
+    least = kth_largest(ranks, "rank", round((1.0 if share is None else share) * ranks.count()))
+    return docs.where(rank >= least)
 
 
 def log_ratios(wanted: np.ndarray, all_texts: np.ndarray) -> np.ndarray:
@@ -111,9 +105,10 @@ def _counted(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def _compared(batches: Iterator[pa.RecordBatch], ratio: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            row, bucket = _features(part.column("text"))
-            total = np.bincount(row, ratio[bucket], part.num_rows).astype(float)  # whole numbers if there are no words
-            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("even"), pa.array(total)], ["row", "even", "ratio"])
+def _compared(text: pa.Array, ratio: np.ndarray) -> pa.Array:
+    """Log ratio of each text's likelihoods under the two models."""
+    totals = [np.zeros(0)]
+    for part in slices(pa.RecordBatch.from_arrays([text], ["text"]), "text"):
+        row, bucket = _features(part.column("text"))
+        totals.append(np.bincount(row, ratio[bucket], part.num_rows))
+    return pa.array(np.concatenate(totals))
