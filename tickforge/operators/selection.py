@@ -235,12 +235,13 @@ def cluster_size_stats(clusters: DataFrame, threshold: float) -> DataFrame:
 
 def cluster_medoids(clusters: DataFrame, edges: DataFrame) -> DataFrame:
     """Per cluster the member with the highest mean abs correlation to all
-    members (itself included); ties to the smallest name."""
+    members (itself included), to 12 decimals; ties to the smallest name."""
     mem = cluster_membership(clusters)
     pairs = (edges.join(mem.select(F.col("feature").alias("feature_a"), "cluster_id"), "feature_a")
              .join(mem.select(F.col("feature").alias("feature_b"), F.col("cluster_id").alias("cb")), "feature_b")
              .where(F.col("cluster_id") == F.col("cb")))
-    score = pairs.groupBy("cluster_id", F.col("feature_a").alias("feature")).agg(F.avg("abs_corr").alias("score"))
+    score = pairs.groupBy("cluster_id", F.col("feature_a").alias("feature")).agg(
+        F.round(F.avg("abs_corr"), 12).alias("score"))
     w = Window.partitionBy("cluster_id").orderBy(F.col("score").desc(), F.col("feature"))
     med = score.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("cluster_id", F.col("feature").alias("medoid"))
     return (mem.join(med, "cluster_id")
@@ -448,7 +449,7 @@ FROM sizes
 CLUSTER_MEDOIDS_SQL = """
 WITH cl AS (""" + CORRELATION_CLUSTERS_SQL + """),
 cm AS (""" + CORRELATION_MATRIX_SQL + """),
-sc AS (SELECT a.cluster_id, a.feature, avg(cm.abs_corr) AS score, count(*) AS n
+sc AS (SELECT a.cluster_id, a.feature, round(avg(cm.abs_corr), 12) AS score, count(*) AS n
        FROM cl a JOIN cl b ON b.cluster_id = a.cluster_id
        JOIN cm ON cm.feature_a = a.feature AND cm.feature_b = b.feature
        GROUP BY a.cluster_id, a.feature),
