@@ -148,6 +148,39 @@ def test_unigram_round_trip_and_best_score(docs):
     assert all(r.round_trip for r in unigram.encoded(docs, model).collect())
     small = unigram.Vocabulary(["a", "b", "ab", "abb"], [-3.0, -3.0, -2.0, -5.5], [0] * 256, [True] * 4)
     assert np.frombuffer(small.segment(["abb"])[0], np.int32).tolist() == [2, 1]
+    assert unigram.encoded(docs.limit(0), model).count() == 0
+
+
+def test_segmentations_have_the_best_of_all_scores():
+    draw = random.Random(8)
+    pieces = ["a", "b", "é", *{"".join(draw.choice("abé") for _ in range(draw.randint(2, 5))) for _ in range(25)}]
+    letters = unigram.Vocabulary([*pieces, *(f"<0x{b:02X}>" for b in range(256))], [-draw.uniform(1, 9) for _ in pieces] + [0.0] * 256,
+                                 [len(pieces) + b for b in range(256)], [True] * len(pieces) + [False] * 256)
+    score = dict(zip(pieces, letters.scores, strict=False))
+
+    def best(text: str) -> float:
+        totals = [0.0]
+        for end in range(1, len(text) + 1):
+            totals.append(max(totals[a] + score.get(text[a:end], letters.unknown if end == a + 1 else -np.inf) for a in range(end)))
+        return totals[-1]
+
+    texts = ["".join(draw.choice("abbé漢") for _ in range(n)) for n in [*range(1, 40), 63, 64, 65, 66, 500]]
+    for text, ids in zip(texts, letters.segment(texts), strict=True):
+        ids = np.frombuffer(ids, np.int32)
+        assert b"".join(letters.decoder()[k] for k in ids).decode() == text
+        total = sum(letters.scores[k] for k in ids if k < len(pieces)) + letters.unknown * text.count("漢")
+        assert total == pytest.approx(best(text))
+
+
+def test_pieces_are_about_as_many_as_merges_give():
+    from sentencepiece import SentencePieceProcessor
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "The quick brown fox jumps over the lazy dog while people read about rivers and mountains of the country. " * 3
+    pieces = unigram.Vocabulary.read(model)
+    found = sum(len(x) // 4 for x in pieces.segment(unigram.UNIT.findall("▁" + text.replace(" ", "▁"))))
+    assert found == pytest.approx(len(SentencePieceProcessor(model_file=model).encode(text)), rel=0.05)
+    assert unigram.log_scores([-1.5, -20.0]) == [-1.5, -20.0]
 
 
 def test_shared_counts_match_set_intersections():

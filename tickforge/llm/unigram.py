@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +18,40 @@ MARK = "▁"
 UNIT = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 UNKNOWN = 10.0
 KNOWN = 400_000
+LONG = 64
+FLATTENING = 100
 
 
 def encoded(docs: DataFrame, model: str) -> DataFrame:
     """Piece ids of every whole text, and whether decoding them gives the text back.
 
-    ``model`` is the path of a SentencePiece model, whose pieces and scores are
-    used.  A text gets a leading space, spaces become U+2581, and each run of
-    characters up to the next space takes the pieces with the highest total
-    score.  Characters outside the vocabulary become UTF-8 byte pieces.  Returns
-    ``doc_id``, ``ids`` and ``round_trip``; a text that holds U+2581 itself
-    decodes to spaces there.  Null and empty texts have no ids.  Other columns
-    are ignored.
+    ``model`` is the path of a SentencePiece model, whose pieces are used with
+    the scores of :func:`log_scores`.  A text gets a leading space, spaces become
+    U+2581, and each run of characters up to the next space takes the pieces with
+    the highest total score.  Characters outside the vocabulary become UTF-8 byte
+    pieces.  Returns ``doc_id``, ``ids`` and ``round_trip``; a text that holds
+    U+2581 itself decodes to spaces there.  Null and empty texts have no ids.
+    Rows without an id and repeated rows are encoded like all others.  Other
+    columns are ignored.
     """
     return docs.select("doc_id", "text").mapInArrow(
         partial(_encoded, vocabulary=Vocabulary.read(model)), "doc_id long, ids array<int>, round_trip boolean")
 
 
+def log_scores(scores: list[float]) -> list[float]:
+    """Scores of pieces as log probabilities, whose sums can be compared.
+
+    A model trained by merges gives each piece minus its rank instead.  Pieces
+    are merged in the order of their frequency, which falls about as one over
+    the rank (Zipf's law, flattened for the first ranks), so the logarithm of
+    that stands for the log probability.  Scores that look like log
+    probabilities already, with none below -100, stay as they are.
+    """
+    if min(scores) >= -100:
+        return scores
+    return [-float(np.log(FLATTENING + min(max(-x, 0), len(scores)))) for x in scores]
+
+
 class Vocabulary:
     """Pieces in a double-array trie over UTF-8 bytes: state ``s`` steps by byte ``b`` to ``base[s] + b``."""
 
@@ -79,14 +98,14 @@ class Vocabulary:
         found = sentencepiece.SentencePieceProcessor(model_file=model)
         ids = range(found.get_piece_size())
         plain = [not (found.is_byte(k) or found.is_control(k) or found.is_unknown(k) or found.is_unused(k)) for k in ids]
-        return cls([found.id_to_piece(k) for k in ids], [found.get_score(k) for k in ids],
+        return cls([found.id_to_piece(k) for k in ids], log_scores([found.get_score(k) for k in ids]),
                    [found.piece_to_id(f"<0x{b:02X}>") for b in range(256)], plain)
 
     def segment(self, units: list[str]) -> list[bytes]:
-        """Ids of the best pieces of each unit, as bytes; all units advance together."""
+        """Ids of the best pieces of each unit, as bytes; short units advance together, long ones alone."""
         raw = [x.encode() for x in units]
-        order = sorted(range(len(raw)), key=lambda k: len(raw[k]))
-        out: list[bytes] = [b""] * len(raw)
+        out = [self._best_of_long(x) if len(x) > LONG else b"" for x in raw]
+        order = sorted((k for k, x in enumerate(raw) if len(x) <= LONG), key=lambda k: len(raw[k]))
         a = 0
         while a < len(order):
             b = a + 1
@@ -125,6 +144,29 @@ class Vocabulary:
                 self._reach(score, came, piece, lost, i, i + size, self.unknown, -1)
         return [self._trace(x, came[k], piece[k]) for k, x in enumerate(raw)]
 
+    def _best_of_long(self, raw: bytes) -> bytes:
+        """As ``_best`` for one unit of any length, byte by byte."""
+        base, check, piece, scores = map(memoryview, (self.base, self.check, self.piece, self.scores))
+        n = len(raw)
+        best, came, last = array("d", [-inf]) * (n + 1), array("q", [0]) * (n + 1), array("i", [-1]) * (n + 1)
+        best[0] = 0.0
+        for i, lead in enumerate(raw):
+            so_far = best[i]
+            if so_far == -inf:  # inside a character
+                continue
+            end = i + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+            if so_far + self.unknown > best[end]:
+                best[end], came[end], last[end] = so_far + self.unknown, i, -1
+            state = 0
+            for j in range(i, n):
+                to = base[state] + raw[j]
+                if base[state] < 0 or check[to] != state:
+                    break
+                state, k = to, piece[to]
+                if k >= 0 and so_far + scores[k] > best[j + 1]:
+                    best[j + 1], came[j + 1], last[j + 1] = so_far + scores[k], i, k
+        return self._trace(raw, came, last)
+
     @staticmethod
     def _reach(score, came, piece, rows, i: int, end: int, gain, found) -> None:
         total = score[rows, i] + gain
@@ -133,7 +175,7 @@ class Vocabulary:
         score[rows, end], came[rows, end] = total[better], i
         piece[rows, end] = found[better] if isinstance(found, np.ndarray) else found
 
-    def _trace(self, raw: bytes, came: np.ndarray, piece: np.ndarray) -> bytes:
+    def _trace(self, raw: bytes, came: np.ndarray | array, piece: np.ndarray | array) -> bytes:
         ids, end = [], len(raw)
         while end:
             start = int(came[end])
