@@ -213,6 +213,9 @@ def _aligned(batches: Iterator[pa.RecordBatch], rules: str, model: bytes) -> Ite
                 [part.column("doc_id").cast(pa.int64()), *map(pa.array, counts.T[:3]), pa.array(groups),
                  pa.ListArray.from_arrays(pa.array(_bounds(counts[:, 3]).astype(np.int32)), pa.array(links.astype(np.int32)))],
                 ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
+    encoder.known.clear()
+    pieces.known.clear()
+    pa.default_memory_pool().release_unused()  # the worker waits beside later stages
 
 
 def with_pair_counts(found: DataFrame, pieces: int, most: int = MOST_PAIRS) -> DataFrame:

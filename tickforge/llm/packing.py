@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -75,6 +76,7 @@ class Encoder:
     """
 
     def __init__(self, rules: str, special: bool = False, most: int = KNOWN):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core; more threads only take memory
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.most = Tokenizer.from_str(rules), {}, most
