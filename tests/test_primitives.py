@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickforge.functions import quantiles as qmod
+from tickforge.operators.distribution import density_long
 from tickforge.operators.features import half_round
 from tickforge.sources.series import bar_series, dense_index, instrument_series
 
@@ -87,3 +88,17 @@ def test_half_round_passes_non_finite(spark):
 def test_timestamps_are_wall_clock(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 1, 6, 23, 59, 30),)], "ts timestamp_ntz")
     assert df.select(F.hour("ts")).first()[0] == 23
+
+
+def test_binned_densities_match_the_sum_over_all_values(spark):
+    rng = np.random.default_rng(4)
+    curves = {"wide": np.append(rng.normal(size=4000), [40.0, -1e3]), "two": np.array([1.0, 2.0]), "same": np.full(5, 3.0)}
+    rows = spark.createDataFrame([(c, float(v)) for c, values in curves.items() for v in [*values, np.nan]], "curve string, v double")
+    found = density_long(rows, points=50).toPandas()
+    assert len(found) == 150 and found[found.curve == "same"].density.isna().all()
+    for curve in ("wide", "two"):
+        v, got = curves[curve], found[found.curve == curve]
+        h = v.std(ddof=1) * len(v) ** -0.2
+        x = np.linspace(v.min() - 3 * h, v.max() + 3 * h, 50)
+        want = np.exp(-0.5 * ((x[:, None] - v) / h) ** 2).sum(1) / (len(v) * h * np.sqrt(2 * np.pi))
+        assert np.allclose(got.x, x) and np.abs(got.density - want).max() <= 1e-11 * want.max()

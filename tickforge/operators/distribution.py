@@ -2,16 +2,17 @@
 histograms and Gaussian kernel density curves.
 
 Histograms and densities are re-aimed from plots to tables.  Each variable's
-range is a tiny aggregate; kernel densities explode a fixed grid of points
-next to every value and aggregate per point, so the scan is linear and the
-shuffle holds one partial sum per point.
+range is a tiny aggregate; kernel densities sum up values in fine bins first,
+so a fixed grid of points meets bins and not values.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
+from numpy.polynomial.hermite_e import herme2poly
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,6 +118,8 @@ def histogram(bars: DataFrame, preds: DataFrame, label_bins: int = 80, field_bin
 
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
+DENSITY_BINS = 8  # per bandwidth
+DENSITY_TERMS = 8
 
 
 def density_long(values: DataFrame, points: int = 200) -> DataFrame:
@@ -124,6 +127,12 @@ def density_long(values: DataFrame, points: int = 200) -> DataFrame:
 
     Bandwidth ``h = s * m^(-1/5)`` (Scott), evaluated at ``points`` evenly
     spaced x from ``min - 3h`` to ``max + 3h``; each curve normalised alone.
+
+    Values are first summed up in bins of ``h / 8``.  A bin keeps the power sums
+    of its values' distances from its centre, which give the kernels of all its
+    values together as a Hermite series, exact to about 1e-12 of the peak.  So
+    only bins, not values, meet the points.  The density of a curve whose values
+    are all equal is null.
     """
     v = values.where(is_finite("v"))
     st = v.groupBy("curve").agg(F.count(F.lit(1)).alias("m"), F.stddev_samp("v").alias("s"),
@@ -131,15 +140,25 @@ def density_long(values: DataFrame, points: int = 200) -> DataFrame:
     st = st.withColumn("h", F.col("s") * F.pow(F.col("m").cast("double"), F.lit(-0.2)))
     st = st.withColumn("lo", F.col("mn") - 3 * F.col("h")).withColumn("hi", F.col("mx") + 3 * F.col("h"))
     st = st.withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
-    j = join_small(v, st, "curve")
-    grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    ex = j.select("curve", "v", "h", "m", "lo", "hi", "step", grid)
+    h = F.nullif(F.col("h"), F.lit(0.0))
+    width = h / DENSITY_BINS
+    centre = F.col("mn") + (F.floor((F.col("v") - F.col("mn")) / width) + 0.5) * width
+    binned = (join_small(v, st, "curve").withColumn("centre", centre)
+              .withColumn("u", (F.col("v") - F.col("centre")) / h)
+              .groupBy("curve", "h", "m", "lo", "hi", "step", "centre")
+              .agg(*[(F.sum(F.pow("u", F.lit(float(k)))) / math.factorial(k)).alias(f"a{k}") for k in range(DENSITY_TERMS)]))
+    hermite = [herme2poly([0] * k + [1]).tolist() for k in range(DENSITY_TERMS)]
+    powers = [sum(F.col(f"a{k}") * hermite[k][j] for k in range(j, DENSITY_TERMS) if hermite[k][j]).alias(f"c{j}")
+              for j in range(DENSITY_TERMS)]
+    point = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     x = F.when(F.col("point") == points - 1, F.col("hi")).otherwise(F.col("point") * F.col("step") + F.col("lo"))
-    z = (x - F.col("v")) / F.col("h")
-    dens = (ex.select("curve", "point", x.alias("x"), "h", "m", F.exp(-0.5 * z * z).alias("k"))
-            .groupBy("curve", "point", "x", "h", "m").agg(F.sum("k").alias("ks")))
+    met = (binned.select("curve", "h", "m", "lo", "hi", "step", "centre", *powers)
+           .select("*", point).withColumn("x", x).withColumn("z", (F.col("x") - F.col("centre")) / h))
+    series = reduce(lambda total, j: total * F.col("z") + F.col(f"c{j}"), range(DENSITY_TERMS - 2, -1, -1),
+                    F.col(f"c{DENSITY_TERMS - 1}"))
+    dens = met.groupBy("curve", "point", "x", "h", "m").agg(F.sum(F.exp(-0.5 * F.col("z") * F.col("z")) * series).alias("ks"))
     return dens.select("curve", F.col("point").cast("int"), "x",
-                       (F.col("ks") / (F.col("m") * F.col("h") * F.lit(SQRT_2PI))).alias("density")
+                       (F.col("ks") / (F.col("m") * h * F.lit(SQRT_2PI))).alias("density")
                        ).orderBy("curve", "point")
 
 
