@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickforge.functions import quantiles as qmod
 from tickforge.operators.distribution import density_long
+from tickforge.operators.ensemble import grid_scores
 from tickforge.operators.features import half_round
 from tickforge.sources.series import bar_series, dense_index, instrument_series
 
@@ -102,3 +103,22 @@ def test_binned_densities_match_the_sum_over_all_values(spark):
         x = np.linspace(v.min() - 3 * h, v.max() + 3 * h, 50)
         want = np.exp(-0.5 * ((x[:, None] - v) / h) ** 2).sum(1) / (len(v) * h * np.sqrt(2 * np.pi))
         assert np.allclose(got.x, x) and np.abs(got.density - want).max() <= 1e-11 * want.max()
+
+
+def test_grid_scores_match_each_blend_alone(spark):
+    rng = np.random.default_rng(6)
+    y, a = rng.normal(size=(2, 3000)) + 1e4
+    b = 0.3 * y + rng.normal(size=3000)
+    rows = spark.createDataFrame(pd.DataFrame({"y": y, "a": a, "b": b, "flat": 0.1})).repartition(5)
+    grid = [(0.0, 1.0), (0.4, 0.6), (1.0, 0.0)]
+    found = grid_scores(rows, F.col("y"), [F.col("a"), F.col("b")], grid, F.col("y") > 1e4 + 1)
+    for (w1, w2), scores in zip(grid, found, strict=True):
+        for prefix, chosen in (("", y > 0), ("extreme_", y > 1e4 + 1)):
+            truth, blend = y[chosen], (w1 * a + w2 * b)[chosen]
+            assert scores[f"{prefix}pearson"] == pytest.approx(np.corrcoef(truth, blend)[0, 1], rel=1e-9)
+            assert scores[f"{prefix}rmse"] == pytest.approx(np.sqrt(np.mean((truth - blend) ** 2)))
+            assert scores[f"{prefix}mae"] == pytest.approx(np.mean(np.abs(truth - blend)))
+    assert grid_scores(rows, F.col("y"), [F.col("flat")], [(1.0,)])[0]["pearson"] is None
+    bad = grid_scores(rows.withColumn("a", F.when(F.col("b") < 3000, F.col("a"))), F.col("y"), [F.col("a")], [(1.0,)])[0]
+    assert np.isnan(bad["rmse"]) and np.isnan(bad["mae"]) and bad["pearson"] is not None
+    assert grid_scores(rows.limit(0), F.col("y"), [F.col("a")], [(1.0,)]) == [{"pearson": None, "rmse": None, "mae": None}]
