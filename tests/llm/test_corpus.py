@@ -231,6 +231,20 @@ def test_archives_round_trip(spark):
     assert [found[k].record_type for k in range(1, 6)] == ["response", "revisit", *["response"] * 3]
     assert found[2].refers_to == 1 and found[2].payload_bytes == 203
     assert all(found[i].payload_digest == hashlib.sha256((h or "").encode()).hexdigest() for i, _, h in data)
+    assert warc.SAME_PAYLOAD.encode() in warc._record(2, "u", b"x", "0", 1)
+
+
+def test_archives_of_many_frames_and_pages_without_ids(spark):
+    draw = random.Random(5)
+    data = [(k or None, "u", "".join(draw.choices("abcdefgh", k=400_000))) for k in range(8)]
+    rows = spark.createDataFrame(data, "page_id long, url string, html string")
+    folder, empty = fresh_path(spark, "warc-test"), fresh_path(spark, "warc-test")
+    warc.write_archives(rows.coalesce(1), folder)
+    found = warc.read_archives(spark, folder).collect()
+    assert {(r.page_id, r.payload_digest) for r in found} == {(k, hashlib.sha256(h.encode()).hexdigest()) for k, _, h in data}
+    assert len(found) == 8 and len({r.frame for r in found}) > 1
+    warc.write_archives(rows.limit(0), empty)
+    assert warc.read_archives(spark, empty).count() == 0
 
 
 def test_fingerprints_estimate_similarity(docs, rows):

@@ -22,7 +22,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def fingerprint(text: Column, words: int = 5) -> Column:
     """256 hexadecimal digits, one for each bin of a text's hashed word shingles; empty for a text without words.
 
-    Every shingle is hashed once; the hash's low byte names its bin, and the
+    Every shingle is hashed once; the hash's high byte names its bin, and the
     rest competes for the bin's minimum.  An empty bin takes the value of
     another one: it looks at eight bins in an order of its own, then at all
     filled bins, so that equal sets agree and similar sets agree in proportion

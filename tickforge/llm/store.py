@@ -13,9 +13,14 @@ RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a single-machine session without one gets its own temporary folder."""
+    """The session's checkpoint folder; a single-machine session without one gets its own temporary folder.
+
+    On a cluster a missing folder is an error, as machines can't read each other's temporary files.
+    """
     found = checkpoint_dir(spark)
     if not found:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickforge-"))
         found = checkpoint_dir(spark)
     return found.rstrip("/")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FRAME = 1_000_000
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BUNDLE = 16_000_000
 TABLE, INDEX, MAGIC = 0x184D2A5E, 0x184D2A50, struct.pack("<I", 0x8F92EAB1)
 READ = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, bundle string, frame int, offset int"
@@ -52,7 +53,7 @@ def _record(page: int | None, url: str, payload: bytes, digest: str, refers: int
     head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{'' if page is None else page}>",
             "WARC-Date: 1970-01-01T00:00:00Z", "WARC-Target-URI: " + re.sub(r"[\r\n]", " ", url),
             f"WARC-Payload-Digest: sha256:{digest}", f"X-Payload-Length: {len(payload)}"]
-    head += [] if refers is None else [f"WARC-Refers-To: <urn:page:{refers}>"]
+    head += [] if refers is None else [f"WARC-Refers-To: <urn:page:{refers}>", f"WARC-Profile: {SAME_PAYLOAD}"]
     body = payload if refers is None else b""
     return "\r\n".join([*head, f"Content-Length: {len(body)}", "", ""]).encode() + body + b"\r\n\r\n"
 
