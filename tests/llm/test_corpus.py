@@ -14,12 +14,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickforge.llm import (
-    chosen_path, cover_tree, fingerprints, importance, lines, packing, suffixes, toxicity, unigram, warc)
+    buckets, chosen_path, cover_tree, fingerprints, importance, lines, packing, suffixes, toxicity, unigram, warc)
 from tickforge.llm.buckets import linked_groups, may_be_similar, shared_counts
+from tickforge.llm.shingles import minwise
 from tickforge.llm.store import fresh_path
+from tickforge.llm.verify import similar_pairs
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "ra") for b in ("dor", "fin", "gal", "hem", "pos", "tul", "vex")]
 
@@ -87,6 +90,26 @@ def test_links_within_a_large_family_of_looser_copies_are_found(spark, monkeypat
     assert [found[k] for k in range(600)] == group
 
 
+def test_a_family_of_long_lines_is_linked_without_comparing_all_its_pairs(spark, monkeypatch):
+    base, confirmed = prose(12, 220), []
+    texts = [prose(13, 220)] + [base.replace(" ", f" {k:03d} ", 1) for k in range(200)]
+    table = spark.createDataFrame([(k, x.encode()) for k, x in enumerate(texts)], "id long, text binary")
+    value, bounds = lines.character_shingles(pa.array(texts))
+    assert np.diff(bounds).min() > 512
+    sketches = spark.createDataFrame(
+        [(k, x.tobytes()) for k, x in enumerate(minwise(value, bounds, 40))], "id long, sketch binary")
+
+    def counted(pairs, *rest):
+        confirmed.append(pairs.count())
+        return similar_pairs(pairs, *rest)
+
+    monkeypatch.setattr(buckets, "similar_pairs", counted)
+    shared = buckets.shared_buckets(table.select(F.lit(1).cast("long").alias("bucket"), "id"))
+    found = linked_groups(shared, sketches, lambda ids: table.join(ids, "id"), lines.character_shingles, 80, small=10)
+    assert {tuple(r) for r in found.collect()} == {(k, 1) for k in range(1, 201)}
+    assert sum(confirmed) < 4 * len(texts)
+
+
 def test_texts_that_share_an_id_are_judged_apart(spark):
     first, near, other = prose(1, 200), prose(1, 200) + " end", prose(2, 80)
     data = [(1, first), (5, near), (5, other), (6, prose(3, 80)), (6, prose(3, 80)), (None, first), (None, first)]

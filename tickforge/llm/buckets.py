@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm.components import connected_components
@@ -16,16 +16,24 @@ from tickforge.llm.store import saved
 from tickforge.llm.verify import similar_pairs
 
 SMALL = 400
-LOWEST = 512
+LOWEST = 4096
 FEW = 16
 WIDE = 2048
+WIDER = 8
 
 
-def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[DataFrame], DataFrame],
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The ``members`` (``bucket``, ``id``) of buckets with several ids, once each, with the smallest id as ``leader``."""
+    own = Window.partitionBy("bucket")
+    led = members.select("bucket", "id", F.min("id").over(own).alias("leader"), F.max("id").over(own).alias("last"))
+    return saved(led.where("leader < last").select("bucket", "id", "leader").distinct())
+
+
+def linked_groups(shared: DataFrame, sketches: DataFrame, texts: Callable[[DataFrame], DataFrame],
                   shingled: Callable, percent: int, branch: Callable[[DataFrame], DataFrame] | None = None, small: int = SMALL) -> DataFrame:
     """Group ids (``id``, ``component``) of texts that a chain of similar pairs connects.
 
-    ``members`` (``bucket``, ``id``) says which texts may be similar,
+    ``shared``, from :func:`shared_buckets`, says which texts may be similar,
     ``sketches`` (``id``, ``sketch``) holds their minwise values, and ``texts``
     reads whole texts (``id``, ``text``) for a table of ids.
 
@@ -35,8 +43,10 @@ def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[Data
     2. Buckets whose members all ended in one group are done.  In the others,
        every pair of members from different groups is compared by sketch, and
        by whole text if the sketches are close.  The largest group of a bucket
-       is dealt out in blocks, each of which meets all other members.  Members
-       carry their smallest shingle hashes, for most texts the whole set, so a
+       is dealt out in blocks, each of which meets all other members, first one
+       block, then ever more: who has joined the group needs no further links,
+       so their number doesn't grow with that of the blocks.  Members carry
+       their smallest shingle hashes, for nearly all texts the whole set, so a
        large group of texts just below the limit yields no pairs to confirm.
     3. A bucket with more than ``small`` members beside its largest group goes
        through ``branch`` first, which deals its members into narrower buckets
@@ -44,13 +54,10 @@ def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[Data
        of the bucket's pairs to compare, because its members are too alike to
        part, and without ``branch``, they are dealt into blocks that all meet.
     """
-    leaders = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1")
-    shared = saved(members.join(leaders.select("bucket", "leader"), "bucket"))
     led = shared.where("id != leader").groupBy("id", "leader").count().groupBy("id").agg(
         F.max(F.struct("count", (-F.col("leader")).alias("leader"))).alias("best"))
     tested = saved(led.select(F.col("id").alias("a"), (-F.col("best.leader")).alias("b")))
-    links = similar_pairs(tested, sketches, texts, shingled, percent)
-    groups, left = connected_components(links), shared.select("bucket", "id", F.lit(branch is None).alias("alike"))
+    groups, left = connected_components(similar_pairs(tested, sketches, texts, shingled, percent)), shared.select("bucket", "id", F.lit(branch is None).alias("alike"))
     while True:
         named = left.join(groups, "id", "left").select(
             "bucket", "id", "alike", F.coalesce("component", "id").alias("component"))
@@ -59,24 +66,29 @@ def linked_groups(members: DataFrame, sketches: DataFrame, texts: Callable[[Data
         mixed = saved(named.join(sizes, "bucket"))
         if mixed.isEmpty():
             return groups
-        mixed = mixed.join(sketches, "id")
         ready = F.expr(f"alike or n - top.count <= {small}")
-        near = mixed.where(ready)
-        lowest = texts(near.select("id").distinct()).mapInArrow(
-            partial(_lowest, shingled=shingled), "id long, lowest binary").distinct()
-        near = near.join(lowest, "id")
-        fresh = saved(_across(near, small, percent).join(tested, ["a", "b"], "left_anti"))
-        more, tested = similar_pairs(fresh, sketches, texts, shingled, percent), tested.union(fresh.select("a", "b"))
-        if not fresh.where("sure").join(more, ["a", "b"], "left_anti").isEmpty():  # hashes clashed: other links may be needed
-            fresh = saved(_across(near, small, percent, spanning=False).join(tested, ["a", "b"], "left_anti"))
-            more = more.union(similar_pairs(fresh, sketches, texts, shingled, percent))
-            tested = tested.union(fresh.select("a", "b"))
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = connected_components(links)
+        near = mixed.where(ready).withColumn("few", F.expr(f"n - top.count <= {small}")).withColumn(
+            "blocks", F.expr(f"cast(ceil(if(few, top.count, n) / {small}) as int)"))
+        most, low, high = near.agg(F.max("blocks")).first()[0] or 0, 0, 1
+        while most and low <= most // 2:
+            apart = saved(_still_apart(near, groups, low) if low else near.withColumn("group", F.col("component")))
+            if apart.isEmpty():
+                break
+            lowest = texts(apart.select("id").distinct()).mapInArrow(
+                partial(_lowest, shingled=shingled), "id long, lowest binary").distinct()
+            rows = apart.join(sketches, "id").join(lowest, "id")
+            fresh = saved(_across(rows, percent, low, high).join(tested, ["a", "b"], "left_anti"))
+            more, tested = similar_pairs(fresh, sketches, texts, shingled, percent), tested.union(fresh.select("a", "b"))
+            if not fresh.where("sure").join(more, ["a", "b"], "left_anti").isEmpty():  # hashes clashed: other links may be needed
+                fresh = saved(_across(rows, percent, low, high, spanning=False).join(tested, ["a", "b"], "left_anti"))
+                more = more.union(similar_pairs(fresh, sketches, texts, shingled, percent))
+                tested = tested.union(fresh.select("a", "b"))
+            if not more.isEmpty():
+                groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+            low, high = high, high * WIDER
         if not branch:
             return groups
-        left = _narrowed(mixed.where(~ready), branch)
+        left = _narrowed(mixed.where(~ready).join(sketches, "id"), branch)
         if left.isEmpty():
             return groups
 
@@ -92,24 +104,38 @@ def _narrowed(members: DataFrame, branch: Callable[[DataFrame], DataFrame]) -> D
     return saved(parted.union(members.select("bucket", "id").join(judged.where("alike"), "bucket")))
 
 
-def _across(members: DataFrame, small: int, percent: int, spanning: bool = True) -> DataFrame:
+def _still_apart(members: DataFrame, groups: DataFrame, low: int) -> DataFrame:
+    """Members of buckets with blocks ``low`` apart whose pairs may still connect groups, with their present ``group``."""
+    top = groups.select(F.col("id").alias("first"), F.col("component").alias("top_group"))
+    named = members.where(F.expr("blocks div 2") >= low).join(
+        groups.select("id", F.col("component").alias("group")), "id", "left").join(
+        top, F.col("top.component") == F.col("first"), "left").withColumns(
+        {"group": F.coalesce("group", "id"), "top_group": F.coalesce("top_group", "top.component")})
+    away = F.col("group") != F.col("top_group")
+    some = named.where(~F.col("few") | (F.col("component") == F.col("top.component")) | away)
+    return some.join(named.where(away).select("bucket").distinct(), "bucket", "left_semi").select(*members.columns, "group")
+
+
+def _across(members: DataFrame, percent: int, low: int, high: int, spanning: bool = True) -> DataFrame:
     """Pairs from different groups with close sketches, found block by block within each bucket.
 
-    Pairs whose whole sets were compared are ``sure``.  With ``spanning``, a
-    block gives only as many of these as connect its groups, so a large family
-    of similar texts yields no more links than members.
+    Blocks lie on a circle; those that are ``low`` to ``high`` - 1 steps apart
+    meet.  Pairs whose whole sets were compared are ``sure``.  With
+    ``spanning``, a block gives only as many of these as connect its groups, so
+    a large family of similar texts yields no more links than members.
     """
-    few = f"n - top.count <= {small}"
-    blocks = F.expr(f"cast(ceil(if({few}, top.count, n) / {small}) as int)")
-    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    every = F.sequence(F.lit(0), blocks - 1)
-    own = F.array(F.struct(F.col("block").alias("x"), F.col("block").alias("y")))
-    all_blocks = F.transform(every, lambda k: F.struct(k.alias("x"), k.alias("y")))
-    met = F.transform(every, lambda k: F.struct(F.least(k, "block").alias("x"), F.greatest(k, "block").alias("y")))
-    rows = members.withColumn("block", block).select("bucket", "id", "component", "sketch", "lowest", F.explode(
-        F.when(~F.expr(few), met).when(F.expr("component = top.component"), own).otherwise(all_blocks)).alias("meet"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    steps = "least(pmod(k - block, blocks), pmod(block - k, blocks))"
+    every = f"filter(sequence(0, blocks - 1), k -> {steps} >= {low} and {steps} < {high})"
+    others = f"transform({every}, k -> struct(k as x, k as y))"
+    if not low:  # members outside the largest group also meet each other, once
+        others = f"if(blocks > 1, concat({others}, array(struct(-1 as x, -1 as y))), {others})"
+    meet = F.expr(f"""case when not few then transform({every}, k -> struct(least(k, block) as x, greatest(k, block) as y))
+        when component = top.component then array(struct(block as x, block as y)) else {others} end""")
+    rows = members.withColumn("block", block).select(
+        "bucket", "id", F.col("group").alias("component"), "sketch", "lowest", F.explode(meet).alias("meet"))
     rows = rows.select("bucket", "meet.x", "meet.y", "id", "component", "sketch", "lowest")
-    return rows.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y").mapInArrow(
+    return rows.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y", "id").mapInArrow(
         partial(_close, percent=percent, spanning=spanning), "a long, b long, sure boolean").groupBy("a", "b").agg(
             F.max("sure").alias("sure"))
 

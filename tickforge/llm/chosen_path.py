@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.buckets import linked_groups
+from tickforge.llm.buckets import linked_groups, shared_buckets
 from tickforge.llm.shingles import minwise, mixed, set_keys, sketch_matrix, slices, word_shingles
 from tickforge.llm.store import saved
 
@@ -51,7 +51,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: i
         F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")))
     members = one.select("id", "sketch").mapInArrow(partial(_planted, trees=trees), "bucket long, id long")
     texts = rows.select(F.col("doc_id").alias("id"), "text")
-    groups = linked_groups(members, one.select("id", "sketch"), lambda ids: texts.join(ids, "id"),
+    groups = linked_groups(shared_buckets(members), one.select("id", "sketch"), lambda ids: texts.join(ids, "id"),
                            partial(word_shingles, size=words), percent, _branched)
     named = one.select("k1", "k2", "id").join(groups, "id", "left").select(
         "k1", "k2", F.coalesce("component", "id").alias("component_id"))

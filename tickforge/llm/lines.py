@@ -9,11 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickforge.llm.buckets import linked_groups
+from tickforge.llm.buckets import linked_groups, shared_buckets
 from tickforge.llm.shingles import (
-    distinct, minwise, mixed, powers, prefix_sums, range_hash, sketch_matrix, slices, text_bytes)
+    distinct, minwise, mixed, powers, prefix_sums, range_hash, slices, text_bytes)
 from tickforge.llm.store import saved
 
 CHARS = 8
@@ -38,28 +37,22 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     lines = texts.mapInArrow(_keys, "doc_id long, place int, key long")
-    firsts = saved(lines.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first")))
-
-    def read(ids: DataFrame) -> DataFrame:
-        """Lines by key, cut out of the documents where they stand first."""
-        wanted = firsts.join(ids, F.col("key") == F.col("id"), "left_semi").select("first.doc_id", "first.place", "key")
-        placed = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("place", "key")).alias("lines"))
-        return texts.join(placed, "doc_id").mapInArrow(_cut_out, "id long, text binary").dropDuplicates(["id"])
-
-    placed = firsts.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.place", "key")).alias("lines"))
-    sketches = saved(texts.join(placed, "doc_id").mapInArrow(_sketched, "id long, sketch binary"))
-    groups = linked_groups(sketches.mapInArrow(_banded, "bucket long, id long"), sketches, read, character_shingles,
-                           percent)
-    named = firsts.join(groups, F.col("key") == F.col("id"), "left").select(
+    firsts = saved(lines.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
+    shared = shared_buckets(texts.mapInArrow(_banded, "bucket long, id long"))
+    wanted = firsts.join(shared.select(F.col("id").alias("key")).distinct(), "key").groupBy("first.doc_id").agg(
+        F.collect_list(F.struct("first.place", "key")).alias("lines"))
+    read = saved(texts.join(wanted, "doc_id").mapInArrow(_cut_out, "id long, text binary, sketch binary").dropDuplicates(["id"]))
+    groups = linked_groups(shared, read.select("id", "sketch"), lambda ids: read.select("id", "text").join(ids, "id", "left_semi"),
+                           character_shingles, percent)
+    named = firsts.join(groups, F.col("key") == F.col("id"), "left").where("n > 1 or component is not null").select(
         "key", "first", F.coalesce("component", "key").alias("component"))
     keepers = named.groupBy("component").agg(F.min("first").alias("keeper"))
     named = saved(named.join(keepers, "component").select("key", "keeper"))
     dropped = lines.join(named, "key").where(F.struct("doc_id", "place") != F.col("keeper")).groupBy("doc_id").agg(
-        F.collect_list(F.struct("place", "key")).alias("lines"))
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    marked = docs.select(row, "doc_id", "text").join(dropped, "doc_id", "left").select("row", "text", "lines")
-    kept = marked.mapInArrow(_rewritten, StructType([marked.schema["row"]]).add("text", "string"))
-    return kept.select(*[F.col("text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+        F.collect_list(F.struct("place", "key")).alias("_lines"))
+    rewritten = F.arrow_udf(_rewritten, "string")
+    return docs.join(dropped.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").select(
+        *[rewritten("text", "_lines").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def character_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,55 +116,55 @@ def _listed(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return mask, *found
 
 
-def _lines(part: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
-    """Keys and bytes of the named lines of a batch."""
-    mask, _, _, start, end, key, data = _listed(part)
-    start, end = start[mask], end[mask]
+def _pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The given byte ranges as a binary column."""
     bounds = np.concatenate([[0], np.cumsum(end - start)])
     if len(start):
         data = data[np.repeat(start - bounds[:-1], end - start) + np.arange(bounds[-1])]
-    return key[mask], pa.Array.from_buffers(
+    return pa.Array.from_buffers(
         pa.large_binary(), len(start), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data.tobytes())])
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text", SLICE):
-            key, text = _lines(part)
-            yield pa.RecordBatch.from_arrays([pa.array(key), text.cast(pa.binary())], ["id", "text"])
+def _sketches(text: pa.Array) -> np.ndarray:
+    return minwise(*_shingles(*text_bytes(text)), BANDS * ROWS)
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The named lines of each document, with their minwise values."""
     for batch in batches:
         for part in slices(batch, "text", SLICE):
-            key, text = _lines(part)
-            value, bounds = _shingles(*text_bytes(text))
+            mask, _, _, start, end, key, data = _listed(part)
+            text = _pieces(data, start[mask], end[mask])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array([x.tobytes() for x in minwise(value, bounds, BANDS * ROWS)], pa.binary())],
-                ["id", "sketch"])
+                [pa.array(key[mask]), text.cast(pa.binary()), pa.array([x.tobytes() for x in _sketches(text)], pa.binary())],
+                ["id", "text", "sketch"])
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            band = sketch_matrix(batch.column("sketch")).astype(np.uint64).reshape(-1, BANDS, ROWS)
-            bucket = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))[None, :]
-            for k in range(ROWS):
-                bucket = mixed(bucket + band[:, :, k])
-            ids = np.repeat(batch.column("id").to_numpy(), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.reshape(-1).view(np.int64)), pa.array(ids)],
-                                             ["bucket", "id"])
-
-
-def _rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the named lines."""
+    """The buckets of all lines; a line that a slice holds several times counts once."""
     for batch in batches:
         for part in slices(batch, "text", SLICE):
-            text = part.column("text").to_pylist()
-            mask, row, place, *_ = _listed(part)
-            gone: dict[int, set[int]] = {}
-            for r, p in zip(row[mask].tolist(), place[mask].tolist(), strict=True):
-                gone.setdefault(r, set()).add(p)
-            for r, places in gone.items():
-                text[r] = "\n".join(x for k, x in enumerate(text[r].split("\n")) if k not in places)
-            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(text, pa.string())], ["row", "text"])
+            _, _, start, end, key, data = _found(part.column("text"))
+            ids, first = np.unique(key, return_index=True)
+            if len(ids):
+                band = _sketches(_pieces(data, start[first], end[first])).astype(np.uint64).reshape(-1, BANDS, ROWS)
+                bucket = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))[None, :]
+                for k in range(ROWS):
+                    bucket = mixed(bucket + band[:, :, k])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket.reshape(-1).view(np.int64)), pa.array(np.repeat(ids, BANDS))], ["bucket", "id"])
+
+
+def _rewritten(text: pa.Array, lines: pa.Array) -> pa.Array:
+    """Texts without the named lines."""
+    batch, out = pa.RecordBatch.from_arrays([text, lines], ["text", "lines"]), []
+    for part in slices(batch, "text", SLICE):
+        some = part.column("text").to_pylist()
+        mask, row, place, *_ = _listed(part)
+        gone: dict[int, set[int]] = {}
+        for r, p in zip(row[mask].tolist(), place[mask].tolist(), strict=True):
+            gone.setdefault(r, set()).add(p)
+        for r, places in gone.items():
+            some[r] = "\n".join(x for k, x in enumerate(some[r].split("\n")) if k not in places)
+        out.append(pa.array(some, pa.string()))
+    return pa.concat_arrays(out) if out else pa.array([], pa.string())

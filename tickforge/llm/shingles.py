@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 SLICE_BYTES = 1_000_000
+CACHED = 32_768
 
 _BYTES = np.arange(256)
 _SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
@@ -158,8 +159,14 @@ def minwise(value: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
     if len(full):
         short, start = (value >> np.uint64(32)).astype(np.uint32), bounds[:-1][full]
         seeds = np.random.default_rng(5).integers(0, 2**32, (count, 2), dtype=np.uint32) | np.uint32(1)
-        for k, (a, b) in enumerate(seeds):
-            out[full, k] = np.minimum.reduceat((short ^ b) * a, start)
+        cuts = np.unique(np.searchsorted(start, np.arange(0, len(short) + CACHED, CACHED)))
+        for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):  # runs of rows that stay in the cache
+            part = short[start[low]: start[high] if high < len(start) else len(short)]
+            turned, at = np.empty_like(part), start[low:high] - start[low]
+            for k, (a, b) in enumerate(seeds):
+                np.bitwise_xor(part, b, out=turned)
+                np.multiply(turned, a, out=turned)
+                out[full[low:high], k] = np.minimum.reduceat(turned, at)
     return out
 
 
