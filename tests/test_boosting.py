@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickforge.ml.boosting import BoostResult, BoostSettings, fit_boosted, gain_importance
+from tickforge.ml.growth import Grower, Rows
 
 FEATURES = ["f0", "f1", "f2"]
 SETTINGS = BoostSettings(rate=0.1, max_depth=3, rounds=400, min_leaf_rows=5, feature_fraction=1.0,
@@ -54,6 +56,21 @@ def test_several_tasks_fit_the_same_trees_as_one(planted):
     assert np.allclose(one.nodes["value"], several.nodes["value"]) and np.allclose(one.curve, several.curve)
 
 
+def test_several_tasks_exchange_sums_without_waiting_for_the_barrier(planted):
+    start = time.monotonic()
+    fit_boosted(planted[0], FEATURES, replace(SETTINGS, rounds=60, stop_metric="none"), task_rows=300)
+    assert time.monotonic() - start < 60  # a barrier message takes a second, and each round needs several sums
+
+
+def test_large_nodes_are_counted_two_features_at_a_time():
+    rng = np.random.default_rng(4)
+    bins, slope, curve = rng.integers(0, 7, (5, 9000)).astype(np.uint8), rng.normal(size=9000), rng.random(9000)
+    rows = Rows(bins, slope, curve, np.zeros(9000, bool))
+    found = Grower(rows, 7, 1, SETTINGS, np.asarray).histogram(np.arange(1, 9000), slope, curve)
+    want = [[[x[1:][f[1:] == k].sum() for k in range(7)] for f in bins] for x in (slope, curve, np.ones(9000))]
+    assert np.allclose(found, want)
+
+
 def test_first_split_is_the_best_of_all(planted):
     model = fit_boosted(planted[0], FEATURES[:2], replace(SETTINGS, rounds=1, leaves=2, max_depth=None, rate=1.0, l1=2.0))
     rows = planted[0].toPandas()
