@@ -36,7 +36,7 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     keeps the lines that its double keeps.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    lines = texts.mapInArrow(_keys, "doc_id long, place int, key long")
+    lines = saved(texts.mapInArrow(_keys, "doc_id long, place int, key long"))
     firsts = saved(lines.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
     shared = shared_buckets(texts.mapInArrow(_banded, "bucket long, id long"))
     wanted = firsts.join(shared.select(F.col("id").alias("key")).distinct(), "key").groupBy("first.doc_id").agg(
@@ -50,9 +50,10 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     named = saved(named.join(keepers, "component").select("key", "keeper"))
     dropped = lines.join(named, "key").where(F.struct("doc_id", "place") != F.col("keeper")).groupBy("doc_id").agg(
         F.collect_list(F.struct("place", "key")).alias("_lines"))
-    rewritten = F.arrow_udf(_rewritten, "string")
+    touched = F.col("_lines").isNotNull()
+    text = F.when(touched, F.arrow_udf(_rewritten, "string")(F.when(touched, F.col("text")), "_lines")).otherwise(F.col("text"))
     return docs.join(dropped.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").select(
-        *[rewritten("text", "_lines").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+        *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def character_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
