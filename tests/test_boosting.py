@@ -71,6 +71,17 @@ def test_large_nodes_are_counted_two_features_at_a_time():
     assert np.allclose(found, want)
 
 
+def test_nodes_of_any_size_are_counted_together():
+    rng = np.random.default_rng(5)
+    bins, slope = rng.integers(0, 7, (5, 9000)).astype(np.uint8), rng.normal(size=9000)
+    grower = Grower(Rows(bins, slope, np.ones(9000), np.zeros(9000, bool)), 7, 1, SETTINGS, np.asarray)
+    grower.use(np.array([0, 2, 3]))
+    nodes = [np.arange(10, 50), np.arange(1000, 8000), np.arange(0), np.arange(8000, 9000)]
+    for at, found in zip(nodes, grower.histograms(nodes, slope + 1j), strict=True):
+        want = [[[x[at][bins[f][at] == k].sum() for k in range(7)] for f in (0, 2, 3)] for x in (slope, np.ones(9000))]
+        assert np.allclose(found, want)
+
+
 def test_first_split_is_the_best_of_all(planted):
     model = fit_boosted(planted[0], FEATURES[:2], replace(SETTINGS, rounds=1, leaves=2, max_depth=None, rate=1.0, l1=2.0))
     rows = planted[0].toPandas()
