@@ -11,7 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tickforge.ml.boosting import BoostResult, BoostSettings, fit_boosted, gain_importance
+from tickforge.ml import boosting
+from tickforge.ml.boosting import BoostResult, BoostSettings, at_once, bin_edges, fit_boosted, gain_importance
 from tickforge.ml.growth import Grower, Rows
 
 FEATURES = ["f0", "f1", "f2"]
@@ -82,6 +83,28 @@ def test_nodes_of_any_size_are_counted_together():
         assert np.allclose(found, want)
 
 
+def test_fits_side_by_side_share_the_tasks():
+    def tasks(rows):
+        return lambda: boosting._tasks(rows, 50_000, 8)
+
+    assert (tasks(270_000)(), tasks(20_000)(), tasks(9_000_000)()) == (6, 1, 8)
+    assert at_once([tasks(270_000)] * 4) == [2] * 4
+    assert at_once([lambda: at_once([tasks(270_000)] * 2)] * 4) == [[1, 1]] * 4
+    assert at_once([tasks(2_700_000)] * 4) == [6] * 4  # no task holds more rows than it should
+
+
+def test_edges_are_quantiles_of_the_values_present(spark, monkeypatch):
+    x = np.random.default_rng(6).normal(size=5000)
+    x[:50], x[50:90] = np.nan, np.inf
+    df = spark.createDataFrame(pd.DataFrame({"x": x, "none": np.nan})).repartition(3)
+    levels, present = np.arange(1, 64) / 64, x[~np.isnan(x)]
+    found = bin_edges(df, ["x", "none"], 64)
+    assert (found[0] == np.unique(np.quantile(present, levels, method="inverted_cdf"))).all() and not len(found[1])
+    monkeypatch.setattr(boosting, "RANKED", 500)
+    ranks = np.searchsorted(np.sort(present), bin_edges(df, ["x"], 64)[0], side="right") / len(present)
+    assert abs(ranks - levels[: len(ranks)]).max() <= 1 / 500
+
+
 def test_first_split_is_the_best_of_all(planted):
     model = fit_boosted(planted[0], FEATURES[:2], replace(SETTINGS, rounds=1, leaves=2, max_depth=None, rate=1.0, l1=2.0))
     rows = planted[0].toPandas()
