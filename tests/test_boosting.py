@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tickforge.ml import boosting
 from tickforge.ml.boosting import BoostResult, BoostSettings, at_once, bin_edges, fit_boosted, gain_importance
 from tickforge.ml.growth import Grower, Rows
+from tickforge.operators.splits import DEFAULT_CALENDAR
+from tickforge.plans import workflows
 
 FEATURES = ["f0", "f1", "f2"]
 SETTINGS = BoostSettings(rate=0.1, max_depth=3, rounds=400, min_leaf_rows=5, feature_fraction=1.0,
@@ -160,3 +162,20 @@ def test_rows_too_few_to_split_give_the_mean(planted):
     few = planted[0].limit(8)
     model = fit_boosted(few, FEATURES, replace(SETTINGS, min_leaf_rows=200), valid=planted[1])
     assert math.isclose(model.predict(few, "p").first()["p"], few.agg(F.avg("label")).first()[0], rel_tol=1e-9)
+
+
+def test_calendar_folds_are_fitted_side_by_side(spark, monkeypatch):
+    days = pd.date_range(min(f.train_start for f in DEFAULT_CALENDAR), max(f.valid_end for f in DEFAULT_CALENDAR), freq="D")
+    x = np.random.default_rng(7).normal(size=len(days))
+    bars = spark.createDataFrame(pd.DataFrame({"bar_id": np.arange(len(days)), "ts": days, "x": x, "label": 2 * x}))
+    monkeypatch.setattr(workflows, "feature_table_build", lambda *a, side, **k: side.update(score=None) or bars)
+    monkeypatch.setattr(workflows, "read_spec", lambda *a: {"final": ["x"]})
+    shared, fit = [], workflows.fit_boosted
+    monkeypatch.setattr(workflows, "fit_boosted", lambda *a, **k: shared.append(boosting.SIDE_BY_SIDE.get()) or fit(*a, **k))
+    side = {}
+    found = workflows.out_of_fold_predictions(spark, "", rounds=2, side=side).toPandas()
+    folds = len(DEFAULT_CALENDAR)
+    assert shared == [folds] * folds
+    assert [name for name, _, _ in side["best_iterations"]] == ["ridge", "least_squares", "gbt"] * folds
+    assert found.groupby(["model", "fold"]).size().groupby("fold").nunique().eq(1).all() and found["fold"].nunique() == folds
+    assert np.allclose(found["prediction"][found["model"] == "least_squares"], found["label"][found["model"] == "least_squares"])
