@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 import time
 from dataclasses import replace
 
@@ -15,7 +16,7 @@ from tickforge.ml import boosting
 from tickforge.ml.boosting import BoostResult, BoostSettings, at_once, bin_edges, fit_boosted, gain_importance
 from tickforge.ml.growth import Grower, Rows
 from tickforge.operators.splits import DEFAULT_CALENDAR
-from tickforge.plans import workflows
+from tickforge.plans import modeling, workflows
 
 FEATURES = ["f0", "f1", "f2"]
 SETTINGS = BoostSettings(rate=0.1, max_depth=3, rounds=400, min_leaf_rows=5, feature_fraction=1.0,
@@ -179,3 +180,21 @@ def test_calendar_folds_are_fitted_side_by_side(spark, monkeypatch):
     assert [name for name, _, _ in side["best_iterations"]] == ["ridge", "least_squares", "gbt"] * folds
     assert found.groupby(["model", "fold"]).size().groupby("fold").nunique().eq(1).all() and found["fold"].nunique() == folds
     assert np.allclose(found["prediction"][found["model"] == "least_squares"], found["label"][found["model"] == "least_squares"])
+
+
+def test_tail_detector_and_experts_are_fitted_at_once(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+    tables = {"experts": "bar_id long, pos_residual_pred double, neg_residual_pred double",
+              "gates": "bar_id long, p_normal double, p_pos_extreme double, p_neg_extreme double"}
+
+    def fit(name, row):
+        return lambda *a: both.wait() >= 0 and spark.createDataFrame([(k, *row) for k in range(20)], tables[name])
+
+    preds = spark.createDataFrame([(k, "gbt_main", float(k), float(k)) for k in range(20)],
+                                  "bar_id long, model string, y_true double, y_pred double")
+    monkeypatch.setattr(modeling, "read_table", lambda *a: preds)
+    monkeypatch.setattr(modeling, "_train_valid_with_base", lambda *a: (None, None))
+    monkeypatch.setattr(modeling, "residual_expert_fit", fit("experts", (1.0, -1.0)))
+    monkeypatch.setattr(modeling, "tail_detector_fit", fit("gates", (0.2, 0.5, 0.3)))
+    found = modeling.two_stage_tail_correction(spark, "").toPandas()
+    assert len(found) == 20 and np.allclose(found["correction"], 0.5 - 0.3)
