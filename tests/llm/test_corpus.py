@@ -90,6 +90,22 @@ def test_links_within_a_large_family_of_looser_copies_are_found(spark, monkeypat
     assert [found[k] for k in range(600)] == group
 
 
+def test_texts_are_read_twice_however_many_passes_follow(spark, monkeypatch):
+    base, read = prose(31, 200).split(" "), spark.sparkContext.accumulator(0)
+    texts = [" ".join(f"own-{n}" if k % 40 == n % 35 else w for k, w in enumerate(base)) for n in range(100)]
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(chosen_path, "linked_groups", partial(linked_groups, small=10))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in chosen_path.near_duplicates(table, words=4).collect()}
+    assert found == {k: k % 35 for k in range(100)}
+    assert read.value == 2 * len(texts)
+
+
 def test_a_family_of_long_lines_is_linked_without_comparing_all_its_pairs(spark, monkeypatch):
     base, confirmed = prose(12, 220), []
     texts = [prose(13, 220)] + [base.replace(" ", f" {k:03d} ", 1) for k in range(200)]

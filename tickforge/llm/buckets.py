@@ -70,12 +70,12 @@ def linked_groups(shared: DataFrame, sketches: DataFrame, texts: Callable[[DataF
         near = mixed.where(ready).withColumn("few", F.expr(f"n - top.count <= {small}")).withColumn(
             "blocks", F.expr(f"cast(ceil(if(few, top.count, n) / {small}) as int)"))
         most, low, high = near.agg(F.max("blocks")).first()[0] or 0, 0, 1
+        lowest = texts(near.select("id").distinct()).mapInArrow(partial(_lowest, shingled=shingled), "id long, lowest binary").distinct()
+        lowest = saved(lowest) if most > 1 else lowest  # several passes follow
         while most and low <= most // 2:
             apart = saved(_still_apart(near, groups, low) if low else near.withColumn("group", F.col("component")))
             if apart.isEmpty():
                 break
-            lowest = texts(apart.select("id").distinct()).mapInArrow(
-                partial(_lowest, shingled=shingled), "id long, lowest binary").distinct()
             rows = apart.join(sketches, "id").join(lowest, "id")
             fresh = saved(_across(rows, percent, low, high).join(tested, ["a", "b"], "left_anti"))
             more, tested = similar_pairs(fresh, sketches, texts, shingled, percent), tested.union(fresh.select("a", "b"))

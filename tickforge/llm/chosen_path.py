@@ -50,9 +50,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: i
     one = saved(sets.where("n_shingles > 0 and doc_id is not null").groupBy("k1", "k2").agg(
         F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")))
     members = one.select("id", "sketch").mapInArrow(partial(_planted, trees=trees), "bucket long, id long")
-    texts = rows.select(F.col("doc_id").alias("id"), "text")
-    groups = linked_groups(shared_buckets(members), one.select("id", "sketch"), lambda ids: texts.join(ids, "id"),
-                           partial(word_shingles, size=words), percent, _branched)
+    shared = shared_buckets(members)
+    met = saved(shared.select("id").distinct())  # most documents meet no other; only these are read again, step by step
+    texts = saved(rows.select(F.col("doc_id").alias("id"), "text").join(met, "id"))
+    sketches = saved(one.select("id", "sketch").join(met, "id"))
+    groups = linked_groups(shared, sketches, lambda ids: texts.join(ids, "id"), partial(word_shingles, size=words), percent, _branched)
     named = one.select("k1", "k2", "id").join(groups, "id", "left").select(
         "k1", "k2", F.coalesce("component", "id").alias("component_id"))
     found = sets.drop("sketch").join(named, ["k1", "k2"], "left")

@@ -39,7 +39,12 @@ def similar_pairs(pairs: DataFrame, sketches: DataFrame, texts: Callable[[DataFr
                     keep = pa.array((same > 0) & (100 * same >= percent * union))
                     yield piece.select(["a", "b"]).filter(keep)
 
+    pairs = pairs.select("a", "b")
+    if pairs.isEmpty():
+        return pairs
     near = saved(_attached(pairs, sketches, "sketch").mapInArrow(possible, "a long, b long"))
+    if near.isEmpty():  # no text needs to be read
+        return near
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
     return saved(_attached(near, saved(texts(wanted)), "text").mapInArrow(judged, "a long, b long"))
 
