@@ -20,7 +20,7 @@ import corpus_pipeline
 from tickforge.llm import (
     buckets, chosen_path, cover_tree, fingerprints, importance, lines, packing, suffixes, toxicity, unigram, warc)
 from tickforge.llm.buckets import linked_groups, may_be_similar, shared_counts
-from tickforge.llm.shingles import minwise
+from tickforge.llm.shingles import minwise, slices
 from tickforge.llm.store import fresh_path
 from tickforge.llm.verify import similar_pairs
 
@@ -135,6 +135,18 @@ def test_texts_that_share_an_id_are_judged_apart(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
 
 
+def test_memory_of_freed_arrays_goes_back_to_the_system():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    arrays = [np.ones(8000) for _ in range(4000)]
+    arrays = arrays[::100]  # those that stay keep the heap from shrinking by itself
+    before = resident()
+    assert len(list(slices(pa.RecordBatch.from_pydict({"text": ["a", "b"]}), "text"))) == 1
+    assert resident() < before - 150 and len(arrays) == 40
+
+
 def test_smallest_hashes_judge_whole_sets_exactly_and_lose_no_similar_pair():
     draw = np.random.default_rng(7)
     for size in (1, 9, 60, 900):

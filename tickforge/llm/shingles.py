@@ -7,6 +7,7 @@ difference, so cost follows the number of bytes, whatever the words look like.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ _SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
 _RANDOM = np.random.default_rng(11).integers(1, 2**63, 512, dtype=np.uint64) | np.uint64(1)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_trim = getattr(ctypes.pythonapi, "malloc_trim", None)  # glibc keeps what NumPy frees; other libraries have no such call
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -54,7 +56,14 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
     for a, b in zip(cuts, cuts[1:], strict=False):
         if b > a:
             yield batch.slice(a, b - a)
-    pa.default_memory_pool().release_unused()  # workers stay for later stages
+    release()
+
+
+def release() -> None:
+    """Give freed memory back to the system, as workers stay for later stages and share their executor's limit."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
