@@ -96,6 +96,17 @@ def test_fits_side_by_side_share_the_tasks():
     assert at_once([tasks(2_700_000)] * 4) == [6] * 4  # no task holds more rows than it should
 
 
+def test_several_gradients_are_counted_as_each_alone():
+    rng = np.random.default_rng(8)
+    bins, weight = rng.integers(0, 7, (5, 9000)).astype(np.uint8), rng.random(9000)
+    grower = Grower(Rows(bins, weight, weight, np.zeros(9000, bool)), 7, 3, SETTINGS, np.asarray)
+    gradients, nodes = rng.normal(size=(3, 9000)) + 1j * weight, [np.arange(100), np.arange(200, 8900)]
+    for gradient, found in zip(gradients, grower.planes(nodes, gradients), strict=True):
+        for at, sums in zip(nodes, found, strict=True):
+            want = [[[x[at][f[at] == k].sum() for k in range(7)] for f in bins] for x in (gradient.real, weight, np.ones(9000))]
+            assert np.allclose(sums, want)
+
+
 def test_edges_are_quantiles_of_the_values_present(spark, monkeypatch):
     x = np.random.default_rng(6).normal(size=5000)
     x[:50], x[50:90] = np.nan, np.inf
