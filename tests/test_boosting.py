@@ -107,6 +107,15 @@ def test_several_gradients_are_counted_as_each_alone():
             assert np.allclose(sums, want)
 
 
+def test_stored_trees_give_every_row_its_leaf():
+    x = np.array([[0.0, 5.0], [2.0, 5.0], [2.0, np.nan], [np.inf, 0.0]])
+    nodes = {"feature": [[0, -1, 1, -1, -1], [-1] * 5], "threshold": [[1.0, 0, 6.0, 0, 0], [0.0] * 5],
+             "left": [[1, 0, 3, 0, 0], [0] * 5], "right": [[2, 0, 4, 0, 0], [0] * 5], "value": [[0, 1.0, 0, 2.0, 3.0], [10.0] * 5]}
+    nodes = {k: np.array(v) for k, v in nodes.items()}
+    assert boosting._evaluated(x, nodes, 2, np.array([0.5])).tolist() == [[11.5], [12.5], [13.5], [12.5]]
+    assert boosting._evaluated(x, nodes, 2, np.zeros(2)).tolist() == [[1, 10], [2, 10], [3, 10], [2, 10]]
+
+
 def test_edges_are_quantiles_of_the_values_present(spark, monkeypatch):
     x = np.random.default_rng(6).normal(size=5000)
     x[:50], x[50:90] = np.nan, np.inf
