@@ -96,6 +96,22 @@ def test_fits_side_by_side_share_the_tasks():
     assert at_once([tasks(2_700_000)] * 4) == [6] * 4  # no task holds more rows than it should
 
 
+def test_larger_fits_get_more_tasks_and_no_slot_stays_idle():
+    def tasks(rows):
+        return lambda: boosting._tasks(rows, 20_000, 8)
+
+    folds = [90_000, 135_000, 180_000, 225_000, 270_000]
+    assert at_once([tasks(n) for n in folds], sizes=folds) == [1, 1, 2, 2, 2]
+    assert at_once([lambda: at_once([tasks(90_000), tasks(270_000)], sizes=[1, 3])] * 2, sizes=[1, 1]) == [[1, 3]] * 2
+    assert at_once([tasks(n) for n in folds * 2], sizes=folds * 2) == [1] * 10  # more than run at a time
+
+
+def test_of_many_fits_the_largest_start_first():
+    started = []
+    assert at_once([lambda k=k: started.append(k) or k for k in range(5)], most=1, sizes=[2, 9, 4, 7, 1]) == [0, 1, 2, 3, 4]
+    assert started == [1, 3, 2, 0, 4]
+
+
 def test_several_gradients_are_counted_as_each_alone():
     rng = np.random.default_rng(8)
     bins, weight = rng.integers(0, 7, (5, 9000)).astype(np.uint8), rng.random(9000)
