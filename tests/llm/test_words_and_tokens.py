@@ -164,6 +164,20 @@ def test_every_document_of_a_mix_is_reported(spark, tmp_path):
         (1, 3, 6, 9), (1, 3, 6, 9), (2, 0, 0, 0), (3, 0, 30, 0), (4, 30, 30, 18)]
 
 
+def test_new_words_are_found_without_a_walk_over_all_known_ones():
+    class Words(dict):
+        def __iter__(self):
+            raise AssertionError("the cost of a text must not grow with the number of known words")
+
+        keys = items = values = __iter__
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = packing.Encoder(file.read())
+    encoder.known = Words()
+    first, again = encoder.encode(["one two three"]), encoder.encode(["one two three", "one four two"])
+    assert first[0] == again[0] and list(encoder.tokenizer.encode("one four two").ids) == np.frombuffer(again[1], np.uint32).tolist()
+
+
 def test_special_tokens_in_packed_texts_match_the_plain_tokenizer(spark, files):
     from tokenizers import Tokenizer
 

@@ -104,7 +104,7 @@ class Encoder:
         if len(self.known) > self.most:
             self.known.clear()
         split = [x.split(" ") for x in texts]
-        fresh = list(set().union(*(x[1:] for x in split)) - self.known.keys())
+        fresh = [x for x in set().union(*(x[1:] for x in split)) if x not in self.known]
         alone = [x for x in fresh if x and not x[0].isspace() and not x[-1].isspace()]
         self.known.update(dict.fromkeys(fresh))
         self.known.update(zip(alone, self._words(alone), strict=True))
